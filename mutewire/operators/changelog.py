@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mutewire.operators.prefix import prefix_max
 from mutewire.operators.records import RECORD_ID, distinct_records
 
 
@@ -79,32 +80,29 @@ def change_feed(log: DataFrame, key_name: str, old_name: str, new_name: str) ->
 
     The value before a key's first record, and after a delete, is null.  A
     record whose value equals the previous one (null equals null) is no change.
+    The previous record comes from a bucketed running maximum, so a key with
+    a long history is not sorted in one task.
     """
     keyed = distinct_records(log).filter(F.col("key").isNotNull())
-    previous = F.lag("value").over(_key_order())
-    feed = keyed.withColumn("_old", previous).filter(~F.col("_old").eqNullSafe(F.col("value")))
+    previous = F.struct(F.col("offset"), F.col("partition"), F.col("value"))
+    feed = prefix_max(keyed, ["key"], "offset", previous, "_prev", tiebreak=["partition"])
+    old = F.col("_prev.value")
     change = (
-        F.when(F.col("_old").isNull(), F.lit("insert"))
+        F.when(old.isNull(), F.lit("insert"))
         .when(F.col("value").isNull(), F.lit("delete"))
         .otherwise(F.lit("update"))
     )
-    return feed.select(
+    return feed.filter(~old.eqNullSafe(F.col("value"))).select(
         "partition",
         "offset",
         "timestamp",
         F.col("key").alias(key_name),
-        F.col("_old").alias(old_name),
+        old.alias(old_name),
         F.col("value").alias(new_name),
         change.alias("change"),
     )
 
 
-def _key_order():
-    from pyspark.sql import Window
-
-    return Window.partitionBy("key").orderBy("offset", "partition")
-
-
 def log_history(log: DataFrame, key_name: str, live: DataFrame, distinct_values: bool = False) -> DataFrame:
     """Per key: updates, deletes, first and last timestamp, and whether it is live.
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from mutewire.operators import changelog as cl
 from mutewire.operators import masking, records, rules
 from mutewire.operators.blocking import drop_blocked, lookup_blocked
-from mutewire.plans import moderation
+from mutewire.plans import moderation, reports
 from mutewire.plans.inputs import Inputs
 
 # The instant the point-in-time views and stand-in checkpoints refer to.
@@ -141,3 +141,185 @@ def mask_conversations(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
     turns = inputs.table("conversations").select("conv_id", "turn", "role", "text")
     return masking.mask_words(turns, inputs.words(), text="text")
+
+
+# --- reports over judged messages -----------------------------------------
+
+def _judged(inputs: Inputs) -> DataFrame:
+    return moderation.judge(inputs.messages(), inputs.blocks(), inputs.words())
+
+
+def moderation_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct message record labelled invalid, dropped, masked or unchanged."""
+    inputs = Inputs(spark, folder)
+    return reports.outcomes(inputs.decoded(), _judged(inputs))
+
+
+def recipient_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per recipient: messages received, dropped, masked and unchanged."""
+    return reports.recipient_summary(_judged(Inputs(spark, folder)))
+
+
+def author_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per author: messages sent, dropped and masked, and how many recipients block them."""
+    inputs = Inputs(spark, folder)
+    return reports.author_summary(_judged(inputs), inputs.blocks())
+
+
+def message_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate length percentiles of original texts per moderation outcome."""
+    return reports.message_length_quantiles(_judged(Inputs(spark, folder)))
+
+
+def review_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """A 1% sample of masked messages with original and masked text."""
+    return reports.review_sample(_judged(Inputs(spark, folder)))
+
+
+def approx_distinct_authors(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct authors per recipient."""
+    return reports.approx_distinct_authors(Inputs(spark, folder).messages())
+
+
+def approx_top_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """The 100 most frequent tokens of the original message texts."""
+    return reports.top_tokens(Inputs(spark, folder).messages(), 100)
+
+
+def recipient_inbox_latest(spark: SparkSession, folder: str) -> DataFrame:
+    """Each recipient's 20 latest delivered messages, masked."""
+    inputs = Inputs(spark, folder)
+    kept = moderation.moderate(inputs.messages(), inputs.blocks(), inputs.words())
+    return reports.latest_per_recipient(kept, 20)
+
+
+def pair_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions of delivered messages per directed author-recipient pair (30-minute gaps)."""
+    inputs = Inputs(spark, folder)
+    kept = moderation.moderate(inputs.messages(), inputs.blocks(), inputs.words())
+    return reports.pair_sessions(kept)
+
+
+def banned_word_hits(spark: SparkSession, folder: str) -> DataFrame:
+    """Per dictionary word: messages containing it and total occurrences."""
+    inputs = Inputs(spark, folder)
+    return masking.word_hits(inputs.messages(), inputs.words(), text="message")
+
+
+def order_sensitive_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages whose masked text depends on the order the words apply in."""
+    inputs = Inputs(spark, folder)
+    return reports.order_sensitive(inputs.messages(), inputs.words())
+
+
+def word_overlaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of dictionary words where one contains the other."""
+    return reports.word_overlaps(Inputs(spark, folder).words())
+
+
+def document_word_hits(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents containing dictionary words, with the words found."""
+    inputs = Inputs(spark, folder)
+    return reports.document_word_hits(inputs.table("documents"), inputs.words())
+
+
+# --- block-list reports -----------------------------------------------------
+
+def top_blocked_authors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 100 names on the most current block lists."""
+    return reports.top_blocked_authors(Inputs(spark, folder).blocks(), 100)
+
+
+def mutual_blocks(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of users who currently block each other."""
+    return reports.mutual_blocks(Inputs(spark, folder).blocks())
+
+
+def self_blocks(spark: SparkSession, folder: str) -> DataFrame:
+    """Recipients whose current list names themselves."""
+    return reports.self_blocks(Inputs(spark, folder).blocks())
+
+
+def block_list_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Size and hygiene of each current block list."""
+    return reports.block_list_stats(Inputs(spark, folder).blocks())
+
+
+def dead_block_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """Block-list entries that match no message author."""
+    inputs = Inputs(spark, folder)
+    return reports.dead_block_entries(inputs.blocks(), inputs.messages())
+
+
+def block_pair_traffic(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages suppressed by each current block."""
+    inputs = Inputs(spark, folder)
+    return reports.block_pair_traffic(inputs.blocks(), inputs.messages())
+
+
+def blocked_after_block(spark: SparkSession, folder: str) -> DataFrame:
+    """Per blocked pair: messages sent while the block was in force."""
+    inputs = Inputs(spark, folder)
+    from mutewire.operators.asof import with_block_state
+
+    return reports.blocked_after_block(with_block_state(inputs.messages(), inputs.block_log()))
+
+
+def rule_change_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages judged differently by the final rules and by the rules at their time."""
+    inputs = Inputs(spark, folder)
+    snapshot = _judged(inputs)
+    both = moderation.judge_asof(snapshot, inputs.block_log(), inputs.word_log())
+    return reports.rule_change_impact(both)
+
+
+# --- log reports --------------------------------------------------------------
+
+def quarantine_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Invalid message records counted by partition and reason."""
+    return reports.quarantine_report(records.validate_messages(Inputs(spark, folder).message_records()))
+
+
+def retry_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Producer retries: equal records appended again at later offsets."""
+    return reports.retry_duplicates(Inputs(spark, folder).message_records())
+
+
+def late_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Message records stamped earlier than a record appended before them."""
+    return reports.late_records(Inputs(spark, folder).message_records())
+
+
+def partition_progress(spark: SparkSession, folder: str) -> DataFrame:
+    """Per topic partition of the three logs: records, offset range, newest timestamp."""
+    inputs = Inputs(spark, folder)
+    return reports.partition_progress(inputs.message_records(), inputs.block_records(), inputs.word_records())
+
+
+def block_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Per recipient: block-list sets and deletes, first and last time, live flag."""
+    inputs = Inputs(spark, folder)
+    return reports.rule_history(inputs.block_log(), "recipient", inputs.blocks())
+
+
+def word_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Per word entry: sets, deletes, distinct words held, first and last time, live flag."""
+    inputs = Inputs(spark, folder)
+    return reports.rule_history(inputs.word_log(), "entry", inputs.words(), distinct_values=True)
+
+
+def daily_rule_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily sets, deletes and keys touched in both rule logs."""
+    inputs = Inputs(spark, folder)
+    return reports.daily_rule_activity(inputs.block_log(), inputs.word_log())
+
+
+def block_change_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Inserts, updates and deletes of block lists, skipping republished values."""
+    feed = cl.change_feed(Inputs(spark, folder).block_log(), "recipient", "old_value", "new_value")
+    return feed
+
+
+def word_change_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Inserts, updates and deletes of word entries, skipping republished words."""
+    return cl.change_feed(Inputs(spark, folder).word_log(), "entry", "old_word", "new_word")
