@@ -70,9 +70,9 @@ def compact_log(records: DataFrame) -> DataFrame:
     latest = (
         records.filter(F.col("key").isNotNull())
         .groupBy("key")
-        .agg(F.max(F.struct("offset", "partition", "timestamp", "value")).alias("_r"))
+        .agg(F.max(F.struct("offset", "partition", "timestamp", "value", "topic")).alias("_r"))
     )
-    return latest.select("_r.partition", "_r.offset", "_r.timestamp", "key", "_r.value")
+    return latest.select("key", "_r.value", "_r.topic", "_r.partition", "_r.offset", "_r.timestamp")
 
 
 def change_feed(log: DataFrame, key_name: str, old_name: str, new_name: str) -> DataFrame:

@@ -24,6 +24,10 @@ from mutewire.scratch import scratch_path
 # Largest dictionary attached to rows as one array: entries and UTF-8 bytes.
 MAX_DICTIONARY_WORDS = 20_000
 MAX_DICTIONARY_BYTES = 4 << 20
+# Up to this many words, masking is compiled as a chain of replace calls on
+# literal words, which whole-stage code generation turns into one loop;
+# larger dictionaries are folded over the attached array.
+MAX_CHAINED_WORDS = 256
 
 
 def dictionary_size(words: DataFrame) -> tuple[int, int]:
@@ -34,6 +38,21 @@ def dictionary_size(words: DataFrame) -> tuple[int, int]:
     return int(row["n"]), int(row["b"])
 
 
+def _dictionary_info(words: DataFrame) -> tuple[int, int, list[str] | None]:
+    """Size of the dictionary and, when it is small enough to inline, its words in order.
+
+    One query fetches at most MAX_CHAINED_WORDS + 1 entries in masking order;
+    if they are all there is, they are the dictionary.  Only a larger
+    dictionary needs the separate size query.
+    """
+    first = dictionary_entries(words).orderBy("entry").limit(MAX_CHAINED_WORDS + 1).collect()
+    if len(first) <= MAX_CHAINED_WORDS:
+        listed = [r["word"] for r in first]
+        return len(listed), sum(len(w.encode("utf-8")) for w in listed), listed
+    n, size = dictionary_size(words)
+    return n, size, None
+
+
 def attach_words(df: DataFrame, words: DataFrame, name: str = "words") -> DataFrame:
     """Adds the whole dictionary, in masking order, as array column ``name``.
 
@@ -59,13 +78,38 @@ def mask_words(df: DataFrame, words: DataFrame, text: str = "message", mask: str
     ``text`` unless ``out`` names a new column.  Null text stays null.
     """
     out = out or text
-    n, size = dictionary_size(words)
+    n, size, inline = _dictionary_info(words)
+    if inline is not None:
+        # A dictionary of at most MAX_CHAINED_WORDS words is inlined as literals.
+        return df.withColumn(out, chain_replace(F.col(text), inline, mask))
     if n <= MAX_DICTIONARY_WORDS and size <= MAX_DICTIONARY_BYTES:
         tmp = "_dictionary"
         return _attach(df, dictionary(words), tmp).withColumn(out, mask_text(text, tmp, mask)).drop(tmp)
     return _mask_in_chunks(df, words, text, mask, out, n, size)
 
 
+def chain_replace(text: Column, words: list[str], mask: str = MASK) -> Column:
+    """``text`` with each word of ``words`` replaced by ``mask`` in turn, as nested replace calls."""
+    result = text
+    for word in words:
+        result = F.replace(result, F.lit(word), F.lit(mask))
+    return result
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spreads a small input over all cores before per-row heavy work.
+
+    Masking costs text length times dictionary size per row.  An input that
+    arrives as fewer splits than the cluster has cores (one small file, say)
+    is redistributed round-robin; a large input already has enough splits and
+    passes through without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def _mask_in_chunks(df: DataFrame, words: DataFrame, text: str, mask: str, out: str, n: int, size: int) -> DataFrame:
     spark: SparkSession = df.sparkSession
     chunks = max(math.ceil(n / MAX_DICTIONARY_WORDS), math.ceil(size / MAX_DICTIONARY_BYTES))

@@ -9,7 +9,7 @@ reports.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mutewire.functions.codec import (
@@ -30,10 +30,22 @@ MESSAGE_COLUMNS = ["partition", "offset", "timestamp", "key", *MESSAGE_FIELDS]
 def distinct_records(records: DataFrame) -> DataFrame:
     """One row per record: verbatim copies at the same partition and offset count once.
 
-    The copies are equal in every column, so keeping any one is exact.  The
-    aggregation combines map-side before its shuffle on the record id.
+    Rows equal in topic, partition and offset are copies, equal in every
+    column, so removing equal rows is exact.  Grouping by whole rows keeps a
+    hash aggregation (binary values cannot sit in a hash-aggregation buffer)
+    that combines map-side before its shuffle.
     """
-    return records.dropDuplicates(RECORD_ID)
+    return records.distinct()
+
+
+def _computed_once(df: DataFrame, *columns: Column) -> DataFrame:
+    """Adds columns through a one-row generator.
+
+    The optimizer does not push filters below a generator, so a later filter
+    on these columns (such as keeping valid records) reads them instead of
+    inlining their expressions, and each record is parsed once.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*columns))))
 
 
 def decode_messages(records: DataFrame, keep_value: bool = False, dedupe: bool = True) -> DataFrame:
@@ -45,17 +57,18 @@ def decode_messages(records: DataFrame, keep_value: bool = False, dedupe: bool =
     columns are null.  With ``keep_value`` the raw value bytes are kept.
     """
     df = distinct_records(records) if dedupe else records
-    # Each stage projects the parse once; later expressions read its columns.
     staged = df.select(
         "partition", "offset", "timestamp", F.col("key").alias("_key"), F.col("value").alias("_value"),
         utf8_text("value").alias("_text"),
-    ).select(
-        "*",
+    )
+    staged = _computed_once(
+        staged,
         parse_message_value(F.col("_text")).alias("_parsed"),
         F.json_object_keys("_text").alias("_keys"),
-    ).withColumn(
-        "error",
-        message_error(F.col("_value"), F.col("_key"), F.col("_text"), F.col("_parsed"), F.col("_keys")),
+    )
+    staged = _computed_once(
+        staged,
+        message_error(F.col("_value"), F.col("_key"), F.col("_text"), F.col("_parsed"), F.col("_keys")).alias("error"),
     )
     ok = F.col("error").isNull()
     cols = [

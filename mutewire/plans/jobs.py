@@ -132,14 +132,14 @@ def mask_messages(spark: SparkSession, folder: str) -> DataFrame:
 def mask_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Long document texts masked with the current dictionary."""
     inputs = Inputs(spark, folder)
-    docs = inputs.table("documents").select("doc_id", "text")
+    docs = masking.spread(inputs.table("documents").select("doc_id", "text"))
     return masking.mask_words(docs, inputs.words(), text="text")
 
 
 def mask_conversations(spark: SparkSession, folder: str) -> DataFrame:
     """Every conversation turn masked with the current dictionary."""
     inputs = Inputs(spark, folder)
-    turns = inputs.table("conversations").select("conv_id", "turn", "role", "text")
+    turns = masking.spread(inputs.table("conversations").select("conv_id", "turn", "role", "text"))
     return masking.mask_words(turns, inputs.words(), text="text")
 
 
@@ -220,7 +220,7 @@ def word_overlaps(spark: SparkSession, folder: str) -> DataFrame:
 def document_word_hits(spark: SparkSession, folder: str) -> DataFrame:
     """Documents containing dictionary words, with the words found."""
     inputs = Inputs(spark, folder)
-    return reports.document_word_hits(inputs.table("documents"), inputs.words())
+    return reports.document_word_hits(masking.spread(inputs.table("documents")), inputs.words())
 
 
 # --- block-list reports -----------------------------------------------------

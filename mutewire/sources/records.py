@@ -119,8 +119,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def log_location(folder: str, name: str) -> Location:
-    """The envelope Parquet dump ``name`` in ``folder`` as a location."""
-    return Location.files(f"{folder.rstrip('/')}/{name}.parquet")
+    """The envelope Parquet dump file ``name``.parquet in ``folder`` as a location.
+
+    The folder is the path and the file name a filter, because a file
+    stream source watches a folder; batch reads accept the same form.
+    """
+    return Location.files(folder.rstrip("/"), pathGlobFilter=f"{name}.parquet")
 
 
 def topic_records(records: DataFrame, topic: str) -> DataFrame:
