@@ -323,3 +323,74 @@ def block_change_feed(spark: SparkSession, folder: str) -> DataFrame:
 def word_change_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Inserts, updates and deletes of word entries, skipping republished words."""
     return cl.change_feed(Inputs(spark, folder).word_log(), "entry", "old_word", "new_word")
+
+
+# --- writing jobs, read back from where they wrote ----------------------------
+
+def write_moderated(spark: SparkSession, folder: str) -> DataFrame:
+    """The moderated messages written as filtered-messages records, read back from the folder."""
+    from mutewire.plans.writers import write_moderated as write
+    from mutewire.scratch import fresh_path
+    from mutewire.sources.records import Location
+
+    inputs = Inputs(spark, folder)
+    kept = moderation.moderate(inputs.messages(), inputs.blocks(), inputs.words())
+    path = fresh_path(spark, "filtered-messages")
+    write(kept, Location.files(path), by_key=True)
+    return spark.read.parquet(path).select("key", "value", "topic")
+
+
+def _compacted(spark: SparkSession, records_df: DataFrame, name: str) -> DataFrame:
+    from mutewire.plans.writers import write_compacted
+    from mutewire.scratch import fresh_path
+    from mutewire.sources.records import ENVELOPE_SCHEMA, Location
+
+    path = fresh_path(spark, name)
+    write_compacted(records_df, Location.files(path))
+    stored = spark.read.schema(ENVELOPE_SCHEMA).parquet(path)
+    return stored.select("partition", "offset", "timestamp", "key", "value")
+
+
+def compact_block_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The block log compacted to its latest record per key, written and read back."""
+    return _compacted(spark, Inputs(spark, folder).block_records(), "compacted-blocked-users")
+
+
+def compact_word_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The word log compacted to its latest record per key, written and read back."""
+    return _compacted(spark, Inputs(spark, folder).word_records(), "compacted-deprecated-words")
+
+
+def _published(spark: SparkSession, out: DataFrame, name: str) -> DataFrame:
+    from mutewire.scratch import fresh_path
+    from mutewire.sources.records import Location, write_records
+
+    path = fresh_path(spark, name)
+    write_records(out, Location.files(path))
+    return spark.read.parquet(path).select("key", "value")
+
+
+def publish_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Queued outbox messages published as message records, read back."""
+    from mutewire.sources import publish
+
+    outbox = Inputs(spark, folder).table("outbox")
+    return _published(spark, publish.message_records(outbox), "messages")
+
+
+def publish_block_lists(spark: SparkSession, folder: str) -> DataFrame:
+    """Block-list requests published as blocked-users records, read back; rejects quarantined."""
+    from mutewire.scratch import fresh_path
+    from mutewire.sources import publish
+
+    requests = Inputs(spark, folder).table("block_lists")
+    publish.block_list_rejections(requests).write.parquet(fresh_path(spark, "blocked-users-rejected"))
+    return _published(spark, publish.block_list_records(requests), "blocked-users")
+
+
+def publish_banned_words(spark: SparkSession, folder: str) -> DataFrame:
+    """Candidate banned words published as (word, word) records, read back."""
+    from mutewire.sources import publish
+
+    words = Inputs(spark, folder).table("banned_words")
+    return _published(spark, publish.banned_word_records(words), "deprecated-words")
