@@ -67,9 +67,16 @@ class RuleStore:
         )
 
     def store_batch(self, changes: DataFrame, batch_id: int) -> None:
-        """Writes one micro-batch of changed keys; a retry of the batch replaces it."""
+        """Writes the keys one micro-batch changed; a retry of the batch replaces it.
+
+        The aggregation reports every key the batch touched; a key whose
+        latest record is already stored (a copy or an older record arrived) is
+        not a change and is left out.
+        """
         out = changes.select("key", "_r.partition", "_r.offset", "_r.value", "_r.timestamp")
-        out.write.mode("overwrite").parquet(f"{self.changes_path}/batch={batch_id}")
+        earlier = self.changes(changes.sparkSession).filter(F.col("batch") != batch_id)
+        fresh = out.join(earlier.select("key", "partition", "offset"), ["key", "partition", "offset"], "left_anti")
+        fresh.write.mode("overwrite").parquet(f"{self.changes_path}/batch={batch_id}")
 
 
 def block_store(path: str) -> RuleStore:
