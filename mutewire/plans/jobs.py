@@ -394,3 +394,211 @@ def publish_banned_words(spark: SparkSession, folder: str) -> DataFrame:
 
     words = Inputs(spark, folder).table("banned_words")
     return _published(spark, publish.banned_word_records(words), "deprecated-words")
+
+
+# --- SQL statements of the same results, for DuckDB over the input tables -------
+# Each names a query above; tables are views under their own names.
+
+_BLOCK_TABLE_BODY = """
+SELECT recipient, blocked, "offset", "timestamp" FROM (
+  SELECT decode(key) AS recipient, decode(value) AS blocked, "offset", "timestamp"
+  FROM block_records WHERE key IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY key ORDER BY "offset" DESC, "partition" DESC) = 1
+) WHERE blocked IS NOT NULL
+"""
+
+_WORD_TABLE_BODY = """
+SELECT entry, word, "offset", "timestamp" FROM (
+  SELECT decode(key) AS entry, decode(value) AS word, "offset", "timestamp"
+  FROM word_records WHERE key IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY key ORDER BY "offset" DESC, "partition" DESC) = 1
+) WHERE word IS NOT NULL
+"""
+
+_TOKENS = f"""
+WITH b AS ({_BLOCK_TABLE_BODY}),
+t AS (SELECT recipient,
+        CASE WHEN blocked = '' THEN ['']
+             WHEN rtrim(blocked, ';') = '' THEN []::VARCHAR[]
+             ELSE string_split(rtrim(blocked, ';'), ';') END AS toks
+      FROM b)
+"""
+
+_EXPAND = f"""{_TOKENS}
+SELECT recipient, CAST(unnest(generate_series(1, len(toks))) AS INTEGER) AS position, unnest(toks) AS author FROM t
+"""
+
+BLOCK_TABLE_SQL = _BLOCK_TABLE_BODY
+WORD_TABLE_SQL = _WORD_TABLE_BODY
+EXPAND_BLOCK_LISTS_SQL = _EXPAND
+
+BLOCK_TABLE_AT_SQL = """
+SELECT recipient, blocked, "offset", "timestamp" FROM (
+  SELECT decode(key) AS recipient, decode(value) AS blocked, "offset", "timestamp"
+  FROM block_records WHERE key IS NOT NULL AND "timestamp" <= TIMESTAMPTZ '2026-03-16 00:00:00+00'
+  QUALIFY row_number() OVER (PARTITION BY key ORDER BY "offset" DESC, "partition" DESC) = 1
+) WHERE blocked IS NOT NULL
+"""
+
+WORD_TABLE_AT_SQL = """
+SELECT entry, word, "offset", "timestamp" FROM (
+  SELECT decode(key) AS entry, decode(value) AS word, "offset", "timestamp"
+  FROM word_records WHERE key IS NOT NULL AND "timestamp" <= TIMESTAMPTZ '2026-03-16 00:00:00+00'
+  QUALIFY row_number() OVER (PARTITION BY key ORDER BY "offset" DESC, "partition" DESC) = 1
+) WHERE word IS NOT NULL
+"""
+
+READ_BLOCK_LOG_SQL = """
+SELECT DISTINCT "partition", "offset", "timestamp", decode(key) AS key, decode(value) AS value FROM block_records
+"""
+
+READ_WORD_LOG_SQL = """
+SELECT DISTINCT "partition", "offset", "timestamp", decode(key) AS key, decode(value) AS value FROM word_records
+"""
+
+COMPACT_BLOCK_LOG_SQL = """
+SELECT "partition", "offset", "timestamp", key, value FROM block_records WHERE key IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY key ORDER BY "offset" DESC, "partition" DESC) = 1
+"""
+
+COMPACT_WORD_LOG_SQL = """
+SELECT "partition", "offset", "timestamp", key, value FROM word_records WHERE key IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY key ORDER BY "offset" DESC, "partition" DESC) = 1
+"""
+
+
+def _change_feed_sql(table: str, key: str, old: str, new: str) -> str:
+    return f"""
+WITH d AS (SELECT DISTINCT "partition", "offset", "timestamp", decode(key) AS k, decode(value) AS v
+           FROM {table} WHERE key IS NOT NULL),
+l AS (SELECT *, lag(v) OVER (PARTITION BY k ORDER BY "offset", "partition") AS prev FROM d)
+SELECT "partition", "offset", "timestamp", k AS {key}, prev AS {old}, v AS {new},
+       CASE WHEN prev IS NULL THEN 'insert' WHEN v IS NULL THEN 'delete' ELSE 'update' END AS change
+FROM l WHERE prev IS DISTINCT FROM v
+"""
+
+
+BLOCK_CHANGE_FEED_SQL = _change_feed_sql("block_records", "recipient", "old_value", "new_value")
+WORD_CHANGE_FEED_SQL = _change_feed_sql("word_records", "entry", "old_word", "new_word")
+
+BLOCK_HISTORY_SQL = f"""
+WITH d AS (SELECT DISTINCT "partition", "offset", "timestamp", decode(key) AS k, value FROM block_records WHERE key IS NOT NULL),
+live AS ({_BLOCK_TABLE_BODY})
+SELECT k AS recipient, count(value) AS updates, count(*) FILTER (WHERE value IS NULL) AS deletes,
+       min("timestamp") AS first_at, max("timestamp") AS last_at,
+       k IN (SELECT recipient FROM live) AS live
+FROM d GROUP BY k
+"""
+
+WORD_HISTORY_SQL = f"""
+WITH d AS (SELECT DISTINCT "partition", "offset", "timestamp", decode(key) AS k, value FROM word_records WHERE key IS NOT NULL),
+live AS ({_WORD_TABLE_BODY})
+SELECT k AS entry, count(value) AS updates, count(*) FILTER (WHERE value IS NULL) AS deletes,
+       count(DISTINCT value) AS distinct_words, min("timestamp") AS first_at, max("timestamp") AS last_at,
+       k IN (SELECT entry FROM live) AS live
+FROM d GROUP BY k
+"""
+
+DAILY_RULE_ACTIVITY_SQL = """
+WITH d AS (
+  SELECT 'blocks' AS log, * FROM (SELECT DISTINCT "partition", "offset", "timestamp", key, value FROM block_records WHERE key IS NOT NULL)
+  UNION ALL
+  SELECT 'words' AS log, * FROM (SELECT DISTINCT "partition", "offset", "timestamp", key, value FROM word_records WHERE key IS NOT NULL)
+)
+SELECT log, CAST(timezone('UTC', "timestamp") AS DATE) AS day, count(value) AS sets,
+       count(*) FILTER (WHERE value IS NULL) AS deletes, count(DISTINCT key) AS keys
+FROM d GROUP BY ALL
+"""
+
+PARTITION_PROGRESS_SQL = """
+WITH d AS (
+  SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM message_records
+  UNION ALL SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM block_records
+  UNION ALL SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM word_records
+)
+SELECT topic, "partition", count(*) AS records, min("offset") AS min_offset, max("offset") AS max_offset,
+       max("timestamp") AS max_timestamp
+FROM d GROUP BY ALL
+"""
+
+RETRY_DUPLICATES_SQL = """
+WITH d AS (SELECT DISTINCT "partition", "offset", "timestamp", key, value FROM message_records WHERE value IS NOT NULL)
+SELECT "partition", min("offset") AS first_offset, max("offset") AS last_offset, count(*) AS copies
+FROM d GROUP BY "partition", key, value, "timestamp" HAVING count(*) >= 2
+"""
+
+LATE_RECORDS_SQL = """
+WITH d AS (SELECT DISTINCT "partition", "offset", "timestamp" FROM message_records),
+m AS (SELECT *, max("timestamp") OVER (PARTITION BY "partition" ORDER BY "offset"
+                                       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mx FROM d)
+SELECT "partition", "offset", "timestamp", CAST(epoch_us(mx) - epoch_us("timestamp") AS BIGINT) AS lag_us
+FROM m WHERE "timestamp" < mx
+"""
+
+TOP_BLOCKED_AUTHORS_SQL = f"""
+WITH e AS ({_EXPAND}),
+c AS (SELECT author, count(DISTINCT recipient) AS blockers FROM e GROUP BY author)
+SELECT CAST(row_number() OVER (ORDER BY blockers DESC, author) AS INTEGER) AS rank, author, blockers
+FROM c ORDER BY blockers DESC, author LIMIT 100
+"""
+
+MUTUAL_BLOCKS_SQL = f"""
+WITH p AS (SELECT DISTINCT recipient, author FROM ({_EXPAND}))
+SELECT a.recipient AS user_a, a.author AS user_b
+FROM p a JOIN p b ON a.recipient = b.author AND a.author = b.recipient
+WHERE a.recipient < a.author
+"""
+
+SELF_BLOCKS_SQL = f"""
+SELECT DISTINCT recipient FROM ({_EXPAND}) WHERE author = recipient
+"""
+
+BLOCK_LIST_STATS_SQL = f"""{_TOKENS}
+SELECT recipient, CAST(len(toks) AS INTEGER) AS tokens, CAST(len(list_distinct(toks)) AS INTEGER) AS distinct_tokens,
+       CAST(len(list_filter(toks, lambda x: x = '')) AS INTEGER) AS empty_tokens,
+       CAST(len(list_filter(toks, lambda x: x LIKE ' %' OR x LIKE '% ')) AS INTEGER) AS padded_tokens
+FROM t
+"""
+
+_DICTIONARY = f"""
+w AS ({_WORD_TABLE_BODY}),
+d AS (SELECT coalesce(list(word ORDER BY entry), []::VARCHAR[]) AS words FROM w WHERE word <> '')
+"""
+
+MASK_DOCUMENTS_SQL = f"""
+WITH {_DICTIONARY}
+SELECT doc_id, list_reduce(list_prepend(text, d.words), lambda t, x: replace(t, x, '*')) AS text
+FROM documents, d
+"""
+
+MASK_CONVERSATIONS_SQL = f"""
+WITH {_DICTIONARY}
+SELECT conv_id, turn, role, list_reduce(list_prepend(text, d.words), lambda t, x: replace(t, x, '*')) AS text
+FROM conversations, d
+"""
+
+DOCUMENT_WORD_HITS_SQL = f"""
+WITH w AS ({_WORD_TABLE_BODY}),
+dw AS (SELECT DISTINCT word FROM w WHERE word <> '')
+SELECT doc_id, list(dw.word ORDER BY dw.word) AS words, CAST(count(*) AS INTEGER) AS n_words
+FROM documents JOIN dw ON contains(documents.text, dw.word)
+GROUP BY doc_id
+"""
+
+WORD_OVERLAPS_SQL = f"""
+WITH w AS ({_WORD_TABLE_BODY}),
+f AS (SELECT word, min(entry) AS first_entry FROM w WHERE word <> '' GROUP BY word)
+SELECT i.word AS "inner", o.word AS "outer", i.first_entry < o.first_entry AS inner_first
+FROM f i JOIN f o ON i.word <> o.word AND contains(o.word, i.word)
+"""
+
+PUBLISH_BANNED_WORDS_SQL = """
+SELECT encode(word) AS key, encode(word) AS value FROM banned_words WHERE word IS NOT NULL
+"""
+
+PUBLISH_BLOCK_LISTS_SQL = """
+SELECT encode("user") AS key, encode(array_to_string(blocked_users, ';')) AS value
+FROM block_lists
+WHERE "user" IS NOT NULL AND blocked_users IS NOT NULL
+  AND len(list_filter(blocked_users, lambda x: x IS NULL)) = 0
+"""
