@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mutewire.operators.prefix import prefix_max
+from mutewire.operators.prefix import bucket_width, prefix_max
 from mutewire.operators.records import RECORD_ID, distinct_records
 
 
@@ -85,7 +85,8 @@ def change_feed(log: DataFrame, key_name: str, old_name: str, new_name: str) ->
     """
     keyed = distinct_records(log).filter(F.col("key").isNotNull())
     previous = F.struct(F.col("offset"), F.col("partition"), F.col("value"))
-    feed = prefix_max(keyed, ["key"], "offset", previous, "_prev", tiebreak=["partition"])
+    width = bucket_width(log.select("offset"), "offset")
+    feed = prefix_max(keyed, ["key"], "offset", previous, "_prev", tiebreak=["partition"], width=width)
     old = F.col("_prev.value")
     change = (
         F.when(old.isNull(), F.lit("insert"))

@@ -152,7 +152,7 @@ def _judged(inputs: Inputs) -> DataFrame:
 def moderation_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct message record labelled invalid, dropped, masked or unchanged."""
     inputs = Inputs(spark, folder)
-    return reports.outcomes(inputs.decoded(), _judged(inputs))
+    return reports.outcomes(moderation.judge(inputs.decoded(), inputs.blocks(), inputs.words()))
 
 
 def recipient_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,24 +14,22 @@ from pyspark.sql import functions as F
 from mutewire.functions.text import find_words, mask_text
 from mutewire.operators.changelog import daily_activity, log_history
 from mutewire.operators.masking import attach_words
-from mutewire.operators.prefix import prefix_max
+from mutewire.operators.prefix import bucket_width, prefix_max
 from mutewire.operators.records import distinct_records
 from mutewire.operators.rules import block_pairs, dictionary_entries, expand_block_lists
 
 # --- messages ------------------------------------------------------------
 
 
-def outcomes(decoded: DataFrame, judged_valid: DataFrame) -> DataFrame:
+def outcomes(judged: DataFrame) -> DataFrame:
     """partition, offset, outcome, error for every distinct record.
 
-    ``judged_valid`` is :func:`mutewire.plans.moderation.judge` over the valid
-    rows of ``decoded``.
+    ``judged`` is :func:`mutewire.plans.moderation.judge` over all decoded
+    rows, invalid ones included (they carry the error and are labelled
+    invalid).
     """
-    invalid = decoded.filter(F.col("error").isNotNull()).select(
-        "partition", "offset", F.lit("invalid").alias("outcome"), "error"
-    )
-    valid = judged_valid.select("partition", "offset", "outcome", F.lit(None).cast("string").alias("error"))
-    return valid.unionByName(invalid)
+    error = F.when(F.col("outcome") == "invalid", F.col("error"))
+    return judged.select("partition", "offset", "outcome", error.alias("error"))
 
 
 def _outcome_counts(prefix: str = ""):
@@ -128,22 +126,23 @@ def latest_per_recipient(kept: DataFrame, k: int = 20, bucket_us: int = 60_000_0
     )
 
 
-def pair_sessions(kept: DataFrame, gap_us: int = 30 * 60 * 1_000_000) -> DataFrame:
+def pair_sessions(kept: DataFrame, gap_us: int = 30 * 60 * 1_000_000, bucket_us: int = 3_600_000_000) -> DataFrame:
     """Sessions per (author, recipient): a gap longer than ``gap_us`` starts a new one.
 
-    Two bucketed running maxima replace a per-pair window: the previous
-    message time gives the gap, and the latest session start at or before a
-    message names its session.
+    Two running maxima over hour buckets replace a per-pair window: the
+    previous message time gives the gap, and the latest session start at or
+    before a message names its session.
     """
     keys = ["author", "recipient"]
     msgs = kept.select(*keys, "timestamp", "partition", "offset").withColumn("_t", F.unix_micros("timestamp"))
     tie = ["partition", "offset"]
-    with_prev = prefix_max(msgs, keys, "_t", F.col("_t"), "_prev_t", tiebreak=tie)
+    with_prev = prefix_max(msgs, keys, "_t", F.col("_t"), "_prev_t", tiebreak=tie, width=bucket_us)
     starts = with_prev.withColumn(
         "_start", F.col("_prev_t").isNull() | ((F.col("_t") - F.col("_prev_t")) > F.lit(gap_us))
     )
     labelled = prefix_max(
-        starts, keys, "_t", F.when(F.col("_start"), F.col("_t")), "_session", inclusive=True, tiebreak=tie
+        starts, keys, "_t", F.when(F.col("_start"), F.col("_t")), "_session", inclusive=True, tiebreak=tie,
+        width=bucket_us,
     )
     return labelled.groupBy(*keys, "_session").agg(
         F.min("timestamp").alias("session_start"),
@@ -302,8 +301,9 @@ def retry_duplicates(records: DataFrame) -> DataFrame:
 
 def late_records(records: DataFrame) -> DataFrame:
     """Records stamped earlier than some record appended before them in their partition."""
-    distinct = distinct_records(records).select("partition", "offset", "timestamp")
-    with_max = prefix_max(distinct, ["partition"], "offset", F.col("timestamp"), "_m")
+    distinct = distinct_records(records.select("partition", "offset", "timestamp"))
+    width = bucket_width(records, "offset")
+    with_max = prefix_max(distinct, ["partition"], "offset", F.col("timestamp"), "_m", width=width)
     lag = F.unix_micros("_m") - F.unix_micros("timestamp")
     return with_max.filter(F.col("timestamp") < F.col("_m")).select(
         "partition", "offset", "timestamp", lag.alias("lag_us")

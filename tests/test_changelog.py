@@ -81,8 +81,8 @@ def test_prefix_max_matches_brute_force(spark):
     rnd = random.Random(3)
     rows = [(rnd.choice("ab"), o, rnd.randint(0, 50)) for o in rnd.sample(range(1000), 60)]
     df = spark.createDataFrame(rows, "k string, o long, v long")
-    for per_bucket in (1, 3, 1000):
-        got = {(r["k"], r["o"]): r["m"] for r in prefix_max(df, ["k"], "o", F.col("v"), "m", rows_per_bucket=per_bucket).collect()}
+    for width in (1, 7, 100, 5000, None):
+        got = {(r["k"], r["o"]): r["m"] for r in prefix_max(df, ["k"], "o", F.col("v"), "m", width=width).collect()}
         for k, o, _ in rows:
             earlier = [v for k2, o2, v in rows if k2 == k and o2 < o]
             assert got[(k, o)] == (max(earlier) if earlier else None)
