@@ -53,21 +53,59 @@ def _dictionary_info(words: DataFrame) -> tuple[int, int, list[str] | None]:
     return n, size, None
 
 
-def attach_words(df: DataFrame, words: DataFrame, name: str = "words") -> DataFrame:
-    """Adds the whole dictionary, in masking order, as array column ``name``.
-
-    Raises ValueError when the dictionary exceeds the bound for one array;
-    use :func:`mask_words` for masking, which handles any size.
+def bounded_arrays(rows: DataFrame, order: str, item: Column, size_of: Column) -> list[Column]:
+    """The items of ``rows``, sorted by ``order``, as array columns of bounded size.
+
+    Each column is a scalar subquery, run once and shipped to every task, so
+    its size is checked first: at most MAX_DICTIONARY_WORDS items and
+    MAX_DICTIONARY_BYTES (``size_of`` summed).  A larger set is
+    range-partitioned on ``order`` into contiguous chunks, stored once in the
+    checkpoint folder, and returned as one column per chunk, in order.
     """
-    n, size = dictionary_size(words)
-    if n > MAX_DICTIONARY_WORDS or size > MAX_DICTIONARY_BYTES:
-        raise ValueError(f"dictionary of {n} words ({size} bytes) is too large to attach to every row")
-    return _attach(df, dictionary(words), name)
+    spark: SparkSession = rows.sparkSession
+    stats = rows.agg(F.count("*").alias("n"), F.coalesce(F.sum(size_of), F.lit(0)).alias("b")).first()
+    n, size = int(stats["n"]), int(stats["b"])
+    chunks = max(1, math.ceil(n / MAX_DICTIONARY_WORDS), math.ceil(size / MAX_DICTIONARY_BYTES))
+    item_type = rows.select(item.alias("_i")).schema["_i"].dataType.simpleString()
+    empty = F.array().cast(f"array<{item_type}>")
+    collected = F.transform(
+        F.array_sort(F.collect_list(F.struct(F.col(order).alias("_o"), item.alias("_i")))), lambda e: e["_i"]
+    )
+    if chunks == 1:
+        return [F.coalesce(rows.agg(collected.alias("items")).scalar(), empty)]
+    # Range partitioning keeps each chunk a contiguous run in order.
+    ranged = rows.repartitionByRange(chunks, order).withColumn("_chunk", F.spark_partition_id())
+    path = scratch_path(spark, f"dictionary-chunks-{uuid.uuid4().hex}")
+    ranged.groupBy("_chunk").agg(collected.alias("items")).write.parquet(path)
+    stored = spark.read.parquet(path)
+    return [F.coalesce(stored.filter(F.col("_chunk") == i).select("items").scalar(), empty) for i in range(chunks)]
+
+
+def dictionary_arrays(words: DataFrame) -> list[Column]:
+    """The dictionary in masking order as bounded array columns (see :func:`bounded_arrays`)."""
+    entries = dictionary_entries(words)
+    return bounded_arrays(entries, "entry", F.col("word"), F.octet_length("word"))
+
+
+def distinct_word_arrays(words: DataFrame) -> list[Column]:
+    """The distinct dictionary words in binary order as bounded array columns."""
+    distinct = dictionary_entries(words).select("word").distinct()
+    return bounded_arrays(distinct, "word", F.col("word"), F.octet_length("word"))
+
 
+def _with_arrays(df: DataFrame, arrays: list[Column], prefix: str) -> tuple[DataFrame, list[str]]:
+    # Subqueries cannot sit inside higher-order functions, so each array is projected first.
+    names = [f"{prefix}{i}" for i in range(len(arrays))]
+    for name, arr in zip(names, arrays):
+        df = df.withColumn(name, arr)
+    return df, names
 
-def _attach(df: DataFrame, one_row: DataFrame, name: str) -> DataFrame:
-    words = F.coalesce(one_row.select("words").scalar(), F.array().cast("array<string>"))
-    return df.withColumn(name, words)
+
+def attach_words(df: DataFrame, words: DataFrame, name: str = "words") -> DataFrame:
+    """Adds the whole dictionary, in masking order, as array column ``name``."""
+    with_arrays, names = _with_arrays(df, dictionary_arrays(words), "_dictionary_")
+    joined = F.col(names[0]) if len(names) == 1 else F.concat(*[F.col(n) for n in names])
+    return with_arrays.withColumn(name, joined).drop(*names)
 
 
 def mask_words(df: DataFrame, words: DataFrame, text: str = "message", mask: str = MASK, out: str | None = None) -> DataFrame:
@@ -78,14 +116,14 @@ def mask_words(df: DataFrame, words: DataFrame, text: str = "message", mask: str
     ``text`` unless ``out`` names a new column.  Null text stays null.
     """
     out = out or text
-    n, size, inline = _dictionary_info(words)
+    _, _, inline = _dictionary_info(words)
     if inline is not None:
         # A dictionary of at most MAX_CHAINED_WORDS words is inlined as literals.
         return df.withColumn(out, chain_replace(F.col(text), inline, mask))
-    if n <= MAX_DICTIONARY_WORDS and size <= MAX_DICTIONARY_BYTES:
-        tmp = "_dictionary"
-        return _attach(df, dictionary(words), tmp).withColumn(out, mask_text(text, tmp, mask)).drop(tmp)
-    return _mask_in_chunks(df, words, text, mask, out, n, size)
+    with_arrays, names = _with_arrays(df.withColumn(out, F.col(text)), dictionary_arrays(words), "_dictionary_")
+    for name in names:
+        with_arrays = with_arrays.withColumn(out, mask_text(out, name, mask))
+    return with_arrays.drop(*names)
 
 
 def chain_replace(text: Column, words: list[str], mask: str = MASK) -> Column:
@@ -102,7 +140,8 @@ def spread(df: DataFrame) -> DataFrame:
     Masking costs text length times dictionary size per row.  An input that
     arrives as fewer splits than the cluster has cores (one small file, say)
     is redistributed round-robin; a large input already has enough splits and
-    passes through without a shuffle.
+    passes through without a shuffle.  Call it on a table scan, where counting
+    splits runs nothing.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
@@ -110,47 +149,36 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def _mask_in_chunks(df: DataFrame, words: DataFrame, text: str, mask: str, out: str, n: int, size: int) -> DataFrame:
-    spark: SparkSession = df.sparkSession
-    chunks = max(math.ceil(n / MAX_DICTIONARY_WORDS), math.ceil(size / MAX_DICTIONARY_BYTES))
-    # Range partitioning keeps each chunk a contiguous run of entries in order.
-    entries = dictionary_entries(words).repartitionByRange(chunks, "entry")
-    ordered = F.array_sort(F.collect_list(F.struct("entry", "word")))
-    per_chunk = (
-        entries.withColumn("chunk", F.spark_partition_id())
-        .groupBy("chunk")
-        .agg(F.transform(ordered, lambda e: e["word"]).alias("words"))
-    )
-    path = scratch_path(spark, f"dictionary-chunks-{uuid.uuid4().hex}")
-    per_chunk.write.parquet(path)
-    stored = spark.read.parquet(path)
-    result = df.withColumn(out, F.col(text))
-    for i in range(chunks):
-        tmp = f"_dictionary_{i}"
-        one = stored.filter(F.col("chunk") == i)
-        result = _attach(result, one, tmp).withColumn(out, mask_text(out, tmp, mask)).drop(tmp)
-    return result
+def _found(df: DataFrame, arrays: list[Column], text: Column, prefix: str) -> tuple[DataFrame, Column, list[str]]:
+    with_arrays, names = _with_arrays(df, arrays, prefix)
+    parts = [find_words(text, name) for name in names]
+    found = parts[0] if len(parts) == 1 else F.concat(*parts)
+    return with_arrays, found, names
 
 
 def find_banned_words(df: DataFrame, words: DataFrame, text: str = "message") -> DataFrame:
     """Adds ``hits``: dictionary words found in ``text`` (dictionary order, repeats kept), and ``n_hits``."""
-    with_words = attach_words(df, words, "_dictionary")
-    hits = find_words(F.coalesce(F.col(text), F.lit("")), "_dictionary")
-    return with_words.withColumn("hits", hits).withColumn("n_hits", F.size("hits")).drop("_dictionary")
+    with_arrays, found, names = _found(df, dictionary_arrays(words), F.coalesce(F.col(text), F.lit("")), "_dictionary_")
+    return with_arrays.withColumn("hits", found).withColumn("n_hits", F.size("hits")).drop(*names)
+
+
+def find_distinct_words(df: DataFrame, words: DataFrame, text: str, name: str = "words") -> DataFrame:
+    """Adds ``name``: the distinct dictionary words found in ``text``, in binary order."""
+    with_arrays, found, names = _found(df, distinct_word_arrays(words), F.coalesce(F.col(text), F.lit("")), "_words_")
+    return with_arrays.withColumn(name, found).drop(*names)
 
 
 def word_hits(texts: DataFrame, words: DataFrame, text: str = "message") -> DataFrame:
     """Per distinct dictionary word: messages containing it and total occurrences.
 
     Every word gets a row, zero hits included.  Each text is matched against
-    the dictionary array in its own task; only (word, count) pairs of hits are
+    the word arrays in its own task; only (word, count) pairs of hits are
     shuffled, pre-aggregated map-side.
     """
     distinct = dictionary_entries(words).select("word").distinct()
-    one_row = distinct.agg(F.array_sort(F.collect_list("word")).alias("words"))
+    present = find_distinct_words(texts.select(text).filter(F.col(text).isNotNull()), words, text, "_found")
     hits = (
-        _attach(texts.select(text).filter(F.col(text).isNotNull()), one_row, "_dictionary")
-        .select(text, F.explode(find_words(text, "_dictionary")).alias("word"))
+        present.select(text, F.explode("_found").alias("word"))
         .groupBy("word")
         .agg(F.count("*").alias("messages"), F.sum(count_occurrences(text, "word")).alias("occurrences"))
     )

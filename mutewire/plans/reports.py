@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mutewire.functions.text import find_words, mask_text
+from mutewire.functions.text import mask_text
 from mutewire.operators.changelog import daily_activity, log_history
-from mutewire.operators.masking import attach_words
+from mutewire.operators.masking import attach_words, bounded_arrays, find_distinct_words
 from mutewire.operators.prefix import bucket_width, prefix_max
 from mutewire.operators.records import distinct_records
 from mutewire.operators.rules import block_pairs, dictionary_entries, expand_block_lists
@@ -168,20 +168,22 @@ def order_sensitive(messages: DataFrame, words: DataFrame) -> DataFrame:
 def word_overlaps(words: DataFrame) -> DataFrame:
     """Ordered pairs of distinct dictionary words where ``inner`` occurs inside ``outer``.
 
-    Each word is tested against the dictionary array in its own row, so no
+    Each word is tested against the bounded word arrays in its own row, so no
     pair table is built; ``inner_first`` compares the words' first positions
     in masking order (their smallest entry).
     """
     firsts = dictionary_entries(words).groupBy("word").agg(F.min("entry").alias("first_entry"))
-    one_row = firsts.agg(F.collect_list(F.struct("word", "first_entry")).alias("words"))
-    all_words = one_row.select("words").scalar()
-    candidates = firsts.withColumn("_all", all_words).select(
-        F.col("word").alias("outer"),
-        F.col("first_entry").alias("_outer_first"),
-        F.explode(
-            F.filter("_all", lambda w: (w["word"] != F.col("word")) & F.contains(F.col("word"), w["word"]))
-        ).alias("_inner"),
-    )
+    arrays = bounded_arrays(firsts, "word", F.struct("word", "first_entry"), F.octet_length("word"))
+    outer = firsts.select(F.col("word").alias("outer"), F.col("first_entry").alias("_outer_first"))
+    names = []
+    for i, arr in enumerate(arrays):
+        outer = outer.withColumn(f"_all{i}", arr)
+        names.append(f"_all{i}")
+    inside = [
+        F.filter(n, lambda w: (w["word"] != F.col("outer")) & F.contains(F.col("outer"), w["word"])) for n in names
+    ]
+    found = inside[0] if len(inside) == 1 else F.concat(*inside)
+    candidates = outer.select("outer", "_outer_first", F.explode(found).alias("_inner"))
     return candidates.select(
         F.col("_inner.word").alias("inner"),
         "outer",
@@ -191,14 +193,8 @@ def word_overlaps(words: DataFrame) -> DataFrame:
 
 def document_word_hits(docs: DataFrame, words: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """Texts containing at least one dictionary word: the distinct words found, sorted."""
-    distinct = dictionary_entries(words).select("word").distinct()
-    one_row = distinct.agg(F.array_sort(F.collect_list("word")).alias("words"))
-    found = (
-        docs.filter(F.col(text).isNotNull())
-        .withColumn("_d", F.coalesce(one_row.select("words").scalar(), F.array().cast("array<string>")))
-        .select(key, find_words(text, "_d").alias("words"))
-        .filter(F.size("words") > 0)
-    )
+    found = find_distinct_words(docs.filter(F.col(text).isNotNull()).select(key, text), words, text)
+    found = found.filter(F.size("words") > 0)
     return found.select(key, "words", F.size("words").cast("int").alias("n_words"))
 
 
