@@ -198,3 +198,41 @@ def resume_moderation(
     offsets.commit(new, start + 1)
     todo.unpersist()
     return start
+
+
+def run_batch_moderation(
+    spark: SparkSession,
+    messages: Location,
+    block_log: Location,
+    word_log: Location,
+    output: Location,
+    quarantine_path: str | None = None,
+    on_error: str = "tag",
+    replay: bool = False,
+) -> None:
+    """The batch moderation job from record logs to the filtered-messages records.
+
+    All three logs are read with the declared envelope schema.  With
+    ``on_error="fail"`` the job fails at the first invalid message record;
+    with ``"tag"`` invalid records (partition, offset, timestamp, error) are
+    written to ``quarantine_path`` when given.  Rules are the final snapshot
+    of both logs, or with ``replay`` the rules in force at each message's
+    timestamp.  Kept messages are written to ``output`` under their original
+    key with the value encoded as compact JSON.
+    """
+    from mutewire.operators.records import quarantine, valid_messages
+    from mutewire.operators.rules import block_table, word_table
+    from mutewire.plans.moderation import moderate, moderate_asof
+    from mutewire.sources.records import read_records
+
+    decoded = decode_messages(read_records(spark, messages))
+    if on_error == "tag" and quarantine_path:
+        quarantine(decoded).write.mode("overwrite").parquet(quarantine_path)
+    valid = valid_messages(decoded, on_error)
+    blocks = read_records(spark, block_log)
+    words = read_records(spark, word_log)
+    if replay:
+        kept = moderate_asof(valid, text_log(blocks, dedupe=False), text_log(words, dedupe=False))
+    else:
+        kept = moderate(valid, block_table(blocks), word_table(words))
+    write_moderated(kept, output)
