@@ -89,7 +89,7 @@ def moderate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def moderate_asof(spark: SparkSession, folder: str) -> DataFrame:
-    """Kept messages, masked, each judged by the rules in force at its timestamp."""
+    """Kept messages, masked, each decided by the rules in force at its timestamp."""
     inputs = Inputs(spark, folder)
     kept = moderation.moderate_asof(inputs.messages(), inputs.block_log(), inputs.word_log())
     return kept.select(*moderation.OUTPUT_COLUMNS)
@@ -143,37 +143,37 @@ def mask_conversations(spark: SparkSession, folder: str) -> DataFrame:
     return masking.mask_words(turns, inputs.words(), text="text")
 
 
-# --- reports over judged messages -----------------------------------------
+# --- reports over labelled messages -----------------------------------------
 
-def _judged(inputs: Inputs) -> DataFrame:
-    return moderation.judge(inputs.messages(), inputs.blocks(), inputs.words())
+def _classified(inputs: Inputs) -> DataFrame:
+    return moderation.classify(inputs.messages(), inputs.blocks(), inputs.words())
 
 
 def moderation_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct message record labelled invalid, dropped, masked or unchanged."""
     inputs = Inputs(spark, folder)
-    return reports.outcomes(moderation.judge(inputs.decoded(), inputs.blocks(), inputs.words()))
+    return reports.outcomes(moderation.classify(inputs.decoded(), inputs.blocks(), inputs.words()))
 
 
 def recipient_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per recipient: messages received, dropped, masked and unchanged."""
-    return reports.recipient_summary(_judged(Inputs(spark, folder)))
+    return reports.recipient_summary(_classified(Inputs(spark, folder)))
 
 
 def author_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per author: messages sent, dropped and masked, and how many recipients block them."""
     inputs = Inputs(spark, folder)
-    return reports.author_summary(_judged(inputs), inputs.blocks())
+    return reports.author_summary(_classified(inputs), inputs.blocks())
 
 
 def message_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate length percentiles of original texts per moderation outcome."""
-    return reports.message_length_quantiles(_judged(Inputs(spark, folder)))
+    return reports.message_length_quantiles(_classified(Inputs(spark, folder)))
 
 
 def review_sample(spark: SparkSession, folder: str) -> DataFrame:
     """A 1% sample of masked messages with original and masked text."""
-    return reports.review_sample(_judged(Inputs(spark, folder)))
+    return reports.review_sample(_classified(Inputs(spark, folder)))
 
 
 def approx_distinct_authors(spark: SparkSession, folder: str) -> DataFrame:
@@ -266,10 +266,10 @@ def blocked_after_block(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rule_change_impact(spark: SparkSession, folder: str) -> DataFrame:
-    """Messages judged differently by the final rules and by the rules at their time."""
+    """Messages treated differently by the final rules and by the rules at their time."""
     inputs = Inputs(spark, folder)
-    snapshot = _judged(inputs)
-    both = moderation.judge_asof(snapshot, inputs.block_log(), inputs.word_log())
+    snapshot = _classified(inputs)
+    both = moderation.classify_asof(snapshot, inputs.block_log(), inputs.word_log())
     return reports.rule_change_impact(both)
 
 

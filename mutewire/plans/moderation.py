@@ -1,12 +1,12 @@
 """Moderation: drop messages from blocked authors, mask banned words in the rest.
 
-Three ways to pick the rules a message is judged by:
+Three ways to pick the rules a message is decided by:
 
 * :func:`moderate` uses one snapshot of both rule tables (the final state of
   the logs in a batch job, the stored tables in a streaming micro-batch);
-* :func:`moderate_asof` replays history, judging each message by the rules
+* :func:`moderate_asof` replays history, deciding each message by the rules
   in force at its own timestamp;
-* :func:`judge` keeps every message and labels it, for reports.
+* :func:`classify` keeps every message and labels it, for reports.
 
 Inputs are decoded messages (see :mod:`mutewire.operators.records`), the
 block table and word table (see :mod:`mutewire.operators.rules`), or for the
@@ -26,7 +26,7 @@ OUTPUT_COLUMNS = ["partition", "offset", "key", "author", "message", "recipient"
 
 
 def moderate(messages: DataFrame, blocks: DataFrame, words: DataFrame) -> DataFrame:
-    """Kept messages with masked text, judged against one snapshot of the rules.
+    """Kept messages with masked text, labelled against one snapshot of the rules.
 
     Blocking runs first, so only kept messages are masked.  Other columns of
     ``messages`` pass through unchanged.
@@ -34,7 +34,7 @@ def moderate(messages: DataFrame, blocks: DataFrame, words: DataFrame) -> DataFr
     return mask_words(drop_blocked(messages, blocks), words, text="message")
 
 
-def judge(messages: DataFrame, blocks: DataFrame, words: DataFrame) -> DataFrame:
+def classify(messages: DataFrame, blocks: DataFrame, words: DataFrame) -> DataFrame:
     """Every message with ``blocked``, ``masked`` (null when blocked) and ``outcome``.
 
     Outcome is dropped, masked (the text changed) or unchanged.  Rows with a
@@ -53,7 +53,7 @@ def judge(messages: DataFrame, blocks: DataFrame, words: DataFrame) -> DataFrame
     return masked.withColumn("outcome", outcome)
 
 
-def judge_asof(messages: DataFrame, block_log: DataFrame, word_log: DataFrame, bucket_us: int = HOUR_US) -> DataFrame:
+def classify_asof(messages: DataFrame, block_log: DataFrame, word_log: DataFrame, bucket_us: int = HOUR_US) -> DataFrame:
     """Every message with ``blocked_asof`` and ``masked_asof`` (null when blocked).
 
     ``block_log`` and ``word_log`` are text changelogs; the rules applied to a
@@ -67,6 +67,6 @@ def judge_asof(messages: DataFrame, block_log: DataFrame, word_log: DataFrame, b
 
 
 def moderate_asof(messages: DataFrame, block_log: DataFrame, word_log: DataFrame, bucket_us: int = HOUR_US) -> DataFrame:
-    """Kept messages with masked text, each judged by the rules in force at its timestamp."""
+    """Kept messages with masked text, each decided by the rules in force at its timestamp."""
     flagged = with_block_state(messages, block_log, bucket_us).filter(~F.col("blocked_asof")).drop("blocked_asof")
     return mask_asof(flagged, word_log, text="message", bucket_us=bucket_us)

@@ -1,6 +1,6 @@
 """Reports over messages, rule tables and record logs.
 
-Each function takes DataFrames (decoded messages, judged messages, rule
+Each function takes DataFrames (decoded messages, labelled messages, rule
 tables, raw logs) and returns a report DataFrame.  Aggregations are keyed so
 that they combine map-side; orderings that would put a hot key's rows in one
 task are split by time or offset buckets.
@@ -21,15 +21,15 @@ from mutewire.operators.rules import block_pairs, dictionary_entries, expand_blo
 # --- messages ------------------------------------------------------------
 
 
-def outcomes(judged: DataFrame) -> DataFrame:
+def outcomes(labelled: DataFrame) -> DataFrame:
     """partition, offset, outcome, error for every distinct record.
 
-    ``judged`` is :func:`mutewire.plans.moderation.judge` over all decoded
+    ``labelled`` is :func:`mutewire.plans.moderation.classify` over all decoded
     rows, invalid ones included (they carry the error and are labelled
     invalid).
     """
     error = F.when(F.col("outcome") == "invalid", F.col("error"))
-    return judged.select("partition", "offset", "outcome", error.alias("error"))
+    return labelled.select("partition", "offset", "outcome", error.alias("error"))
 
 
 def _outcome_counts(prefix: str = ""):
@@ -40,14 +40,14 @@ def _outcome_counts(prefix: str = ""):
     ]
 
 
-def recipient_summary(judged: DataFrame) -> DataFrame:
+def recipient_summary(labelled: DataFrame) -> DataFrame:
     """Per recipient: received, dropped, masked, unchanged."""
-    return judged.groupBy("recipient").agg(F.count("*").alias("received"), *_outcome_counts())
+    return labelled.groupBy("recipient").agg(F.count("*").alias("received"), *_outcome_counts())
 
 
-def author_summary(judged: DataFrame, blocks: DataFrame) -> DataFrame:
+def author_summary(labelled: DataFrame, blocks: DataFrame) -> DataFrame:
     """Per author: sent, dropped, masked, and blockers (recipients whose list holds the author)."""
-    sent = judged.groupBy("author").agg(
+    sent = labelled.groupBy("author").agg(
         F.count("*").alias("sent"),
         F.count_if(F.col("outcome") == "dropped").alias("dropped"),
         F.count_if(F.col("outcome") == "masked").alias("masked"),
@@ -58,18 +58,18 @@ def author_summary(judged: DataFrame, blocks: DataFrame) -> DataFrame:
     )
 
 
-def message_length_quantiles(judged: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def message_length_quantiles(labelled: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate p50, p90 and p99 of original text length (code points) per outcome."""
     length = F.char_length("message")
     q = F.percentile_approx(length, [0.5, 0.9, 0.99], accuracy)
-    return judged.groupBy("outcome").agg(q.alias("_q")).select(
+    return labelled.groupBy("outcome").agg(q.alias("_q")).select(
         "outcome", *[F.col("_q")[i].cast("bigint").alias(n) for i, n in enumerate(("p50", "p90", "p99"))]
     )
 
 
-def review_sample(judged: DataFrame, fraction: float = 0.01, seed: int | None = None) -> DataFrame:
+def review_sample(labelled: DataFrame, fraction: float = 0.01, seed: int | None = None) -> DataFrame:
     """A Bernoulli sample of masked messages with original and masked text."""
-    masked = judged.filter(F.col("outcome") == "masked")
+    masked = labelled.filter(F.col("outcome") == "masked")
     return masked.sample(withReplacement=False, fraction=fraction, seed=seed).select(
         "partition", "offset", F.col("message").alias("original"), F.col("masked")
     )
@@ -261,19 +261,19 @@ def block_pair_traffic(blocks: DataFrame, messages: DataFrame) -> DataFrame:
     )
 
 
-def blocked_after_block(judged_asof: DataFrame) -> DataFrame:
+def blocked_after_block(classified_asof: DataFrame) -> DataFrame:
     """Per (recipient, author): messages sent while the recipient's list in force blocked the author."""
-    dropped = judged_asof.filter(F.col("blocked_asof"))
+    dropped = classified_asof.filter(F.col("blocked_asof"))
     return dropped.groupBy("recipient", "author").agg(
         F.count("*").alias("attempts"), F.min("timestamp").alias("first_at"), F.max("timestamp").alias("last_at")
     )
 
 
-def rule_change_impact(judged_both: DataFrame) -> DataFrame:
-    """Messages judged differently by the final snapshot and by the rules at their time."""
+def rule_change_impact(classified_both: DataFrame) -> DataFrame:
+    """Messages treated differently by the final snapshot and by the rules at their time."""
     snap = F.when(~F.col("blocked"), F.col("masked"))
     asof = F.when(~F.col("blocked_asof"), F.col("masked_asof"))
-    return judged_both.select(
+    return classified_both.select(
         "partition", "offset", snap.alias("snapshot_message"), asof.alias("asof_message")
     ).filter(~F.col("snapshot_message").eqNullSafe(F.col("asof_message")))
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from mutewire.operators.records import RECORD_ID, decode_messages, quarantine, valid_messages
-from mutewire.plans.moderation import judge, moderate
+from mutewire.plans.moderation import classify, moderate
 from mutewire.plans.writers import moderated_records
 from mutewire.sources.records import Location, read_records
 from mutewire.streaming.rule_tables import RuleStore
@@ -30,7 +30,7 @@ def _start(writer, checkpoint: str, available_now: bool, processing_time: str, n
 
 
 class BatchModerator:
-    """The per-batch step of :func:`moderate_stream`: judge a batch against the stored rules."""
+    """The per-batch step of :func:`moderate_stream`: moderate a batch against the stored rules."""
 
     def __init__(self, blocks: RuleStore, words: RuleStore, sink: str, quarantine_path: str | None, on_error: str):
         self.blocks = blocks
@@ -76,16 +76,16 @@ def moderate_stream(
     return _start(stream.writeStream.foreachBatch(step), checkpoint, available_now, processing_time, name)
 
 
-def hourly_outcome_counts(judged: DataFrame, watermark: str | None = None) -> DataFrame:
+def hourly_outcome_counts(labelled: DataFrame, watermark: str | None = None) -> DataFrame:
     """Per UTC hour of the record timestamp: valid, invalid, dropped, masked, unchanged counts.
 
-    ``judged`` holds every record with an ``outcome`` (invalid ones too).
+    ``labelled`` holds every record with an ``outcome`` (invalid ones too).
     With a ``watermark`` delay, an hour closes once the watermark passes its
     end and records arriving later than the delay are dropped.
     """
     if watermark:
-        judged = judged.withWatermark("timestamp", watermark)
-    counts = judged.groupBy(F.window("timestamp", "1 hour").alias("w")).agg(
+        labelled = labelled.withWatermark("timestamp", watermark)
+    counts = labelled.groupBy(F.window("timestamp", "1 hour").alias("w")).agg(
         F.count_if(F.col("outcome") != "invalid").alias("valid"),
         F.count_if(F.col("outcome") == "invalid").alias("invalid"),
         F.count_if(F.col("outcome") == "dropped").alias("dropped"),
@@ -98,11 +98,11 @@ def hourly_outcome_counts(judged: DataFrame, watermark: str | None = None) -> Da
     )
 
 
-def judge_stream(stream: DataFrame, blocks: DataFrame, words: DataFrame) -> DataFrame:
+def classify_stream(stream: DataFrame, blocks: DataFrame, words: DataFrame) -> DataFrame:
     """Every distinct record of a message stream with timestamp and outcome, against fixed rules."""
     decoded = decode_messages(stream.dropDuplicates(RECORD_ID), dedupe=False)
-    judged = judge(decoded.select("*"), blocks, words)
-    return judged.select("partition", "offset", "timestamp", "outcome")
+    labelled = classify(decoded.select("*"), blocks, words)
+    return labelled.select("partition", "offset", "timestamp", "outcome")
 
 
 class UpdatedRows:
@@ -135,7 +135,7 @@ def hourly_counts_stream(
     append mode and stores each hour once, when it closes.
     """
     stream = read_records(spark, messages, streaming=True)
-    counts = hourly_outcome_counts(judge_stream(stream, blocks, words), watermark)
+    counts = hourly_outcome_counts(classify_stream(stream, blocks, words), watermark)
     mode = "append" if watermark else "update"
     writer = counts.writeStream.outputMode(mode).foreachBatch(UpdatedRows(sink))
     return _start(writer, checkpoint, available_now, processing_time, name)

@@ -1,4 +1,4 @@
-"""Point-in-time moderation: each message judged by the rules in force at its timestamp."""
+"""Point-in-time moderation: each message decided by the rules in force at its timestamp."""
 
 from __future__ import annotations
 

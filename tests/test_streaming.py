@@ -92,8 +92,8 @@ def test_hourly_counts_equal_batch(spark, small_dir, scratch):
     sink = os.path.join(scratch, "counts")
     hourly_counts_stream(spark, folder, inputs.blocks(), inputs.words(), sink, os.path.join(scratch, "ck"), available_now=True).awaitTermination()
     streamed = rows_of(read_latest_counts(spark, sink))
-    judged = moderation.judge(inputs.decoded(), inputs.blocks(), inputs.words())
-    labelled = reports.outcomes(judged).join(inputs.decoded().select("partition", "offset", "timestamp"), ["partition", "offset"])
+    labelled = moderation.classify(inputs.decoded(), inputs.blocks(), inputs.words())
+    labelled = reports.outcomes(labelled).join(inputs.decoded().select("partition", "offset", "timestamp"), ["partition", "offset"])
     batch = labelled.groupBy(F.window("timestamp", "1 hour").alias("w")).agg(
         F.count_if(F.col("outcome") != "invalid").alias("valid"),
         F.count_if(F.col("outcome") == "invalid").alias("invalid"),
