@@ -39,18 +39,11 @@ def dictionary_size(words: DataFrame) -> tuple[int, int]:
 
 
 def _dictionary_info(words: DataFrame) -> tuple[int, int, list[str] | None]:
-    """Size of the dictionary and, when it is small enough to inline, its words in order.
-
-    One query fetches at most MAX_CHAINED_WORDS + 1 entries in masking order;
-    if they are all there is, they are the dictionary.  Only a larger
-    dictionary needs the separate size query.
-    """
-    first = dictionary_entries(words).orderBy("entry").limit(MAX_CHAINED_WORDS + 1).collect()
-    if len(first) <= MAX_CHAINED_WORDS:
-        listed = [r["word"] for r in first]
-        return len(listed), sum(len(w.encode("utf-8")) for w in listed), listed
+    """Size of the dictionary and, when it is small enough to inline, its words in order."""
     n, size = dictionary_size(words)
-    return n, size, None
+    if n > MAX_CHAINED_WORDS:
+        return n, size, None
+    return n, size, list(dictionary(words).first()["words"] or [])
 
 
 def bounded_arrays(rows: DataFrame, order: str, item: Column, size_of: Column) -> list[Column]:

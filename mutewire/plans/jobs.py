@@ -12,9 +12,15 @@ from pyspark.sql import functions as F
 
 from mutewire.operators import changelog as cl
 from mutewire.operators import masking, records, rules
+from mutewire.operators.asof import with_block_state
 from mutewire.operators.blocking import drop_blocked, lookup_blocked
 from mutewire.plans import moderation, reports
 from mutewire.plans.inputs import Inputs
+from mutewire.plans.writers import write_compacted
+from mutewire.plans.writers import write_moderated as write_records_of
+from mutewire.scratch import fresh_path
+from mutewire.sources import publish
+from mutewire.sources.records import ENVELOPE_SCHEMA, Location, write_records
 
 # The instant the point-in-time views and stand-in checkpoints refer to.
 CUT_INSTANT = "2026-03-16 00:00:00+00:00"
@@ -260,8 +266,6 @@ def block_pair_traffic(spark: SparkSession, folder: str) -> DataFrame:
 def blocked_after_block(spark: SparkSession, folder: str) -> DataFrame:
     """Per blocked pair: messages sent while the block was in force."""
     inputs = Inputs(spark, folder)
-    from mutewire.operators.asof import with_block_state
-
     return reports.blocked_after_block(with_block_state(inputs.messages(), inputs.block_log()))
 
 
@@ -329,21 +333,15 @@ def word_change_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_moderated(spark: SparkSession, folder: str) -> DataFrame:
     """The moderated messages written as filtered-messages records, read back from the folder."""
-    from mutewire.plans.writers import write_moderated as write
-    from mutewire.scratch import fresh_path
-    from mutewire.sources.records import Location
 
     inputs = Inputs(spark, folder)
     kept = moderation.moderate(inputs.messages(), inputs.blocks(), inputs.words())
     path = fresh_path(spark, "filtered-messages")
-    write(kept, Location.files(path), by_key=True)
+    write_records_of(kept, Location.files(path), by_key=True)
     return spark.read.parquet(path).select("key", "value", "topic")
 
 
 def _compacted(spark: SparkSession, records_df: DataFrame, name: str) -> DataFrame:
-    from mutewire.plans.writers import write_compacted
-    from mutewire.scratch import fresh_path
-    from mutewire.sources.records import ENVELOPE_SCHEMA, Location
 
     path = fresh_path(spark, name)
     write_compacted(records_df, Location.files(path))
@@ -362,8 +360,6 @@ def compact_word_log(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _published(spark: SparkSession, out: DataFrame, name: str) -> DataFrame:
-    from mutewire.scratch import fresh_path
-    from mutewire.sources.records import Location, write_records
 
     path = fresh_path(spark, name)
     write_records(out, Location.files(path))
@@ -372,7 +368,6 @@ def _published(spark: SparkSession, out: DataFrame, name: str) -> DataFrame:
 
 def publish_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Queued outbox messages published as message records, read back."""
-    from mutewire.sources import publish
 
     outbox = Inputs(spark, folder).table("outbox")
     return _published(spark, publish.message_records(outbox), "messages")
@@ -380,8 +375,6 @@ def publish_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 def publish_block_lists(spark: SparkSession, folder: str) -> DataFrame:
     """Block-list requests published as blocked-users records, read back; rejects quarantined."""
-    from mutewire.scratch import fresh_path
-    from mutewire.sources import publish
 
     requests = Inputs(spark, folder).table("block_lists")
     publish.block_list_rejections(requests).write.parquet(fresh_path(spark, "blocked-users-rejected"))
@@ -390,7 +383,6 @@ def publish_block_lists(spark: SparkSession, folder: str) -> DataFrame:
 
 def publish_banned_words(spark: SparkSession, folder: str) -> DataFrame:
     """Candidate banned words published as (word, word) records, read back."""
-    from mutewire.sources import publish
 
     words = Inputs(spark, folder).table("banned_words")
     return _published(spark, publish.banned_word_records(words), "deprecated-words")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mutewire.functions.text import mask_text
+from mutewire.functions.text import mask_text, split_block_list
 from mutewire.operators.changelog import daily_activity, log_history
 from mutewire.operators.masking import attach_words, bounded_arrays, find_distinct_words
 from mutewire.operators.prefix import bucket_width, prefix_max
@@ -229,8 +229,6 @@ def self_blocks(blocks: DataFrame) -> DataFrame:
 
 def block_list_stats(blocks: DataFrame) -> DataFrame:
     """Per current list: tokens, distinct tokens, empty tokens and space-padded tokens."""
-    from mutewire.functions.text import split_block_list
-
     t = split_block_list("blocked")
     padded = F.filter(t, lambda x: x.startswith(" ") | x.endswith(" "))
     return blocks.select(

@@ -14,8 +14,10 @@ from pyspark.errors import AnalysisException
 
 from mutewire.functions.codec import encode_key, encode_message_value
 from mutewire.operators.changelog import compact_log, latest_by_key, text_log
-from mutewire.operators.records import decode_messages
-from mutewire.sources.records import Location, write_records
+from mutewire.operators.records import decode_messages, quarantine, valid_messages
+from mutewire.operators.rules import block_table, word_table
+from mutewire.plans.moderation import moderate, moderate_asof
+from mutewire.sources.records import Location, read_records, write_records
 
 # Topic of the moderated messages.
 MODERATED_TOPIC = "filtered-messages"
@@ -185,9 +187,6 @@ def resume_moderation(
     committed only after the output is written.  Returns the offsets version
     the run started from.
     """
-    from mutewire.operators.records import valid_messages
-    from mutewire.plans.moderation import moderate
-
     start = offsets.current_version() or 0
     stored = offsets.read()
     todo = beyond_offsets(message_records, stored).persist()
@@ -220,11 +219,6 @@ def run_batch_moderation(
     timestamp.  Kept messages are written to ``output`` under their original
     key with the value encoded as compact JSON.
     """
-    from mutewire.operators.records import quarantine, valid_messages
-    from mutewire.operators.rules import block_table, word_table
-    from mutewire.plans.moderation import moderate, moderate_asof
-    from mutewire.sources.records import read_records
-
     decoded = decode_messages(read_records(spark, messages))
     if on_error == "tag" and quarantine_path:
         quarantine(decoded).write.mode("overwrite").parquet(quarantine_path)

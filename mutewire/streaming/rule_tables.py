@@ -11,6 +11,10 @@ batch replaces its own folder.  Because every change row carries its key's
 global latest record, the current table is the latest row per key across all
 change folders, deleted keys removed, and can be read by moderation jobs at
 any time, also while the stream runs.
+
+Every ``compact_every`` batches the store writes a snapshot of the latest
+record per key (tombstones included) to ``path/snapshots/upto=<id>``; readers
+start from the newest snapshot and read only the change folders after it.
 """
 
 from __future__ import annotations
@@ -36,6 +40,10 @@ CHANGE_SCHEMA = StructType(
 )
 
 
+RECORD_SCHEMA = StructType(CHANGE_SCHEMA.fields[:-1])
+SNAPSHOT_SCHEMA = StructType([*RECORD_SCHEMA.fields, StructField("upto", LongType())])
+
+
 class RuleStore:
     """A stored rule table fed by :func:`maintain_table`.
 
@@ -43,15 +51,20 @@ class RuleStore:
     table as read (recipient/blocked, entry/word).
     """
 
-    def __init__(self, path: str, key_name: str, value_name: str):
+    def __init__(self, path: str, key_name: str, value_name: str, compact_every: int = 50):
         self.path = path.rstrip("/")
         self.key_name = key_name
         self.value_name = value_name
+        self.compact_every = compact_every
 
     @property
     def changes_path(self) -> str:
         return f"{self.path}/changes"
 
+    @property
+    def snapshots_path(self) -> str:
+        return f"{self.path}/snapshots"
+
     def changes(self, spark: SparkSession) -> DataFrame:
         """All stored change rows, with the batch that wrote them; empty before the first batch."""
         try:
@@ -59,34 +72,66 @@ class RuleStore:
         except AnalysisException:
             return spark.createDataFrame([], CHANGE_SCHEMA)
 
+    def snapshot_batch(self, spark: SparkSession) -> int | None:
+        """The batch the newest snapshot covers, or None before the first snapshot."""
+        try:
+            row = spark.read.schema(SNAPSHOT_SCHEMA).parquet(self.snapshots_path).agg(F.max("upto")).first()
+        except AnalysisException:
+            return None
+        return None if row[0] is None else int(row[0])
+
+    def latest(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        """The latest record of every key seen (deletes as null values), up to batch ``before``."""
+        upto = self.snapshot_batch(spark)
+        if before is not None and upto is not None and upto >= before:
+            upto = None
+        changes = self.changes(spark)
+        if before is not None:
+            changes = changes.filter(F.col("batch") < before)
+        if upto is not None:
+            base = spark.read.schema(RECORD_SCHEMA).parquet(f"{self.snapshots_path}/upto={upto}")
+            changes = changes.filter(F.col("batch") > upto).unionByName(
+                base.withColumn("batch", F.lit(upto).cast("bigint"))
+            )
+        return latest_by_key(changes)
+
     def read(self, spark: SparkSession) -> DataFrame:
         """The current table: key, value, offset, timestamp of each live key."""
-        latest = latest_by_key(self.changes(spark)).filter(F.col("value").isNotNull())
-        return latest.select(
+        live = self.latest(spark).filter(F.col("value").isNotNull())
+        return live.select(
             F.col("key").alias(self.key_name), F.col("value").alias(self.value_name), "offset", "timestamp"
         )
 
+    def compact(self, spark: SparkSession, upto: int) -> None:
+        """Writes a snapshot of the latest record per key over batches up to ``upto``."""
+        snapshot = self.latest(spark, before=upto + 1).select("key", "partition", "offset", "value", "timestamp")
+        snapshot.write.mode("overwrite").parquet(f"{self.snapshots_path}/upto={upto}")
+
     def store_batch(self, changes: DataFrame, batch_id: int) -> None:
         """Writes the keys one micro-batch changed; a retry of the batch replaces it.
 
         The aggregation reports every key the batch touched; a key whose
         latest record is already stored (a copy or an older record arrived) is
-        not a change and is left out.
+        not a change and is left out.  Every ``compact_every`` batches a
+        snapshot is written.
         """
+        spark = changes.sparkSession
         out = changes.select("key", "_r.partition", "_r.offset", "_r.value", "_r.timestamp")
-        earlier = self.changes(changes.sparkSession).filter(F.col("batch") != batch_id)
-        fresh = out.join(earlier.select("key", "partition", "offset"), ["key", "partition", "offset"], "left_anti")
+        known = self.latest(spark, before=batch_id).select("key", "partition", "offset")
+        fresh = out.join(known, ["key", "partition", "offset"], "left_anti")
         fresh.write.mode("overwrite").parquet(f"{self.changes_path}/batch={batch_id}")
+        if batch_id > 0 and batch_id % self.compact_every == 0:
+            self.compact(spark, batch_id)
 
 
-def block_store(path: str) -> RuleStore:
+def block_store(path: str, compact_every: int = 50) -> RuleStore:
     """A store for the block table (recipient, blocked)."""
-    return RuleStore(path, "recipient", "blocked")
+    return RuleStore(path, "recipient", "blocked", compact_every)
 
 
-def word_store(path: str) -> RuleStore:
+def word_store(path: str, compact_every: int = 50) -> RuleStore:
     """A store for the word table (entry, word)."""
-    return RuleStore(path, "entry", "word")
+    return RuleStore(path, "entry", "word", compact_every)
 
 
 def latest_changes(log_stream: DataFrame) -> DataFrame:

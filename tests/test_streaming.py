@@ -102,3 +102,24 @@ def test_hourly_counts_equal_batch(spark, small_dir, scratch):
         F.count_if(F.col("outcome") == "unchanged").alias("unchanged"),
     ).select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "valid", "invalid", "dropped", "masked", "unchanged")
     assert streamed == rows_of(batch)
+
+
+def test_snapshots_keep_the_table(spark, scratch):
+    logs = os.path.join(scratch, "log")
+    store = block_store(os.path.join(scratch, "table"), compact_every=2)
+    ckpt = os.path.join(scratch, "ckpt")
+    steps = [
+        [("r", "a", 1, 0), ("s", "b", 2, 0)],
+        [("r", None, 3, 1), ("t", "c", 4, 1)],
+        [("s", "b;x", 5, 2), ("s", "b;x", 5, 2)],
+        [("r", "z", 6, 3), ("t", None, 7, 3)],
+        [("u", "", 8, 4)],
+    ]
+    seen = []
+    for step in steps:
+        seen += step
+        append(rule_log(spark, step), logs)
+        maintain_table(spark, Location.files(logs), store, ckpt).awaitTermination()
+        assert rows_of(store.read(spark)) == rows_of(rules.block_table(rule_log(spark, seen)))
+    assert store.snapshot_batch(spark) == 4
+    assert store.changes(spark).filter(F.col("batch") == 2).count() == 1
