@@ -129,3 +129,14 @@ def test_publishers(spark):
     words = spark.createDataFrame([("bad",), (None,), ("",), (" x ",), ("bad",)], "word string")
     got = [(bytes(r["key"]).decode(), bytes(r["value"]).decode()) for r in publish.banned_word_records(words).collect()]
     assert got == [("bad", "bad"), ("", ""), (" x ", " x "), ("bad", "bad")]
+
+
+def test_kafka_locations_carry_producer_settings():
+    from mutewire.sources.records import PRODUCER_OPTIONS, Location
+
+    loc = Location.kafka("broker:9092", "messages", **{"kafka.security.protocol": "SSL"})
+    assert loc.is_kafka and loc.topic == "messages"
+    assert loc.options == {"kafka.bootstrap.servers": "broker:9092", "kafka.security.protocol": "SSL"}
+    assert PRODUCER_OPTIONS == {"kafka.acks": "all", "kafka.retries": "3"}
+    files = Location.files("/data/logs", pathGlobFilter="a.parquet")
+    assert not files.is_kafka and files.options == {"pathGlobFilter": "a.parquet"}
