@@ -123,3 +123,24 @@ def test_snapshots_keep_the_table(spark, scratch):
         assert rows_of(store.read(spark)) == rows_of(rules.block_table(rule_log(spark, seen)))
     assert store.snapshot_batch(spark) == 4
     assert store.changes(spark).filter(F.col("batch") == 2).count() == 1
+
+
+def test_watermark_drops_records_later_than_the_bound(spark, scratch):
+    logs = os.path.join(scratch, "m")
+    empty_rules = spark.createDataFrame([], "recipient string, blocked string, offset long, timestamp timestamp")
+    no_words = spark.createDataFrame([], "entry string, word string, offset long, timestamp timestamp")
+    sink = os.path.join(scratch, "counts")
+    ckpt = os.path.join(scratch, "ck")
+
+    def run():
+        hourly_counts_stream(
+            spark, Location.files(logs), empty_rules, no_words, sink, ckpt, watermark="2 hours", available_now=True
+        ).awaitTermination()
+
+    append(messages(spark, [("a", "x", "r", 1, 10), ("a", "x", "r", 2, 70), ("a", "x", "r", 3, 310)]), logs)
+    run()
+    # Stamped in hour 0, arriving after the watermark passed 3:10: dropped.  Hour 4 is still open.
+    append(messages(spark, [("b", "y", "r", 4, 20), ("b", "y", "r", 5, 250)]), logs)
+    run()
+    got = sorted((str(r["window_start"]), r["valid"]) for r in spark.read.parquet(sink).collect())
+    assert got == [("2026-03-02 00:00:00", 1), ("2026-03-02 01:00:00", 1)]
