@@ -136,10 +136,13 @@ def spread(df: DataFrame) -> DataFrame:
     passes through without a shuffle.  Call it on a table scan, where counting
     splits runs nothing.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the input as it is.
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def _found(df: DataFrame, arrays: list[Column], text: Column, prefix: str) -> tuple[DataFrame, Column, list[str]]:
