@@ -107,12 +107,14 @@ def valid_messages(decoded: DataFrame, on_error: str = "tag") -> DataFrame:
     """The valid decoded messages without the error column.
 
     ``on_error="fail"`` raises on the first invalid record; ``"tag"`` drops them
-    (write :func:`quarantine` separately to keep them).
+    (write :func:`quarantine` separately to keep them).  In fail mode the
+    raising filter is the only filter on ``error``, so no other condition can
+    be evaluated before it and discard an invalid record silently.
     """
     if on_error not in ("fail", "tag"):
         raise ValueError(f"on_error must be 'fail' or 'tag', not {on_error!r}")
     if on_error == "fail":
-        decoded = fail_on_invalid(decoded)
+        return fail_on_invalid(decoded).select(*MESSAGE_COLUMNS)
     return decoded.filter(F.col("error").isNull()).select(*MESSAGE_COLUMNS)
 
 

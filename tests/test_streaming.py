@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from mutewire.operators import changelog as cl
@@ -15,7 +16,7 @@ from mutewire.plans.writers import read_moderated
 from mutewire.sources.records import Location
 from mutewire.streaming.moderation import BatchModerator, hourly_counts_stream, moderate_stream, read_latest_counts
 from mutewire.streaming.rule_tables import block_store, maintain_table, word_store
-from tests.helpers import messages, rows_of, rule_log
+from tests.helpers import at, key4, messages, records, rows_of, rule_log
 
 
 def append(df, folder):
@@ -144,3 +145,35 @@ def test_watermark_drops_records_later_than_the_bound(spark, scratch):
     run()
     got = sorted((str(r["window_start"]), r["valid"]) for r in spark.read.parquet(sink).collect())
     assert got == [("2026-03-02 00:00:00", 1), ("2026-03-02 01:00:00", 1)]
+
+
+def test_strict_stream_stops_at_invalid_record(spark, scratch):
+    from pyspark.errors import StreamingQueryException
+
+    logs = os.path.join(scratch, "m")
+    bad = records(spark, [(key4(0), "{broken", 0, 9, at(1))], "messages")
+    append(messages(spark, [("a", "hi", "r", 1, 1)]).unionByName(bad), logs)
+    query = moderate_stream(
+        spark, Location.files(logs), block_store(os.path.join(scratch, "b")), word_store(os.path.join(scratch, "w")),
+        os.path.join(scratch, "sink"), os.path.join(scratch, "ck"), on_error="fail", available_now=True,
+    )
+    with pytest.raises(StreamingQueryException):
+        query.awaitTermination()
+
+
+def test_app_does_not_moderate_when_a_rule_job_fails(spark, scratch):
+    from pyspark.errors import StreamingQueryException
+
+    from mutewire.streaming.app import ModerationApp
+
+    folders = {n: os.path.join(scratch, n) for n in ("m", "b", "w")}
+    append(messages(spark, [("a", "hi", "r", 1, 1)]), folders["m"])
+    append(rule_log(spark, [("w", "bad", 1, 0)]), folders["w"])
+    os.makedirs(folders["b"])
+    # Made up for the test: a file in the block-list log that is not Parquet.
+    with open(os.path.join(folders["b"], "part-0.parquet"), "w") as handle:
+        handle.write("not parquet")
+    app = ModerationApp(spark, *(Location.files(folders[n]) for n in ("m", "b", "w")), os.path.join(scratch, "app"))
+    with pytest.raises(StreamingQueryException):
+        app.start(continuous=False)
+    assert not os.path.exists(app.sink)
