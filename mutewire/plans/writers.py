@@ -7,6 +7,8 @@ written per batch into a folder named after the batch, replaced on retry.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
@@ -19,6 +21,8 @@ from mutewire.operators.rules import block_table, word_table
 from mutewire.plans.moderation import moderate, moderate_asof
 from mutewire.sources.records import Location, read_records, write_records
 
+_VERSION = re.compile(r"/version=(\d+)/")
+
 # Topic of the moderated messages.
 MODERATED_TOPIC = "filtered-messages"
 
@@ -100,13 +104,17 @@ class VersionedTable:
         self.schema = schema
 
     def current_version(self) -> int | None:
-        """The greatest committed version, or None before the first commit."""
+        """The greatest committed version, or None before the first commit.
+
+        Read from the file listing (``version=N`` folder names), so no data
+        file is opened however many versions exist.
+        """
         try:
-            versions = self.spark.read.schema(StructType(self.schema.fields + [StructField("version", LongType())]))
-            row = versions.parquet(self.path).agg(F.max("version")).first()
+            files = self.spark.read.schema(self.schema).parquet(self.path).inputFiles()
         except AnalysisException:
             return None
-        return None if row[0] is None else int(row[0])
+        versions = [int(m.group(1)) for f in files if (m := _VERSION.search(f))]
+        return max(versions) if versions else None
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of ``version`` (default: the greatest); empty before the first commit."""
