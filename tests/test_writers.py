@@ -85,3 +85,11 @@ def test_versioned_upsert_is_idempotent(spark, scratch):
     upsert_table(table, "recipient", "blocked", batch)
     assert sorted((r["recipient"], r["blocked"]) for r in table.read().collect()) == once == [("b", "y"), ("c", "z")]
     assert table.current_version() == 3
+
+
+def test_empty_version_is_still_the_newest(spark, scratch):
+    table = VersionedTable(spark, os.path.join(scratch, "t"), rule_table_schema("recipient", "blocked"))
+    table.commit(rules.block_table(rule_log(spark, [("a", "x", 1, 0)])))
+    upsert_table(table, "recipient", "blocked", rule_log(spark, [("a", None, 2, 0)]))
+    assert table.current_version() == 2
+    assert table.read().count() == 0
