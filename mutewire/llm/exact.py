@@ -80,10 +80,13 @@ def possible_copies(digests: DataFrame, snapshot: Snapshot, expected: int) -> Da
 def add_batch(snapshot: Snapshot, batch: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """(digest, mark, keep_id, copies) of every distinct text of the snapshot and ``batch`` together."""
     new = store(_distinct(_texts(batch, doc_id, text)), "batch")
-    maybe = store(possible_copies(new.select("digest"), snapshot, new.count()), "screened")
-    suspects = new.join(maybe, "digest", "left_semi").select("digest", "text", F.col("keep_id").alias("new_keep"), F.col("copies").alias("new_copies"))
+    found = possible_copies(new.select("digest"), snapshot, new.count()).join(snapshot.texts.select("digest"), "digest", "left_semi")
+    # Short keys of the digests on both sides: few enough to be sent to the texts, as a rule, and not the texts to them.
+    shared = store(found.select(_key().alias("shared")), "screened")
+    here, there = (texts.join(shared, _key() == F.col("shared"), "left_semi") for texts in (new, snapshot.texts))
+    arrived = here.select("digest", "text", F.col("keep_id").alias("new_keep"), F.col("copies").alias("new_copies"))
     met = store(
-        snapshot.texts.join(suspects, ["digest", "text"])
+        there.join(arrived, ["digest", "text"])
         .select("digest", "mark", F.greatest("keep_id", "new_keep").alias("keep_id"), (F.col("copies") + F.col("new_copies")).alias("copies")),
         "met",
     )
