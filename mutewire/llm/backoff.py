@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from mutewire.llm.components import store
 from mutewire.llm.packing import WordTokenizer
+from mutewire.llm.words import parts
 
 DISCOUNT = 0.4
 
@@ -34,7 +35,7 @@ def token_pairs(docs: DataFrame, tokenizer_path: str, doc_id: str, text: str) ->
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = WordTokenizer(shared.value)
-        for batch in batches:
+        for batch in parts(batches, 1):
             ids, begins = tokenizer.encode(batch.column(1))
             before = np.concatenate([[base - 1], ids[:-1]]).astype(np.int64)[: len(ids)]
             before[begins[:-1][np.diff(begins) > 0]] = base - 1

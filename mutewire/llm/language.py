@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, functions as F
 from sentencepiece import SentencePieceProcessor
 
 from mutewire.llm.sampling import per_class
-from mutewire.llm.words import Words, letter_words
+from mutewire.llm.words import Words, letter_words, parts
 
 UNKNOWN = "und"
 #: What SentencePiece vocabularies put before a word.
@@ -180,7 +180,7 @@ def identify(docs: DataFrame, model: LanguageModel, doc_id: str = "doc_id", text
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in parts(batches, 1):
             languages, scores = shared.value.predict(batch.column(1))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(languages, pa.string()), pa.array(scores)], ["doc_id", "lang_pred", "score"])
 

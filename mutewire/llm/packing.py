@@ -10,16 +10,17 @@ equal sequences.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 from tokenizers import Tokenizer
 
-from mutewire.llm.words import split_words
+from mutewire.llm.words import parts, split_words
 
 #: A worker forgets its tokenised words beyond this number.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 500_000
 
 
 class WordTokenizer:
@@ -28,24 +29,31 @@ class WordTokenizer:
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.known: dict[str, np.ndarray] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        """No known words; word number i has the ids from ``begins[i]`` to ``begins[i + 1]``."""
+        self.known: dict[str, int] = {}
+        self.ids, self.begins = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+
+    def _learn(self, words: list[str]) -> None:
+        encoded = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(encoded), np.uint32)])
+        self.begins = np.concatenate([self.begins, self.begins[-1] + np.cumsum(np.fromiter(map(len, encoded), np.int64, len(encoded)))])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts one after another, and where each text begins (one more for the end)."""
         words = split_words(texts)
         distinct = words.distinct.to_pylist()
         if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-        new = [w for w in distinct if w not in self.known]
-        for word, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(encoded.ids, np.uint32)
-        pieces = [self.known[w] for w in distinct]
-        lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
-        flat = np.concatenate([np.zeros(0, np.uint32), *pieces])
-        counts = lengths[words.codes]
+            self._forget()
+        self._learn([w for w in distinct if w not in self.known])
+        numbers = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))[words.codes]
+        begins = self.begins[numbers]
+        counts = self.begins[numbers + 1] - begins
         ends = np.concatenate([[0], np.cumsum(counts)])
-        shift = np.repeat((np.cumsum(lengths) - lengths)[words.codes] - ends[:-1], counts)
-        return flat[shift + np.arange(ends[-1])], ends[words.offsets]
+        return self.ids[np.repeat(begins - ends[:-1], counts) + np.arange(ends[-1])], ends[words.offsets]
 
 
 def piece_lengths(tokens: int, longest: int) -> list[int]:
@@ -70,7 +78,7 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int, longest: int = 4096,
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = WordTokenizer(definition.value)
-        for batch in batches:
+        for batch in parts(batches, 1):
             ids, begins = tokenizer.encode(batch.column(1))
             rows: list[tuple] = []
             for doc, a, b in zip(batch.column(0).to_pylist(), begins[:-1], begins[1:]):

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from mutewire.llm.sampling import per_class
-from mutewire.llm.words import letter_words
+from mutewire.llm.words import letter_words, parts
 
 #: A word's evidence is that of the word or of a beginning of this many letters.
 BEGINNINGS = range(3, 8)
@@ -97,7 +97,7 @@ def _feature_counts(rows: DataFrame) -> DataFrame:
     """(feature, toxic, clean): in how many documents of each label a feature occurs."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in parts(batches, 0):
             words = letter_words(batch.column(0))
             names: dict[str, int] = {}
             own = [[names.setdefault(f, len(names)) for f in features(w)] for w in words.distinct.to_pylist()]
@@ -139,7 +139,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 5000, certain
     model = ToxicityModel(evidence, least=least)
 
     def chance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in parts(batches, 0):
             words, found = model.passages(batch.column(0))
             yield pa.RecordBatch.from_arrays([pa.array([sum(words)]), pa.array([sum(map(len, found))]), pa.array([math.fsum(s for f in found for *_, s in f)])], ["words", "found", "score"])
 
@@ -160,7 +160,7 @@ def find_toxic(docs: DataFrame, model: ToxicityModel, doc_id: str = "doc_id", te
     kind = pa.list_(pa.struct([("first_word", pa.int64()), ("last_word", pa.int64()), ("score", pa.float64()), ("expected", pa.float64())]))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in parts(batches, 1):
             sizes, found = shared.value.passages(batch.column(1))
             scores = [shared.value.score(n, f) for n, f in zip(sizes, found)]
             told = [[(a, b, s, e) for a, b, s in f if (e := shared.value.expected(n, s)) <= SIGNIFICANT] for n, f in zip(sizes, found)]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -10,6 +11,17 @@ import pyarrow.compute as pc
 
 #: Longer runs of letters are read as several words of this length.
 LONGEST_WORD = 24
+#: Texts are handled together up to about so many bytes.
+PART_BYTES = 8 << 20
+
+
+def parts(batches: Iterable[pa.RecordBatch], column: int) -> Iterator[pa.RecordBatch]:
+    """The batches, cut where the texts in ``column`` pass another ``PART_BYTES``."""
+    for batch in batches:
+        filled = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy().astype(np.int64)) // PART_BYTES
+        cuts = [0, *(np.flatnonzero(np.diff(filled)) + 1).tolist(), len(batch)]
+        for start, end in zip(cuts, cuts[1:]):
+            yield batch.slice(start, end - start)
 
 
 class Words(NamedTuple):
