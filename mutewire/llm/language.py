@@ -23,7 +23,7 @@ UNKNOWN = "und"
 #: What SentencePiece vocabularies put before a word.
 WORD_START = "▁"
 #: Distinct words handled at once, which bounds a task's memory.
-CHUNK = 50_000
+CHUNK = 20_000
 _STEP, _SPREAD = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 _TABLE_BITS = 22
 
@@ -160,7 +160,7 @@ class LanguageModel:
         return [UNKNOWN if n else self.languages[k] for k, n in zip(best, none)], np.where(none, 0.0, certain)
 
 
-def fit_languages(labelled: DataFrame, vocabulary_path: str, sample: int = 400, doc_id: str = "doc_id", text: str = "text", lang: str = "lang") -> LanguageModel:
+def fit_languages(labelled: DataFrame, vocabulary_path: str, sample: int = 200, doc_id: str = "doc_id", text: str = "text", lang: str = "lang") -> LanguageModel:
     """A model from about ``sample`` whole texts of each language in ``labelled``.
 
     Only the sampled texts reach the driver.  Rows without a language or text

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 #: Longer runs of letters are read as several words of this length.
 LONGEST_WORD = 24
 #: Texts are handled together up to about so many bytes.
-PART_BYTES = 8 << 20
+PART_BYTES = 2 << 20
 
 
 def parts(batches: Iterable[pa.RecordBatch], column: int) -> Iterator[pa.RecordBatch]:
@@ -22,6 +22,7 @@ def parts(batches: Iterable[pa.RecordBatch], column: int) -> Iterator[pa.RecordB
         cuts = [0, *(np.flatnonzero(np.diff(filled)) + 1).tolist(), len(batch)]
         for start, end in zip(cuts, cuts[1:]):
             yield batch.slice(start, end - start)
+            pa.default_memory_pool().release_unused()
 
 
 class Words(NamedTuple):
