@@ -20,7 +20,7 @@ from tokenizers import Tokenizer
 from mutewire.llm.words import parts, split_words
 
 #: A worker forgets its tokenised words beyond this number.
-REMEMBERED_WORDS = 200_000
+REMEMBERED_WORDS = 400_000
 
 
 class WordTokenizer:
