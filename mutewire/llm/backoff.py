@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from mutewire.llm.components import store
-from mutewire.llm.packing import WordTokenizer
+from mutewire.llm.packing import word_tokenizer
 from mutewire.llm.words import parts
 
 DISCOUNT = 0.4
@@ -30,11 +30,11 @@ def token_pairs(docs: DataFrame, tokenizer_path: str, doc_id: str, text: str) ->
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         definition = file.read()
-    base = WordTokenizer(definition).tokenizer.get_vocab_size() + 1
+    base = word_tokenizer(definition).tokenizer.get_vocab_size() + 1
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(shared.value)
+        tokenizer = word_tokenizer(shared.value)
         for batch in parts(batches, 1):
             ids, begins = tokenizer.encode(batch.column(1))
             before = np.concatenate([[base - 1], ids[:-1]]).astype(np.int64)[: len(ids)]

@@ -10,6 +10,7 @@ equal sequences.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -56,6 +57,12 @@ class WordTokenizer:
         return self.ids[np.repeat(begins - ends[:-1], counts) + np.arange(ends[-1])], ends[words.offsets]
 
 
+@lru_cache(maxsize=1)
+def word_tokenizer(definition: str) -> WordTokenizer:
+    """This process's tokenizer, kept between tasks with the words that it knows."""
+    return WordTokenizer(definition)
+
+
 def piece_lengths(tokens: int, longest: int) -> list[int]:
     """Powers of two up to ``longest``, largest first, that add up to ``tokens``."""
     rest = tokens % longest
@@ -77,7 +84,7 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int, longest: int = 4096,
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(definition.value)
+        tokenizer = word_tokenizer(definition.value)
         for batch in parts(batches, 1):
             ids, begins = tokenizer.encode(batch.column(1))
             rows: list[tuple] = []
