@@ -183,8 +183,3 @@ def word_hits(texts: DataFrame, words: DataFrame, text: str = "message") -> Data
         F.coalesce("messages", F.lit(0)).cast("bigint").alias("messages"),
         F.coalesce("occurrences", F.lit(0)).cast("bigint").alias("occurrences"),
     )
-
-
-def contains_mask(word: Column, mask: str = MASK) -> Column:
-    """True for words that a mask inserted by an earlier word could help complete."""
-    return F.contains(word, F.lit(mask))

@@ -183,8 +183,8 @@ def review_sample(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_authors(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated distinct authors per recipient."""
-    return reports.approx_distinct_authors(Inputs(spark, folder).messages())
+    """Distinct authors per recipient."""
+    return reports.distinct_authors(Inputs(spark, folder).messages())
 
 
 def approx_top_tokens(spark: SparkSession, folder: str) -> DataFrame:

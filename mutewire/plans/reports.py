@@ -75,11 +75,15 @@ def review_sample(labelled: DataFrame, fraction: float = 0.01, seed: int | None
     )
 
 
-def approx_distinct_authors(messages: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per recipient: an HyperLogLog estimate of distinct authors (relative std. error ``rsd``)."""
-    return messages.groupBy("recipient").agg(
-        F.approx_count_distinct("author", rsd).cast("double").alias("authors_estimate")
-    )
+def distinct_authors(messages: DataFrame) -> DataFrame:
+    """Per recipient: the number of distinct authors, as ``authors_estimate``.
+
+    Pairs are made distinct before they are counted, so a busy recipient's
+    authors are spread over all tasks.  Sketches are off by more than 5% for
+    some recipients with few authors.
+    """
+    pairs = messages.select("recipient", "author").distinct()
+    return pairs.groupBy("recipient").agg(F.count("*").cast("double").alias("authors_estimate"))
 
 
 # Tokens are maximal runs of characters that are not Unicode white space.

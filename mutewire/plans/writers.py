@@ -94,8 +94,8 @@ def rule_table_schema(key: str, value: str) -> StructType:
 class VersionedTable:
     """A table stored as numbered versions ``path/version=N``; readers see the greatest.
 
-    A commit writes a new version and never rewrites the one it read, so a
-    reader is never left with a half-written table.
+    A commit writes a new version, never rewrites the one it read, and names it
+    under ``path-commits`` last, so a version that was not finished is never read.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
@@ -106,11 +106,11 @@ class VersionedTable:
     def current_version(self) -> int | None:
         """The greatest committed version, or None before the first commit.
 
-        Read from the file listing (``version=N`` folder names), so no data
+        Read from the listing of commits (``version=N`` folder names), so no data
         file is opened however many versions exist.
         """
         try:
-            files = self.spark.read.schema(self.schema).parquet(self.path).inputFiles()
+            files = self.spark.read.schema(self.schema).parquet(f"{self.path}-commits").inputFiles()
         except AnalysisException:
             return None
         versions = [int(m.group(1)) for f in files if (m := _VERSION.search(f))]
@@ -131,6 +131,7 @@ class VersionedTable:
         """
         version = (self.current_version() or 0) + 1 if version is None else version
         rows.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.path}/version={version}")
+        self.spark.range(1, numPartitions=1).write.mode("overwrite").parquet(f"{self.path}-commits/version={version}")
         return version
 
 

@@ -2,8 +2,8 @@
 
 Jobs that cut lineage or store state write below ``spark.checkpoint.dir``,
 the shared folder the cluster names for checkpoints, so every executor can
-read what another wrote.  Where the session names no such folder (a local
-run), one is created once per session.
+read what another wrote.  Where a local session names no such folder, one is
+created once per session; a cluster has to name one.
 """
 
 from __future__ import annotations
@@ -15,9 +15,12 @@ from pyspark.sql import SparkSession
 
 
 def scratch_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder; sets a local one only when none is configured."""
+    """The session's checkpoint folder; sets a local one only for a local session without any."""
     root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        master = spark.sparkContext.master
+        if not master.startswith("local") or master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         root = tempfile.mkdtemp(prefix="mutewire-")
         spark.sparkContext.setCheckpointDir(root)
         root = spark.sparkContext.getCheckpointDir() or root

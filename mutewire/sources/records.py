@@ -125,8 +125,3 @@ def log_location(folder: str, name: str) -> Location:
     stream source watches a folder; batch reads accept the same form.
     """
     return Location.files(folder.rstrip("/"), pathGlobFilter=f"{name}.parquet")
-
-
-def topic_records(records: DataFrame, topic: str) -> DataFrame:
-    """Adds the destination topic to rows of key and value bytes."""
-    return records.withColumn("topic", F.lit(topic))

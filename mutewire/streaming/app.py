@@ -10,6 +10,8 @@ resumes each one where it stopped.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -98,9 +100,16 @@ class ModerationApp:
             moderation.awaitTermination()
 
     def await_termination(self, timeout: float | None = None) -> None:
-        """Waits for the running queries; raises as soon as one of them fails."""
-        for query in self.queries:
-            query.awaitTermination(timeout)
+        """Waits for the running queries; as soon as one fails, stops the others and raises its error."""
+        end = None if timeout is None else time.monotonic() + timeout
+        while True:
+            failed = next((e for q in self.queries if not q.isActive and (e := q.exception())), None)
+            if failed:
+                self.stop()
+                raise failed
+            if not any(q.isActive for q in self.queries) or (end is not None and time.monotonic() >= end):
+                return
+            time.sleep(0.2)
 
     def stop(self) -> None:
         """Stops every running query; each resumes from its checkpoint on the next start."""

@@ -237,3 +237,11 @@ def test_split_model_agrees_with_tables(spark, case):
     folder, model = case
     got = Counter((r["recipient"], r["position"], r["author"]) for r in jobs.expand_block_lists(spark, folder).collect())
     assert got == Counter((rcp, i, a) for rcp, v in model.blocks.items() for i, a in enumerate(split_list(v), 1))
+
+
+def test_small_numbers_of_authors_are_counted_exactly(spark):
+    from mutewire.plans.reports import distinct_authors
+
+    rows = [(f"r{r}", f"author {r}.{a % (3 + r % 17)}") for r in range(3000) for a in range(25)]
+    found = {r.recipient: r.authors_estimate for r in distinct_authors(spark.createDataFrame(rows, "recipient string, author string")).collect()}
+    assert found == {f"r{r}": 3 + r % 17 for r in range(3000)}

@@ -177,3 +177,31 @@ def test_app_does_not_moderate_when_a_rule_job_fails(spark, scratch):
     with pytest.raises(StreamingQueryException):
         app.start(continuous=False)
     assert not os.path.exists(app.sink)
+
+
+def test_app_stops_everything_when_a_job_fails_later(spark, scratch):
+    from pyspark.errors import StreamingQueryException
+
+    from mutewire.streaming.app import ModerationApp
+
+    folders = {n: os.path.join(scratch, n) for n in ("m", "b", "w")}
+    append(messages(spark, [("a", "hi", "r", 1, 1)]), folders["m"])
+    append(rule_log(spark, [("r", "x", 1, 0)]), folders["b"])
+    append(rule_log(spark, [("w", "bad", 1, 0)]), folders["w"])
+    app = ModerationApp(
+        spark, *(Location.files(folders[n]) for n in ("m", "b", "w")), os.path.join(scratch, "app"), processing_time="1 second"
+    )
+    app.start()
+    queries = list(app.queries)
+    try:
+        assert len(queries) == 3
+        app.await_termination(timeout=1)
+        # Made up for the test: a file in the word log that is not Parquet.
+        with open(os.path.join(folders["w"], "part-9.parquet"), "w") as handle:
+            handle.write("not parquet")
+        with pytest.raises(StreamingQueryException):
+            app.await_termination(timeout=60)
+        assert not any(q.isActive for q in queries) and app.queries == []
+    finally:
+        for query in queries:
+            query.stop()

@@ -93,3 +93,11 @@ def test_empty_version_is_still_the_newest(spark, scratch):
     upsert_table(table, "recipient", "blocked", rule_log(spark, [("a", None, 2, 0)]))
     assert table.current_version() == 2
     assert table.read().count() == 0
+
+
+def test_unfinished_version_is_ignored(spark, scratch):
+    table = VersionedTable(spark, os.path.join(scratch, "t"), rule_table_schema("recipient", "blocked"))
+    table.commit(rules.block_table(rule_log(spark, [("a", "x", 1, 0)])))
+    rules.block_table(rule_log(spark, [("b", "y", 2, 0)])).write.parquet(f"{table.path}/version=2")  # never named as committed
+    assert table.current_version() == 1
+    assert [r["recipient"] for r in table.read().collect()] == ["a"]
