@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 #: Longer runs of letters are read as several words of this length.
 LONGEST_WORD = 24
 #: Texts are handled together up to about so many bytes.
-PART_BYTES = 2 << 20
+PART_BYTES = 6 << 20
 
 
 def parts(batches: Iterable[pa.RecordBatch], column: int) -> Iterator[pa.RecordBatch]:
