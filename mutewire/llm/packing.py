@@ -9,12 +9,14 @@ equal sequences.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 from tokenizers import Tokenizer
 
@@ -25,11 +27,18 @@ REMEMBERED_WORDS = 500_000
 
 
 class WordTokenizer:
-    """Token ids of texts, for a tokenizer whose tokens never span white space."""
+    """Token ids of texts, for a tokenizer whose tokens never span white space.
+
+    It must also ignore case and start a new token at a stop or comma after a
+    letter, so that ``Word,`` and ``word`` count as one word to remember.
+    """
 
     def __init__(self, definition: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        if self.tokenizer.encode("Word, WORD.").ids != self.tokenizer.encode("word , word .").ids:
+            raise ValueError("the tokenizer must ignore case and split words from punctuation")
         self._forget()
 
     def _forget(self) -> None:
@@ -38,14 +47,15 @@ class WordTokenizer:
         self.ids, self.begins = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
     def _learn(self, words: list[str]) -> None:
-        encoded = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        encoded = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
         self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(encoded), np.uint32)])
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(e.ids for e in encoded), np.uint32)])
         self.begins = np.concatenate([self.begins, self.begins[-1] + np.cumsum(np.fromiter(map(len, encoded), np.int64, len(encoded)))])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts one after another, and where each text begins (one more for the end)."""
-        words = split_words(texts)
+        lower = pc.ascii_lower(pc.fill_null(texts, ""))
+        words = split_words(pc.replace_substring_regex(lower, r"(\pL)([.,;:!?])", r"\1 \2"))
         distinct = words.distinct.to_pylist()
         if len(self.known) > REMEMBERED_WORDS:
             self._forget()

@@ -27,7 +27,7 @@ def test_pieces_give_back_every_token(odd_docs, odd_rows):
 
 
 def test_special_strings_and_white_space_are_ordinary_text(make_docs):
-    texts = ["<|endoftext|> a", "a b c\x1cd\x85e​f", "ΑΣ σΣ ς", "é ́x İ", "don't\tDON'T\x0b's", "12345 ½ ² …!!!"]
+    texts = ["<|endoftext|> a", "a b c\x1cd\x85e​f", "ΑΣ σΣ ς", "é ́x İ", "don't\tDON'T\x0b's", "12345 ½ ² …!!!", "Ab.C,,d;'s. e.\u0301 i\u0307:!?x É.É"]
     tokenizer = Tokenizer.from_file(PATH)
     tokenizer.encode_special_tokens = True
     rows = packing.pack(make_docs([(i, t, None, None) for i, t in enumerate(texts)]), PATH, end_id=2).orderBy("doc_id", "start").collect()
