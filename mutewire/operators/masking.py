@@ -1,175 +1,134 @@
 """Masking banned words in text columns.
 
-The dictionary is attached to every row as one array through a scalar
-subquery: Spark runs the subquery once and ships its single row to each
-task, so masking needs no join and no shuffle.  Shipping the array is a
-broadcast, so its size is checked first.  A dictionary beyond the bound is
-range-partitioned into contiguous chunks, written once to the checkpoint
-folder, and applied chunk after chunk; each chunk continues from the
-previous result, which keeps the sequential semantics exact.
+The dictionary is read in masking order when a job is built and broadcast in
+parts of bounded size, so masking needs no join and no shuffle.  Nearly every
+dictionary is one part.  A larger one is applied part after part, each going on
+from the stored result of the one before, which keeps the order of words exact
+and holds one part in memory at a time.
 """
 
 from __future__ import annotations
 
-import math
-import uuid
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pandas as pd
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mutewire.functions.text import MASK, count_occurrences, find_words, mask_text
+from mutewire.functions.text import MASK, count_occurrences
+from mutewire.functions.wordlist import WordList
 from mutewire.operators.rules import dictionary, dictionary_entries
-from mutewire.scratch import scratch_path
+from mutewire.scratch import fresh_path
 
-# Largest dictionary attached to rows as one array: entries and UTF-8 bytes.
-MAX_DICTIONARY_WORDS = 20_000
-MAX_DICTIONARY_BYTES = 4 << 20
-# Up to this many words, masking is compiled as a chain of replace calls on
-# literal words, which whole-stage code generation turns into one loop;
-# larger dictionaries are folded over the attached array.
-MAX_CHAINED_WORDS = 256
+# Largest part of a dictionary that tasks hold at once: words and characters.
+MAX_DICTIONARY_WORDS = 250_000
+MAX_DICTIONARY_CHARS = 4 << 20
 
 
-def dictionary_size(words: DataFrame) -> tuple[int, int]:
-    """Entries and total UTF-8 bytes of the dictionary of a word table."""
-    row = dictionary_entries(words).agg(
-        F.count("*").alias("n"), F.coalesce(F.sum(F.octet_length("word")), F.lit(0)).alias("b")
-    ).first()
-    return int(row["n"]), int(row["b"])
+def word_lists(rows: DataFrame, order: list[str], mask: str = MASK, reverse: bool = False) -> Iterator[Broadcast]:
+    """Broadcast word lists of bounded size that together hold ``rows`` in order.
 
+    ``rows`` has a column ``word`` and, where words apply for a time only,
+    ``from_us`` and ``to_us``.
+    """
+    timed = "from_us" in rows.columns
+    context = rows.sparkSession.sparkContext
+    words: list[str] = []
+    spans: list[tuple[int, int | None]] = []
+    size = 0
+    for row in rows.orderBy(*order, ascending=not reverse).toLocalIterator():
+        if words and (len(words) >= MAX_DICTIONARY_WORDS or size + len(row["word"]) > MAX_DICTIONARY_CHARS):
+            yield context.broadcast(WordList(words, spans if timed else None, mask))
+            words, spans, size = [], [], 0
+        words.append(row["word"])
+        size += len(row["word"])
+        if timed:
+            spans.append((row["from_us"], row["to_us"]))
+    if words:
+        yield context.broadcast(WordList(words, spans if timed else None, mask))
 
-def _dictionary_info(words: DataFrame) -> tuple[int, int, list[str] | None]:
-    """Size of the dictionary and, when it is small enough to inline, its words in order."""
-    n, size = dictionary_size(words)
-    if n > MAX_CHAINED_WORDS:
-        return n, size, None
-    return n, size, list(dictionary(words).first()["words"] or [])
 
+def masker(words: Broadcast) -> Callable[..., Column]:
+    """A function of (text, time in microseconds) that masks a text."""
 
-def bounded_arrays(rows: DataFrame, order: str, item: Column, size_of: Column) -> list[Column]:
-    """The items of ``rows``, sorted by ``order``, as array columns of bounded size.
+    @F.pandas_udf("string")
+    def masked(text: pd.Series, at: pd.Series) -> pd.Series:
+        return pd.Series(map(words.value.mask_text, text, at), dtype=object)
 
-    Each column is a scalar subquery, run once and shipped to every task, so
-    its size is checked first: at most MAX_DICTIONARY_WORDS items and
-    MAX_DICTIONARY_BYTES (``size_of`` summed).  A larger set is
-    range-partitioned on ``order`` into contiguous chunks, stored once in the
-    checkpoint folder, and returned as one column per chunk, in order.
-    """
-    spark: SparkSession = rows.sparkSession
-    stats = rows.agg(F.count("*").alias("n"), F.coalesce(F.sum(size_of), F.lit(0)).alias("b")).first()
-    n, size = int(stats["n"]), int(stats["b"])
-    chunks = max(1, math.ceil(n / MAX_DICTIONARY_WORDS), math.ceil(size / MAX_DICTIONARY_BYTES))
-    item_type = rows.select(item.alias("_i")).schema["_i"].dataType.simpleString()
-    empty = F.array().cast(f"array<{item_type}>")
-    collected = F.transform(
-        F.array_sort(F.collect_list(F.struct(F.col(order).alias("_o"), item.alias("_i")))), lambda e: e["_i"]
-    )
-    if chunks == 1:
-        return [F.coalesce(rows.agg(collected.alias("items")).scalar(), empty)]
-    # Range partitioning keeps each chunk a contiguous run in order.
-    ranged = rows.repartitionByRange(chunks, order).withColumn("_chunk", F.spark_partition_id())
-    path = scratch_path(spark, f"dictionary-chunks-{uuid.uuid4().hex}")
-    ranged.groupBy("_chunk").agg(collected.alias("items")).write.parquet(path)
-    stored = spark.read.parquet(path)
-    return [F.coalesce(stored.filter(F.col("_chunk") == i).select("items").scalar(), empty) for i in range(chunks)]
+    # Keeps later filters on the result from masking every text again.
+    return masked.asNondeterministic()
 
 
-def dictionary_arrays(words: DataFrame) -> list[Column]:
-    """The dictionary in masking order as bounded array columns (see :func:`bounded_arrays`)."""
-    entries = dictionary_entries(words)
-    return bounded_arrays(entries, "entry", F.col("word"), F.octet_length("word"))
+def finder(words: Broadcast) -> Callable[..., Column]:
+    """A function of (text, time in microseconds) that lists the words in a text."""
 
+    @F.pandas_udf("array<string>")
+    def found(text: pd.Series, at: pd.Series) -> pd.Series:
+        return pd.Series(map(words.value.find, text, at), dtype=object)
 
-def distinct_word_arrays(words: DataFrame) -> list[Column]:
-    """The distinct dictionary words in binary order as bounded array columns."""
-    distinct = dictionary_entries(words).select("word").distinct()
-    return bounded_arrays(distinct, "word", F.col("word"), F.octet_length("word"))
+    return found.asNondeterministic()
 
 
-def _with_arrays(df: DataFrame, arrays: list[Column], prefix: str) -> tuple[DataFrame, list[str]]:
-    # Subqueries cannot sit inside higher-order functions, so each array is projected first.
-    names = [f"{prefix}{i}" for i in range(len(arrays))]
-    for name, arr in zip(names, arrays):
-        df = df.withColumn(name, arr)
-    return df, names
+def apply_lists(df: DataFrame, lists: Iterator[Broadcast], step: Callable[[DataFrame, Broadcast], DataFrame]) -> DataFrame:
+    """``df`` after ``step`` with each word list in turn, stored between two of them.
+
+    A stream cannot be stored here, so its tasks hold all lists at once.
+    """
+    for number, words in enumerate(lists):
+        if number and not df.isStreaming:
+            path = fresh_path(df.sparkSession, "masked")
+            df.write.parquet(path)
+            df = df.sparkSession.read.schema(df.schema).parquet(path)
+        df = step(df, words)
+    return df
 
 
 def attach_words(df: DataFrame, words: DataFrame, name: str = "words") -> DataFrame:
-    """Adds the whole dictionary, in masking order, as array column ``name``."""
-    with_arrays, names = _with_arrays(df, dictionary_arrays(words), "_dictionary_")
-    joined = F.col(names[0]) if len(names) == 1 else F.concat(*[F.col(n) for n in names])
-    return with_arrays.withColumn(name, joined).drop(*names)
+    """Adds the whole dictionary, in masking order, as array column ``name``.
+
+    Every row carries all words; to mask or to search texts, use the functions below.
+    """
+    whole = F.coalesce(dictionary(words).scalar(), F.array().cast("array<string>"))
+    return df.withColumn(name, whole)
 
 
-def mask_words(df: DataFrame, words: DataFrame, text: str = "message", mask: str = MASK, out: str | None = None) -> DataFrame:
+def mask_words(
+    df: DataFrame, words: DataFrame, text: str = "message", mask: str = MASK, out: str | None = None, reverse: bool = False
+) -> DataFrame:
     """Masks every dictionary word in column ``text``, words applied in dictionary order.
 
     Each non-overlapping occurrence, found left to right, becomes one ``mask``;
     an earlier word's mask can complete a later word.  The result replaces
     ``text`` unless ``out`` names a new column.  Null text stays null.
+    ``reverse`` applies the words from last to first.  The dictionary is the
+    one that ``words`` holds when this is called.
     """
     out = out or text
-    _, _, inline = _dictionary_info(words)
-    if inline is not None:
-        # A dictionary of at most MAX_CHAINED_WORDS words is inlined as literals.
-        return df.withColumn(out, chain_replace(F.col(text), inline, mask))
-    with_arrays, names = _with_arrays(df.withColumn(out, F.col(text)), dictionary_arrays(words), "_dictionary_")
-    for name in names:
-        with_arrays = with_arrays.withColumn(out, mask_text(out, name, mask))
-    return with_arrays.drop(*names)
-
-
-def chain_replace(text: Column, words: list[str], mask: str = MASK) -> Column:
-    """``text`` with each word of ``words`` replaced by ``mask`` in turn, as nested replace calls."""
-    result = text
-    for word in words:
-        result = F.replace(result, F.lit(word), F.lit(mask))
-    return result
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spreads a small input over all cores before per-row heavy work.
-
-    Masking costs text length times dictionary size per row.  An input that
-    arrives as fewer splits than the cluster has cores (one small file, say)
-    is redistributed round-robin; a large input already has enough splits and
-    passes through without a shuffle.  Call it on a table scan, where counting
-    splits runs nothing.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) keep the input as it is.
-        return df
-    return df.repartition(cores) if splits < cores else df
+    lists = word_lists(dictionary_entries(words), ["entry"], mask, reverse)
+    return apply_lists(df.withColumn(out, F.col(text)), lists, lambda d, part: d.withColumn(out, masker(part)(out, F.lit(0))))
 
 
-def _found(df: DataFrame, arrays: list[Column], text: Column, prefix: str) -> tuple[DataFrame, Column, list[str]]:
-    with_arrays, names = _with_arrays(df, arrays, prefix)
-    parts = [find_words(text, name) for name in names]
-    found = parts[0] if len(parts) == 1 else F.concat(*parts)
-    return with_arrays, found, names
+def _find(df: DataFrame, lists: Iterator[Broadcast], text: str, name: str) -> DataFrame:
+    start = df.withColumn(name, F.array().cast("array<string>"))
+    return apply_lists(start, lists, lambda d, part: d.withColumn(name, F.concat(name, finder(part)(text, F.lit(0)))))
 
 
 def find_banned_words(df: DataFrame, words: DataFrame, text: str = "message") -> DataFrame:
     """Adds ``hits``: dictionary words found in ``text`` (dictionary order, repeats kept), and ``n_hits``."""
-    with_arrays, found, names = _found(df, dictionary_arrays(words), F.coalesce(F.col(text), F.lit("")), "_dictionary_")
-    return with_arrays.withColumn("hits", found).withColumn("n_hits", F.size("hits")).drop(*names)
+    return _find(df, word_lists(dictionary_entries(words), ["entry"]), text, "hits").withColumn("n_hits", F.size("hits"))
 
 
 def find_distinct_words(df: DataFrame, words: DataFrame, text: str, name: str = "words") -> DataFrame:
     """Adds ``name``: the distinct dictionary words found in ``text``, in binary order."""
-    with_arrays, found, names = _found(df, distinct_word_arrays(words), F.coalesce(F.col(text), F.lit("")), "_words_")
-    return with_arrays.withColumn(name, found).drop(*names)
+    return _find(df, word_lists(dictionary_entries(words).select("word").distinct(), ["word"]), text, name)
 
 
 def word_hits(texts: DataFrame, words: DataFrame, text: str = "message") -> DataFrame:
     """Per distinct dictionary word: messages containing it and total occurrences.
 
-    Every word gets a row, zero hits included.  Each text is matched against
-    the word arrays in its own task; only (word, count) pairs of hits are
-    shuffled, pre-aggregated map-side.
+    Every word gets a row, zero hits included.  Only (word, count) pairs of hits
+    are shuffled, pre-aggregated map-side.
     """
     distinct = dictionary_entries(words).select("word").distinct()
     present = find_distinct_words(texts.select(text).filter(F.col(text).isNotNull()), words, text, "_found")

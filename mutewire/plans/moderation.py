@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mutewire.operators.asof import HOUR_US, mask_asof, with_block_state
+from mutewire.operators.asof import mask_asof, with_block_state
 from mutewire.operators.blocking import drop_blocked, flag_blocked
 from mutewire.operators.masking import mask_words
 
@@ -53,20 +53,18 @@ def classify(messages: DataFrame, blocks: DataFrame, words: DataFrame) -> DataFr
     return masked.withColumn("outcome", outcome)
 
 
-def classify_asof(messages: DataFrame, block_log: DataFrame, word_log: DataFrame, bucket_us: int = HOUR_US) -> DataFrame:
+def classify_asof(messages: DataFrame, block_log: DataFrame, word_log: DataFrame) -> DataFrame:
     """Every message with ``blocked_asof`` and ``masked_asof`` (null when blocked).
 
     ``block_log`` and ``word_log`` are text changelogs; the rules applied to a
     message are those in force at its timestamp.
     """
-    flagged = with_block_state(messages, block_log, bucket_us)
+    flagged = with_block_state(messages, block_log)
     kept_text = F.when(~F.col("blocked_asof"), F.col("message"))
-    return mask_asof(
-        flagged.withColumn("_kept", kept_text), word_log, text="_kept", out="masked_asof", bucket_us=bucket_us
-    ).drop("_kept")
+    return mask_asof(flagged.withColumn("_kept", kept_text), word_log, text="_kept", out="masked_asof").drop("_kept")
 
 
-def moderate_asof(messages: DataFrame, block_log: DataFrame, word_log: DataFrame, bucket_us: int = HOUR_US) -> DataFrame:
+def moderate_asof(messages: DataFrame, block_log: DataFrame, word_log: DataFrame) -> DataFrame:
     """Kept messages with masked text, each decided by the rules in force at its timestamp."""
-    flagged = with_block_state(messages, block_log, bucket_us).filter(~F.col("blocked_asof")).drop("blocked_asof")
-    return mask_asof(flagged, word_log, text="message", bucket_us=bucket_us)
+    flagged = with_block_state(messages, block_log).filter(~F.col("blocked_asof")).drop("blocked_asof")
+    return mask_asof(flagged, word_log, text="message")

@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mutewire.functions.text import mask_text, split_block_list
+from mutewire.functions.text import split_block_list
 from mutewire.operators.changelog import daily_activity, log_history
-from mutewire.operators.masking import attach_words, bounded_arrays, find_distinct_words
+from mutewire.operators.masking import find_distinct_words, mask_words
 from mutewire.operators.prefix import bucket_width, prefix_max
 from mutewire.operators.records import distinct_records
 from mutewire.operators.rules import block_pairs, dictionary_entries, expand_block_lists
@@ -160,38 +160,24 @@ def pair_sessions(kept: DataFrame, gap_us: int = 30 * 60 * 1_000_000, bucket_us:
 
 def order_sensitive(messages: DataFrame, words: DataFrame) -> DataFrame:
     """Messages whose masked text changes when the dictionary is applied in reverse."""
-    with_words = attach_words(messages, words, "_d")
-    forward = mask_text("message", "_d")
-    reverse = mask_text("message", F.reverse("_d"))
-    return (
-        with_words.select("partition", "offset", forward.alias("forward"), reverse.alias("reverse"))
-        .filter(~F.col("forward").eqNullSafe(F.col("reverse")))
-    )
+    forward = mask_words(messages.select("partition", "offset", "message"), words, out="forward")
+    both = mask_words(forward, words, out="reverse", reverse=True)
+    return both.filter(~F.col("forward").eqNullSafe(F.col("reverse"))).select("partition", "offset", "forward", "reverse")
 
 
 def word_overlaps(words: DataFrame) -> DataFrame:
     """Ordered pairs of distinct dictionary words where ``inner`` occurs inside ``outer``.
 
-    Each word is tested against the bounded word arrays in its own row, so no
-    pair table is built; ``inner_first`` compares the words' first positions
-    in masking order (their smallest entry).
+    The dictionary is searched for its own words, as any other text is;
+    ``inner_first`` compares the words' first positions in masking order (their
+    smallest entry).
     """
-    firsts = dictionary_entries(words).groupBy("word").agg(F.min("entry").alias("first_entry"))
-    arrays = bounded_arrays(firsts, "word", F.struct("word", "first_entry"), F.octet_length("word"))
-    outer = firsts.select(F.col("word").alias("outer"), F.col("first_entry").alias("_outer_first"))
-    names = []
-    for i, arr in enumerate(arrays):
-        outer = outer.withColumn(f"_all{i}", arr)
-        names.append(f"_all{i}")
-    inside = [
-        F.filter(n, lambda w: (w["word"] != F.col("outer")) & F.contains(F.col("outer"), w["word"])) for n in names
-    ]
-    found = inside[0] if len(inside) == 1 else F.concat(*inside)
-    candidates = outer.select("outer", "_outer_first", F.explode(found).alias("_inner"))
-    return candidates.select(
-        F.col("_inner.word").alias("inner"),
-        "outer",
-        (F.col("_inner.first_entry") < F.col("_outer_first")).alias("inner_first"),
+    firsts = dictionary_entries(words).groupBy("word").agg(F.min("entry").alias("_first"))
+    found = find_distinct_words(firsts, words, "word", "_inside")
+    pairs = found.select(F.col("word").alias("outer"), F.col("_first").alias("_outer_first"), F.explode("_inside").alias("inner"))
+    inner = firsts.select(F.col("word").alias("inner"), F.col("_first").alias("_inner_first"))
+    return pairs.filter("inner <> outer").join(inner, "inner").select(
+        "inner", "outer", (F.col("_inner_first") < F.col("_outer_first")).alias("inner_first")
     )
 
 

@@ -2,17 +2,13 @@
 
 from __future__ import annotations
 
-import pytest
-
+from mutewire.operators import asof
 from mutewire.operators import changelog as cl
 from mutewire.operators import records as R
 from mutewire.operators import rules
 from mutewire.plans import moderation
 from tests.helpers import messages, rule_log
 
-MINUTE_US = 60 * 10**6
-
-
 def story(spark):
     """Rule changes between messages, each message 'bad day' from a to r."""
     msgs = messages(spark, [("a", "bad day", "r", 1, 1), ("a", "bad day", "r", 3, 3), ("a", "bad day", "r", 5, 5),
@@ -22,10 +18,9 @@ def story(spark):
     return R.valid_messages(R.decode_messages(msgs)), cl.text_log(blocks, dedupe=False), cl.text_log(words, dedupe=False), blocks, words
 
 
-@pytest.mark.parametrize("bucket_us", [MINUTE_US, 3 * MINUTE_US, 60 * MINUTE_US])
-def test_rule_changes_over_time(spark, bucket_us):
+def test_rule_changes_over_time(spark):
     msgs, block_log, word_log, _, _ = story(spark)
-    got = {r["offset"]: r["message"] for r in moderation.moderate_asof(msgs, block_log, word_log, bucket_us).collect()}
+    got = {r["offset"]: r["message"] for r in moderation.moderate_asof(msgs, block_log, word_log).collect()}
     assert got == {1: "bad day", 3: "* day", 7: "* day", 9: "bad *"}
 
 
@@ -47,7 +42,7 @@ def test_late_rule_record_uses_greatest_offset(spark):
     msgs = R.valid_messages(R.decode_messages(messages(spark, [("a", "x bad", "r", 100, 20), ("a", "x bad", "r", 101, 12)])))
     words = cl.text_log(rule_log(spark, [("w", "x", 5, 15), ("w", "bad", 7, 10)]), dedupe=False)
     blocks = cl.text_log(rule_log(spark, [("q", "z", 1, 0)]), dedupe=False)
-    got = {r["offset"]: r["message"] for r in moderation.moderate_asof(msgs, blocks, words, MINUTE_US).collect()}
+    got = {r["offset"]: r["message"] for r in moderation.moderate_asof(msgs, blocks, words).collect()}
     assert got == {100: "x *", 101: "x *"}
 
 
@@ -55,6 +50,23 @@ def test_asof_equals_snapshot_when_rules_come_first(spark):
     msgs = R.valid_messages(R.decode_messages(messages(spark, [("a", "ab bc", "r", 10, 100), ("b", "abc", "r", 11, 200), ("c", "x", "s", 12, 300)])))
     wlog = rule_log(spark, [("2", "bc", 1, 1), ("1", "ab", 2, 2), ("3", "zz", 3, 3), ("3", None, 4, 4)])
     blog = rule_log(spark, [("r", "b", 1, 1), ("s", "c;d", 2, 2), ("s", "d", 3, 3)])
-    asof = {tuple(r) for r in moderation.moderate_asof(msgs, cl.text_log(blog, dedupe=False), cl.text_log(wlog, dedupe=False), MINUTE_US).collect()}
+    asof = {tuple(r) for r in moderation.moderate_asof(msgs, cl.text_log(blog, dedupe=False), cl.text_log(wlog, dedupe=False)).collect()}
     snap = {tuple(r) for r in moderation.moderate(msgs, rules.block_table(blog), rules.word_table(wlog)).collect()}
     assert asof == snap
+
+
+def test_intervals_hold_real_changes_only(spark):
+    # One record is stamped long before the others, the value is republished, and a delete leaves a gap.
+    log = rule_log(spark, [("w", "bad", 1, -29_000_000), ("w", "bad", 2, 1), ("w", "bad", 3, 5), ("w", None, 4, 7), ("w", "ugly", 5, 9), ("v", None, 6, 1)])
+    rows = asof.rule_intervals(cl.text_log(log, dedupe=False)).orderBy("from_us").collect()
+    assert [(r["key"], r["value"], r["to_us"] is None) for r in rows] == [("w", "bad", False), ("w", "ugly", True)]
+    assert rows[1]["from_us"] - rows[0]["to_us"] == 2 * 60 * 10**6
+
+
+def test_messages_are_decoded_once(spark):
+    msgs, block_log, word_log, _, _ = story(spark)
+
+    def parses(df):
+        return df._jdf.queryExecution().optimizedPlan().toString().count("Generate inline")
+
+    assert parses(moderation.moderate_asof(msgs, block_log, word_log)) == parses(msgs) > 0
