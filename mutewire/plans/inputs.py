@@ -46,8 +46,8 @@ class Inputs:
     def blocks(self) -> DataFrame:
         return block_table(self.block_records())
 
-    def words(self) -> DataFrame:
-        return word_table(self.word_records())
+    def words(self, log: str = "word_records") -> DataFrame:
+        return word_table(self.records(log))
 
     def block_log(self) -> DataFrame:
         return text_log(self.block_records(), dedupe=False)

@@ -135,6 +135,13 @@ def mask_messages(spark: SparkSession, folder: str) -> DataFrame:
     return masked.select("partition", "offset", "message")
 
 
+def mask_messages_large_dictionary(spark: SparkSession, folder: str) -> DataFrame:
+    """Every valid message's text masked with the large dictionary, blocking ignored."""
+    inputs = Inputs(spark, folder)
+    masked = masking.mask_words(inputs.messages(), inputs.words("word_records_large"), text="message")
+    return masked.select("partition", "offset", "message")
+
+
 def mask_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Long document texts masked with the current dictionary."""
     inputs = Inputs(spark, folder)

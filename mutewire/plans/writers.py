@@ -7,22 +7,18 @@ written per batch into a folder named after the batch, replaced on retry.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
-from pyspark.errors import AnalysisException
 
 from mutewire.functions.codec import encode_key, encode_message_value
 from mutewire.operators.changelog import compact_log, latest_by_key, text_log
 from mutewire.operators.records import decode_messages, quarantine, valid_messages
 from mutewire.operators.rules import block_table, word_table
 from mutewire.plans.moderation import moderate, moderate_asof
+from mutewire.sources.commits import mark_commit, newest_commit
 from mutewire.sources.records import Location, read_records, write_records
 
-_VERSION = re.compile(r"/version=(\d+)/")
-
 # Topic of the moderated messages.
 MODERATED_TOPIC = "filtered-messages"
 
@@ -106,15 +102,10 @@ class VersionedTable:
     def current_version(self) -> int | None:
         """The greatest committed version, or None before the first commit.
 
-        Read from the listing of commits (``version=N`` folder names), so no data
-        file is opened however many versions exist.
+        Read from the names of the commit marks, so no data file is opened
+        however many versions exist.
         """
-        try:
-            files = self.spark.read.schema(self.schema).parquet(f"{self.path}-commits").inputFiles()
-        except AnalysisException:
-            return None
-        versions = [int(m.group(1)) for f in files if (m := _VERSION.search(f))]
-        return max(versions) if versions else None
+        return newest_commit(self.spark, self.path)
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of ``version`` (default: the greatest); empty before the first commit."""
@@ -131,7 +122,7 @@ class VersionedTable:
         """
         version = (self.current_version() or 0) + 1 if version is None else version
         rows.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.path}/version={version}")
-        self.spark.range(1, numPartitions=1).write.mode("overwrite").parquet(f"{self.path}-commits/version={version}")
+        mark_commit(self.spark, self.path, version)
         return version
 
 

@@ -37,6 +37,13 @@ ENVELOPE_COLUMNS = [f.name for f in ENVELOPE_SCHEMA.fields]
 # Producer settings for publishing: wait for all in-sync replicas, retry three times.
 PRODUCER_OPTIONS = {"kafka.acks": "all", "kafka.retries": "3"}
 
+# How logs are read unless a location says otherwise; the limits bound a stream's micro-batch.
+READER_OPTIONS = {
+    "kafka": {"startingOffsets": "earliest", "maxOffsetsPerTrigger": "50000000"},
+    "batch": {"startingOffsets": "earliest"},
+    "files": {"maxFilesPerTrigger": "200"},
+}
+
 
 @dataclass(frozen=True)
 class Location:
@@ -75,14 +82,14 @@ def read_records(spark: SparkSession, location: Location, streaming: bool = Fals
         reader = spark.readStream if streaming else spark.read
         df = (
             reader.format("kafka")
-            .options(**location.options)
+            .options(**{**READER_OPTIONS["kafka" if streaming else "batch"], **location.options})
             .option("subscribe", location.topic)
-            .option("startingOffsets", "earliest")
             .load()
         )
         return df.select(*ENVELOPE_COLUMNS)
     reader = spark.readStream if streaming else spark.read
-    return reader.format(location.format).schema(ENVELOPE_SCHEMA).options(**location.options).load(location.path)
+    options = {**READER_OPTIONS["files"], **location.options} if streaming else location.options
+    return reader.format(location.format).schema(ENVELOPE_SCHEMA).options(**options).load(location.path)
 
 
 def write_records(

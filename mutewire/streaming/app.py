@@ -22,7 +22,10 @@ from mutewire.streaming.rule_tables import block_store, maintain_table, word_sto
 
 
 class ModerationApp:
-    """Runs the three moderation queries over the logs at the given locations."""
+    """Runs the three moderation queries over the logs at the given locations.
+
+    Kept messages go to ``sink``, a topic or a folder; by default a folder below ``root``.
+    """
 
     def __init__(
         self,
@@ -33,6 +36,7 @@ class ModerationApp:
         root: str,
         on_error: str = "tag",
         processing_time: str = "5 seconds",
+        sink: Location | None = None,
     ):
         self.spark = spark
         self.messages = messages
@@ -43,12 +47,9 @@ class ModerationApp:
         self.processing_time = processing_time
         self.blocks = block_store(f"{self.root}/tables/blocks")
         self.words = word_store(f"{self.root}/tables/words")
+        self.sink = sink or Location.files(f"{self.root}/filtered-messages")
         self.queries: list[StreamingQuery] = []
 
-    @property
-    def sink(self) -> str:
-        return f"{self.root}/filtered-messages"
-
     @property
     def quarantine_path(self) -> str:
         return f"{self.root}/quarantine"
@@ -118,5 +119,5 @@ class ModerationApp:
         self.queries = []
 
     def output(self) -> DataFrame:
-        """The moderated messages written so far, with their source partition and offset."""
-        return read_moderated(self.spark, self.sink)
+        """The moderated messages in a folder sink so far, with their source partition and offset."""
+        return read_moderated(self.spark, self.sink.path)

@@ -53,7 +53,7 @@ def moderate_stream(spark: SparkSession, folder: str) -> DataFrame:
         quarantine_path=app.quarantine_path, available_now=True,
     )
     query.awaitTermination()
-    return read_moderated(spark, app.sink)
+    return read_moderated(spark, app.sink.path)
 
 
 def moderate_stream_live(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,7 +66,7 @@ def moderate_stream_live(spark: SparkSession, folder: str) -> DataFrame:
     )
     for q in [*rules, query]:
         q.awaitTermination()
-    return read_moderated(spark, app.sink)
+    return read_moderated(spark, app.sink.path)
 
 
 def moderation_app(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,6 +76,13 @@ def moderation_app(spark: SparkSession, folder: str) -> DataFrame:
     return app.output()
 
 
+def moderate_stream_to_topic(spark: SparkSession, folder: str) -> DataFrame:
+    """The records that the service writes to its output topic: kept, masked messages under their own keys."""
+    app = _app(spark, folder, "moderate-to-topic")
+    app.start(continuous=False)
+    return spark.read.parquet(app.sink.path).select("key", "value", "topic")
+
+
 def _hourly(spark: SparkSession, folder: str, watermark: str | None, name: str) -> DataFrame:
     inputs = Inputs(spark, folder)
     root = fresh_path(spark, name)

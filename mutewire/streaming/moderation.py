@@ -2,24 +2,34 @@
 
 :func:`moderate_stream` reads the message log as a stream and, in every
 micro-batch, reads the rule tables as stored at that moment, so rule changes
-apply from the next batch without a restart.  Verbatim copies of a record
-(same partition and offset) are removed by a stateful de-duplication, so a
-copy arriving in a later batch is not written twice.  Each batch's output
-goes to ``sink/batch=<id>``, replaced when the batch is retried.
+apply from the next batch without a restart.  A retried batch uses the rules of
+its first attempt.  Files can hold a record twice (same partition and offset);
+a stateful de-duplication removes such copies, also from a later batch.  A topic
+delivers each offset once and needs no such state.
+
+The sink is a topic or a folder.  In a folder, each batch's output goes to
+``batch=<id>``, replaced when the batch is retried; a topic may hold the
+records of a retried batch twice.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from mutewire.operators.records import RECORD_ID, decode_messages, quarantine, valid_messages
 from mutewire.plans.moderation import classify, moderate
-from mutewire.plans.writers import moderated_records
+from mutewire.plans.writers import VersionedTable, write_moderated
 from mutewire.sources.records import Location, read_records
 from mutewire.streaming.rule_tables import RuleStore
 
+# Which batch of each rule store a message batch is judged by.
+RULE_VERSIONS = StructType([StructField("blocks", LongType()), StructField("words", LongType())])
+
 
 def _start(writer, checkpoint: str, available_now: bool, processing_time: str, name: str | None) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
@@ -32,21 +42,29 @@ def _start(writer, checkpoint: str, available_now: bool, processing_time: str, n
 class BatchModerator:
     """The per-batch step of :func:`moderate_stream`: moderate a batch against the stored rules."""
 
-    def __init__(self, blocks: RuleStore, words: RuleStore, sink: str, quarantine_path: str | None, on_error: str):
+    def __init__(self, blocks: RuleStore, words: RuleStore, sink: Location, rules_path: str, quarantine_path: str | None, on_error: str):
         self.blocks = blocks
         self.words = words
-        self.sink = sink.rstrip("/")
+        self.sink = sink
+        self.rules_path = rules_path
         self.quarantine_path = quarantine_path.rstrip("/") if quarantine_path else None
         self.on_error = on_error
 
+    def _rules(self, spark: SparkSession, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        """The rule tables of the batch's first attempt, whose versions are stored before anything is written."""
+        used = VersionedTable(spark, self.rules_path, RULE_VERSIONS)
+        newest = used.current_version()
+        if newest is None or newest < batch_id:
+            used.commit(spark.createDataFrame([(self.blocks.version(spark), self.words.version(spark))], RULE_VERSIONS).coalesce(1), batch_id)
+        versions = used.read(batch_id).first()
+        return self.blocks.read(spark, versions["blocks"]), self.words.read(spark, versions["words"])
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        target = self.sink if self.sink.is_kafka else replace(self.sink, path=f"{self.sink.path.rstrip('/')}/batch={batch_id}")
         decoded = decode_messages(batch, dedupe=False).persist()
         try:
-            kept = moderate(
-                valid_messages(decoded, self.on_error), self.blocks.read(spark), self.words.read(spark)
-            )
-            moderated_records(kept).write.mode("overwrite").parquet(f"{self.sink}/batch={batch_id}")
+            write_moderated(moderate(valid_messages(decoded, self.on_error), *self._rules(spark, batch_id)), target)
             if self.quarantine_path:
                 quarantine(decoded).write.mode("overwrite").parquet(f"{self.quarantine_path}/batch={batch_id}")
         finally:
@@ -58,7 +76,7 @@ def moderate_stream(
     messages: Location,
     blocks: RuleStore,
     words: RuleStore,
-    sink: str,
+    sink: Location,
     checkpoint: str,
     quarantine_path: str | None = None,
     on_error: str = "tag",
@@ -66,13 +84,15 @@ def moderate_stream(
     processing_time: str = "5 seconds",
     name: str | None = None,
 ) -> StreamingQuery:
-    """Starts continuous moderation of the message log into the folder ``sink``.
+    """Starts continuous moderation of the message log into ``sink``, a topic or a folder.
 
     ``on_error="fail"`` stops the query at the first invalid record;
     ``"tag"`` writes invalid records to ``quarantine_path`` when given.
     """
-    stream = read_records(spark, messages, streaming=True).dropDuplicates(RECORD_ID)
-    step = BatchModerator(blocks, words, sink, quarantine_path, on_error)
+    stream = read_records(spark, messages, streaming=True)
+    if not messages.is_kafka:
+        stream = stream.dropDuplicates(RECORD_ID)
+    step = BatchModerator(blocks, words, sink, f"{checkpoint}/rules-used", quarantine_path, on_error)
     return _start(stream.writeStream.foreachBatch(step), checkpoint, available_now, processing_time, name)
 
 

@@ -10,7 +10,8 @@ Each batch's changes are written to ``path/changes/batch=<id>``; a retried
 batch replaces its own folder.  Because every change row carries its key's
 global latest record, the current table is the latest row per key across all
 change folders, deleted keys removed, and can be read by moderation jobs at
-any time, also while the stream runs.
+any time, also while the stream runs: a batch counts once its commit mark is
+written, which is done last.
 
 Every ``compact_every`` batches the store writes a snapshot of the latest
 record per key (tombstones included) to ``path/snapshots/upto=<id>``; readers
@@ -26,6 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from mutewire.operators.changelog import latest_by_key, text_log
+from mutewire.sources.commits import mark_commit, newest_commit
 from mutewire.sources.records import Location, read_records
 
 CHANGE_SCHEMA = StructType(
@@ -41,7 +43,6 @@ CHANGE_SCHEMA = StructType(
 
 
 RECORD_SCHEMA = StructType(CHANGE_SCHEMA.fields[:-1])
-SNAPSHOT_SCHEMA = StructType([*RECORD_SCHEMA.fields, StructField("upto", LongType())])
 
 
 class RuleStore:
@@ -73,12 +74,13 @@ class RuleStore:
             return spark.createDataFrame([], CHANGE_SCHEMA)
 
     def snapshot_batch(self, spark: SparkSession) -> int | None:
-        """The batch the newest snapshot covers, or None before the first snapshot."""
-        try:
-            row = spark.read.schema(SNAPSHOT_SCHEMA).parquet(self.snapshots_path).agg(F.max("upto")).first()
-        except AnalysisException:
-            return None
-        return None if row[0] is None else int(row[0])
+        """The batch the newest complete snapshot covers, or None before the first snapshot."""
+        return newest_commit(spark, self.snapshots_path)
+
+    def version(self, spark: SparkSession) -> int:
+        """The newest batch that is stored completely; -1 before the first."""
+        newest = newest_commit(spark, self.changes_path)
+        return -1 if newest is None else newest
 
     def latest(self, spark: SparkSession, before: int | None = None) -> DataFrame:
         """The latest record of every key seen (deletes as null values), up to batch ``before``."""
@@ -95,9 +97,10 @@ class RuleStore:
             )
         return latest_by_key(changes)
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The current table: key, value, offset, timestamp of each live key."""
-        live = self.latest(spark).filter(F.col("value").isNotNull())
+    def read(self, spark: SparkSession, version: int | None = None) -> DataFrame:
+        """The table after batch ``version`` (default: the newest): key, value, offset, timestamp of each live key."""
+        version = self.version(spark) if version is None else version
+        live = self.latest(spark, before=version + 1).filter(F.col("value").isNotNull())
         return live.select(
             F.col("key").alias(self.key_name), F.col("value").alias(self.value_name), "offset", "timestamp"
         )
@@ -106,6 +109,7 @@ class RuleStore:
         """Writes a snapshot of the latest record per key over batches up to ``upto``."""
         snapshot = self.latest(spark, before=upto + 1).select("key", "partition", "offset", "value", "timestamp")
         snapshot.write.mode("overwrite").parquet(f"{self.snapshots_path}/upto={upto}")
+        mark_commit(spark, self.snapshots_path, upto)
 
     def store_batch(self, changes: DataFrame, batch_id: int) -> None:
         """Writes the keys one micro-batch changed; a retry of the batch replaces it.
@@ -120,6 +124,7 @@ class RuleStore:
         known = self.latest(spark, before=batch_id).select("key", "partition", "offset")
         fresh = out.join(known, ["key", "partition", "offset"], "left_anti")
         fresh.write.mode("overwrite").parquet(f"{self.changes_path}/batch={batch_id}")
+        mark_commit(spark, self.changes_path, batch_id)
         if batch_id > 0 and batch_id % self.compact_every == 0:
             self.compact(spark, batch_id)
 

@@ -53,9 +53,9 @@ def test_stream_moderation_restart_and_copies(spark, scratch):
     sink = os.path.join(scratch, "sink")
     ckpt = os.path.join(scratch, "cm")
     append(batch1, logs["messages"])
-    moderate_stream(spark, Location.files(logs["messages"]), blocks, words, sink, ckpt, available_now=True).awaitTermination()
+    moderate_stream(spark, Location.files(logs["messages"]), blocks, words, Location.files(sink), ckpt, available_now=True).awaitTermination()
     append(batch2, logs["messages"])
-    moderate_stream(spark, Location.files(logs["messages"]), blocks, words, sink, ckpt, available_now=True).awaitTermination()
+    moderate_stream(spark, Location.files(logs["messages"]), blocks, words, Location.files(sink), ckpt, available_now=True).awaitTermination()
     got = rows_of(read_moderated(spark, sink), ["offset", "author", "message"])
     assert got == rows_of(spark.createDataFrame([(1, "a", "* day"), (3, "b", "ok"), (4, "c", "so *")], "offset long, author string, message string"))
 
@@ -64,7 +64,7 @@ def test_retried_batch_leaves_sink_unchanged(spark, scratch):
     blocks = block_store(os.path.join(scratch, "b"))
     words = word_store(os.path.join(scratch, "w"))
     sink = os.path.join(scratch, "sink")
-    step = BatchModerator(blocks, words, sink, None, "tag")
+    step = BatchModerator(blocks, words, Location.files(sink), os.path.join(scratch, "rules"), None, "tag")
     batch = messages(spark, [("a", "hi", "r", 1, 1), ("b", "yo", "r", 2, 2)])
     step(batch, 0)
     first = rows_of(read_moderated(spark, sink))
@@ -73,12 +73,31 @@ def test_retried_batch_leaves_sink_unchanged(spark, scratch):
     assert sum(first.values()) == 2
 
 
+def test_retried_batch_keeps_its_rules(spark, scratch):
+    wlog, sink = os.path.join(scratch, "wlog"), os.path.join(scratch, "sink")
+    words = word_store(os.path.join(scratch, "w"))
+    step = BatchModerator(block_store(os.path.join(scratch, "b")), words, Location.files(sink), os.path.join(scratch, "rules"), None, "tag")
+    batch = messages(spark, [("a", "bad", "r", 1, 1)])
+    step(batch, 0)
+    append(rule_log(spark, [("w1", "bad", 1, 0)]), wlog)
+    maintain_table(spark, Location.files(wlog), words, os.path.join(scratch, "ck")).awaitTermination()
+    step(batch, 0)
+    assert [r["message"] for r in read_moderated(spark, sink).collect()] == ["bad"]
+
+
+def test_unfinished_rule_batch_is_not_read(spark, scratch):
+    words = word_store(os.path.join(scratch, "w"))
+    rows = cl.text_log(rule_log(spark, [("w1", "bad", 1, 0)]), dedupe=False)
+    rows.select("key", "partition", "offset", "value", "timestamp").write.parquet(f"{words.changes_path}/batch=0")
+    assert words.read(spark).count() == 0
+
+
 def test_rule_updates_apply_from_next_batch(spark, scratch):
     wlog = os.path.join(scratch, "wlog")
     blocks = block_store(os.path.join(scratch, "b"))
     words = word_store(os.path.join(scratch, "w"))
     sink = os.path.join(scratch, "sink")
-    step = BatchModerator(blocks, words, sink, None, "tag")
+    step = BatchModerator(blocks, words, Location.files(sink), os.path.join(scratch, "rules"), None, "tag")
     step(messages(spark, [("a", "bad", "r", 1, 1)]), 0)
     append(rule_log(spark, [("w1", "bad", 1, 0)]), wlog)
     maintain_table(spark, Location.files(wlog), words, os.path.join(scratch, "ck")).awaitTermination()
@@ -155,7 +174,7 @@ def test_strict_stream_stops_at_invalid_record(spark, scratch):
     append(messages(spark, [("a", "hi", "r", 1, 1)]).unionByName(bad), logs)
     query = moderate_stream(
         spark, Location.files(logs), block_store(os.path.join(scratch, "b")), word_store(os.path.join(scratch, "w")),
-        os.path.join(scratch, "sink"), os.path.join(scratch, "ck"), on_error="fail", available_now=True,
+        Location.files(os.path.join(scratch, "sink")), os.path.join(scratch, "ck"), on_error="fail", available_now=True,
     )
     with pytest.raises(StreamingQueryException):
         query.awaitTermination()
@@ -176,7 +195,7 @@ def test_app_does_not_moderate_when_a_rule_job_fails(spark, scratch):
     app = ModerationApp(spark, *(Location.files(folders[n]) for n in ("m", "b", "w")), os.path.join(scratch, "app"))
     with pytest.raises(StreamingQueryException):
         app.start(continuous=False)
-    assert not os.path.exists(app.sink)
+    assert not os.path.exists(app.sink.path)
 
 
 def test_app_stops_everything_when_a_job_fails_later(spark, scratch):
