@@ -34,8 +34,20 @@ JSON_OPTIONS = {
 # booleans, nulls and nested values apart.
 _VALUE_SCHEMA = ", ".join(f"{f} VARIANT" for f in MESSAGE_FIELDS) + f", {_CORRUPT} STRING"
 
+# The same fields as plain text, which also takes nested objects with repeated names.
+_TEXT_SCHEMA = ", ".join(f"{f} STRING" for f in (*MESSAGE_FIELDS, _CORRUPT))
+
 _JSON_NULL = r"^[ \t\r\n]*null[ \t\r\n]*$"
 
+# A number that is the whole value of a field, after everything up to its colon.  Strings are
+# passed over as a whole; possessive quantifiers keep the match from recursing on long texts.
+_SPACE = r"[ \t\r\n]*+"
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
+_VALUE_END = rf"(?={_SPACE}[,}}])"
+_NUMBER_FIELD = (
+    rf'\G((?:[^":]++|"(?:[^"\\]++|\\.)*+"|:(?!{_SPACE}{_NUMBER}{_VALUE_END}))*+:{_SPACE})({_NUMBER}){_VALUE_END}'
+)
+
 
 def utf8_text(value: Column | str) -> Column:
     """Bytes as a string, or null when the bytes are not valid UTF-8."""
@@ -58,9 +70,15 @@ def encode_key(key: Column | str) -> Column:
     return F.unhex(F.substring(F.lpad(F.hex(key.cast("bigint")), 16, "0"), 9, 8))
 
 
+def _quote_numbers(text: Column) -> Column:
+    """JSON text with the numbers among its fields as strings, so that 1.50 or 1e5 stay as written."""
+    quoted = F.regexp_replace(text, F.lit(_NUMBER_FIELD), F.lit('$1"$2"'))
+    return F.when(text.rlike(r":[ \t\r\n]*-?[0-9]"), quoted).otherwise(text)
+
+
 def parse_message_value(text: Column) -> Column:
     """Parses the JSON text of a message value into a struct of VARIANT fields."""
-    return F.from_json(text, _VALUE_SCHEMA, JSON_OPTIONS)
+    return F.from_json(_quote_numbers(text), _VALUE_SCHEMA, JSON_OPTIONS)
 
 
 def variant_text(v: Column) -> Column:
@@ -84,15 +102,18 @@ def message_error(
     nested_value, null_field, bad_key.
     """
     fields = [parsed[f] for f in MESSAGE_FIELDS]
+    # VARIANT rejects a nested object that repeats a name, which is valid JSON all the same.
+    unread = parsed.isNull() | parsed[_CORRUPT].isNotNull()
+    invalid = unread & F.from_json(text, _TEXT_SCHEMA, JSON_OPTIONS)[_CORRUPT].isNotNull()
     allowed = F.array(*[F.lit(f) for f in MESSAGE_FIELDS])
     return (
         F.when(value.isNull() | text.rlike(_JSON_NULL), F.lit("null_record"))
         .when(
-            text.isNull() | parsed.isNull() | parsed[_CORRUPT].isNotNull() | keys.isNull(),
+            text.isNull() | keys.isNull() | invalid,
             F.lit("malformed"),
         )
         .when(F.exists(keys, lambda k: ~F.array_contains(allowed, k)), F.lit("unknown_field"))
-        .when(F.greatest(*[_is_nested(v) for v in fields]), F.lit("nested_value"))
+        .when(unread | F.greatest(*[_is_nested(v) for v in fields]), F.lit("nested_value"))
         .when(F.greatest(*[variant_text(v).isNull() for v in fields]), F.lit("null_field"))
         .when(key.isNotNull() & (F.octet_length(key) != 4), F.lit("bad_key"))
     )

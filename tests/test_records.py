@@ -20,6 +20,17 @@ VALID = '{"author":"a","message":"m","recipient":"r"}'
 CASES = [
     (VALID, key4(1), None, ("a", "m", "r")),
     ('{"author":1,"message":true,"recipient":"r"}', key4(1), None, ("1", "true", "r")),
+    ('{"author":1.50,"message":1.0,"recipient":1e5}', key4(1), None, ("1.50", "1.0", "1e5")),
+    ('{"author": -0 ,"message":123456789012345678901234567890123456789012,"recipient":false}', key4(1), None,
+     ("-0", "123456789012345678901234567890123456789012", "false")),
+    ('{"author":"at: 12, \\" : 5,","message":"\\\\","recipient":7}', key4(1), None, ('at: 12, " : 5,', "\\", "7")),
+    ('{"author":"' + '\\n:1,' * 20000 + '","message":2,"recipient":"r"}', key4(1), None, ("\n:1," * 20000, "2", "r")),
+    ('{"author":01,"message":"m","recipient":"r"}', key4(1), "malformed", None),
+    ('{"author":1.,"message":"m","recipient":"r"}', key4(1), "malformed", None),
+    ('{"author":1 2,"message":"m","recipient":"r"}', key4(1), "malformed", None),
+    ('{"author":{"x":1,"x":2},"message":"m","recipient":"r"}', key4(1), "nested_value", None),
+    ('{"author":{"x":1,"x":2},"message":"m","recipient":"r","lang":"en"}', key4(1), "unknown_field", None),
+    ('{"author":{"x":1,"x":2,"message":"m","recipient":"r"', key4(1), "malformed", None),
     (VALID + " junk", key4(1), None, ("a", "m", "r")),
     ('{"author":"x","author":"a","message":"m","recipient":"r"}', key4(1), None, ("a", "m", "r")),
     ('{ "recipient" : "r",\n  "author" : "a", "message" : "m\\u0434" }', key4(1), None, ("a", "mд", "r")),
