@@ -53,7 +53,7 @@ def score_documents(docs: DataFrame, tokenizer_path: str, discount: float = DISC
 
     ``log_score`` sums the natural logarithm of each token's score.  A text that
     is null or has no tokens gets 0 tokens, log_score 0 and no perplexity.  Rows that repeat a
-    doc_id are scored as one document.
+    doc_id, a null one too, are scored as one document.
     """
     pairs, base = token_pairs(docs, tokenizer_path, doc_id, text)
     counts = store(pairs.groupBy("pair").agg(F.sum("uses").alias("count")), "pairs")
@@ -70,6 +70,6 @@ def score_documents(docs: DataFrame, tokenizer_path: str, discount: float = DISC
     value = F.when(F.col("count") > F.col("uses"), F.col("seen")).otherwise(F.col("unseen"))
     sums = pairs.join(table, "pair").groupBy("doc_id").agg(F.sum("uses").alias("tokens"), F.sum(value * F.col("uses")).alias("log_score"))
     every = docs.select(F.col(doc_id).cast("long").alias("doc_id")).distinct()
-    return every.join(sums, "doc_id", "left").select(
+    return every.join(sums.withColumnRenamed("doc_id", "scored"), F.col("doc_id").eqNullSafe(F.col("scored")), "left").select(
         "doc_id", F.coalesce("tokens", F.lit(0)).alias("tokens"), F.coalesce("log_score", F.lit(0.0)).alias("log_score"), F.exp(-F.col("log_score") / F.col("tokens")).alias("perplexity")
     )

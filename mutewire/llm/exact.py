@@ -97,9 +97,10 @@ def add_batch(snapshot: Snapshot, batch: DataFrame, doc_id: str = "doc_id", text
 def label_copies(docs: DataFrame, classes: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """(doc_id, keep_id, group_size, kept, text_sha256) for every row of ``docs``.
 
-    Of equal texts the largest doc_id is kept; null equals the empty text.  Rows
+    Of equal texts the largest doc_id is kept, a null one only if there is no other;
+    a null text equals the empty one.  Rows
     that repeat a doc_id with the same text count in ``group_size`` and share its
     ``kept``.
     """
     rows = _texts(docs, doc_id, text).drop("text")
-    return rows.join(classes, ["digest", "mark"]).select("doc_id", "keep_id", F.col("copies").alias("group_size"), (F.col("doc_id") == F.col("keep_id")).alias("kept"), F.col("digest").alias("text_sha256"))
+    return rows.join(classes, ["digest", "mark"]).select("doc_id", "keep_id", F.col("copies").alias("group_size"), F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), F.col("digest").alias("text_sha256"))

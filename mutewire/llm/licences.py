@@ -71,11 +71,11 @@ def scan_licences(docs: DataFrame, known: DataFrame, doc_id: str = "doc_id", tex
     ``notices`` are those that any of its lines is, sorted, or an empty array.
     ``known`` (licence, text) is a hand-kept list and is broadcast.  If two of its
     texts have one canonical form, the first licence by name counts.  Null and
-    empty texts have no licence.  Rows that repeat a doc_id are read as one document.
+    empty texts have no licence.  Rows that repeat a doc_id, a null one too, are read as one document.
     """
     table = known.select(_digests(canonical(F.col("text")))[0].alias("digest"), "licence").where("digest is not null").groupBy("digest").agg(F.min("licence").alias("licence"))
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
     parts = rows.select("doc_id", F.posexplode(_digests(canonical(F.col("text")))).alias("part", "digest"))
     found = parts.join(F.broadcast(table), "digest").groupBy("doc_id").agg(F.min(F.when(F.col("part") == 0, F.col("licence"))).alias("licence"), F.sort_array(F.collect_set(F.when(F.col("part") > 0, F.col("licence")))).alias("notices"))
     every = rows.select("doc_id").distinct()
-    return every.join(found, "doc_id", "left").select("doc_id", "licence", F.coalesce("notices", F.array().cast("array<string>")).alias("notices"))
+    return every.join(found.withColumnRenamed("doc_id", "found_in"), F.col("doc_id").eqNullSafe(F.col("found_in")), "left").select("doc_id", "licence", F.coalesce("notices", F.array().cast("array<string>")).alias("notices"))

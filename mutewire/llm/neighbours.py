@@ -77,11 +77,11 @@ def nearest(vectors: DataFrame, is_query: str, count: int, orders: int = 4, reac
     meets the tiles within ``reach`` of all rows on either side; vectors without
     any cluster structure need as much as the default, clustered ones far less.
     Vectors that are null, zero, hold a null or non-finite component or differ in
-    length from the most frequent length take no part.  Ties go to the smaller id.
+    length from the most frequent length take no part, nor do rows without an id.  Ties go to the smaller id.
     """
     spark = vectors.sparkSession
     valid = vectors.select(F.col(vec_id).cast("long").alias("vec_id"), F.col(vector).cast("array<double>").alias("vector")).where(
-        "exists(vector, x -> x <> 0) and forall(vector, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))"
+        "vec_id is not null and exists(vector, x -> x <> 0) and forall(vector, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))"
     )
     lengths = valid.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
     if lengths is None:

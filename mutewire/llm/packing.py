@@ -55,7 +55,8 @@ class WordTokenizer:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts one after another, and where each text begins (one more for the end)."""
         lower = pc.ascii_lower(pc.fill_null(texts, ""))
-        words = split_words(pc.replace_substring_regex(lower, r"(\pL)([.,;:!?])", r"\1 \2"))
+        # Not after İ: its lower case ends in a combining mark, which stays with the stop.
+        words = split_words(pc.replace_substring_regex(lower, r"([^\PLİ])([.,;:!?])", r"\1 \2"))
         distinct = words.distinct.to_pylist()
         if len(self.known) > REMEMBERED_WORDS:
             self._forget()

@@ -23,7 +23,7 @@ def odd_rows() -> list[tuple]:
     same = rows[7][1]
     rows += [(70, None, None, None), (71, "", "en", "s0"), (72, " \t\n ", None, "s1"), (73, "12 34 ## 56", "de", None), (74, sentence(rng, "en", 30_000), "en", "s1")]
     rows += [(80 + i, same, "en", "s2") for i in range(9)] + [(90, same + " end", "en", "s2"), (91, "Ünïcode  ẞtraße\r\nẞ x" * 3, "de", "ß")]
-    rows += [(-5, same.upper(), None, "s0"), (95, None, "en", "s1"), (96, "x" * 5000, "en", "s1")]
+    rows += [(-5, same.upper(), None, "s0"), (95, None, "en", "s1"), (96, "x" * 5000, "en", "s1"), (None, "no id " + same[:40], "en", "s1")]
     return rows + [rows[3], rows[3], rows[60]]
 
 

@@ -33,7 +33,7 @@ def expected(rows):
 
 
 def test_groups_equal_brute_force(odd_docs, odd_rows):
-    for arrived in ("doc_id % 2 = 0", "doc_id < 0", "true", "false"):
+    for arrived in ("ifnull(doc_id, 0) % 2 = 0", "ifnull(doc_id, 0) < 0", "true", "false"):
         classes = exact.add_batch(exact.build_snapshot(odd_docs.where(f"not ({arrived})")), odd_docs.where(arrived))
         assert Counter(map(tuple, exact.label_copies(odd_docs, classes).collect())) == expected(odd_rows)
 

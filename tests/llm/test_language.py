@@ -33,7 +33,7 @@ def test_held_out_texts(odd_docs, odd_rows):
     for doc, text, lang, _ in odd_rows:
         if not text or not any(c.isalpha() for c in text):
             assert (found[doc].lang_pred, found[doc].score) == ("und", 0.0)
-        elif lang and 0 < doc <= 60:
+        elif lang and doc and 0 < doc <= 60:
             assert found[doc].lang_pred == lang
         assert 0 <= found[doc].score <= 1
     assert language.identify(odd_docs, model).count() == len(odd_rows)

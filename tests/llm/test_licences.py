@@ -24,6 +24,6 @@ def test_notices_in_lines(make_docs, spark):
 
 def test_odd_rows(odd_docs, odd_rows, no_docs, spark):
     rows = licences.scan_licences(odd_docs, licences.known_licences(spark)).collect()
-    assert sorted(r.doc_id for r in rows) == sorted({d for d, *_ in odd_rows})
+    assert len(rows) == len({d for d, *_ in odd_rows}) and {r.doc_id for r in rows} == {d for d, *_ in odd_rows}
     assert all(r.licence is None and r.notices == [] for r in rows)
     assert licences.scan_licences(no_docs, licences.known_licences(spark)).count() == 0

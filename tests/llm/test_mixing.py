@@ -1,5 +1,5 @@
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -31,7 +31,7 @@ def test_targets_equal_repeated_sharing(spark, sizes):
 def test_mix_meets_targets(odd_docs, odd_rows):
     rows = mixing.mix(odd_docs).collect()
     count = lambda text: len(re.findall(r"[^\x20\x09-\x0D]+", text or ""))
-    assert sorted((r.doc_id, r.size, r.source or "") for r in rows) == sorted((d, count(t), s or "") for d, t, _, s in odd_rows)
+    assert Counter((r.doc_id, r.size, r.source) for r in rows) == Counter((d, count(t), s) for d, t, _, s in odd_rows)
     sizes, taken, largest = defaultdict(int), defaultdict(int), defaultdict(int)
     for r in rows:
         assert 0 <= r.copies <= 3

@@ -11,14 +11,14 @@ PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 def test_pieces_give_back_every_token(odd_docs, odd_rows):
     tokenizer = Tokenizer.from_file(PATH)
     tokenizer.encode_special_tokens = True
-    wanted = sorted([doc, *tokenizer.encode(text or "", add_special_tokens=False).ids, 2] for doc, text, *_ in odd_rows)
+    wanted = sorted([doc or 0, *tokenizer.encode(text or "", add_special_tokens=False).ids, 2] for doc, text, *_ in odd_rows)
     rows = packing.pack(odd_docs, PATH, end_id=2, longest=256).collect()
     assert all(r.offset == 0 and r.length <= 256 and r.length & (r.length - 1) == 0 and len(r.tokens) == 4 * r.length for r in rows)
     assert len({r.sequence_id for r in rows}) == len(rows)
     found, current = [], None
     for r in sorted(rows, key=lambda r: r.sequence_id):
         if r.start == 0:
-            current = [r.doc_id]
+            current = [r.doc_id or 0]
             found.append(current)
         assert len(current) == 1 + r.start
         current += np.frombuffer(r.tokens, "<u4").tolist()
@@ -27,7 +27,7 @@ def test_pieces_give_back_every_token(odd_docs, odd_rows):
 
 
 def test_special_strings_and_white_space_are_ordinary_text(make_docs):
-    texts = ["<|endoftext|> a", "a b c\x1cd\x85e​f", "ΑΣ σΣ ς", "é ́x İ", "don't\tDON'T\x0b's", "12345 ½ ² …!!!", "Ab.C,,d;'s. e.\u0301 i\u0307:!?x É.É"]
+    texts = ["<|endoftext|> a", "a b c\x1cd\x85e​f", "ΑΣ σΣ ς", "é ́x İ", "don't\tDON'T\x0b's", "12345 ½ ² …!!!", "İ. İİ, iİ!",  "Ab.C,,d;'s. e.\u0301 i\u0307:!?x É.É"]
     tokenizer = Tokenizer.from_file(PATH)
     tokenizer.encode_special_tokens = True
     rows = packing.pack(make_docs([(i, t, None, None) for i, t in enumerate(texts)]), PATH, end_id=2).orderBy("doc_id", "start").collect()

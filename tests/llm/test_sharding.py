@@ -1,4 +1,4 @@
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 from mutewire.llm import sharding
 
@@ -6,7 +6,7 @@ from mutewire.llm import sharding
 def check(docs, rows, shards, slack, **options):
     found = sharding.shard(docs, shards, **options).collect()
     size = lambda text: len((text or "").encode()) + 8
-    assert sorted((r.doc_id, r.text or "", r.size) for r in found) == sorted((d, t or "", size(t)) for d, t, *_ in rows)
+    assert Counter((r.doc_id, r.text, r.size) for r in found) == Counter((d, t, size(t)) for d, t, *_ in rows)
     slots, sizes = defaultdict(list), defaultdict(int)
     for r in found:
         slots[r.shard].append(r.slot)

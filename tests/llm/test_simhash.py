@@ -1,4 +1,5 @@
 import re
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -32,7 +33,7 @@ def test_equals_brute_force(odd_docs, odd_rows):
     prints = {doc: plain_fingerprint(text, 3) for doc, text, *_ in odd_rows}
     roots = plain_components(prints, 2)
     found = [(r.doc_id, r.fingerprint % 2**64, r.component_id) for r in simhash.near_duplicates(odd_docs, 3, 2).collect()]
-    assert sorted(found) == sorted((doc, prints[doc], roots[doc]) for doc, *_ in odd_rows)
+    assert Counter(found) == Counter((doc, prints[doc], roots[doc]) for doc, *_ in odd_rows)
 
 
 def test_links_reach_over_tiles(spark):
