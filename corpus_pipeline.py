@@ -2,7 +2,8 @@
 
 ``run(spark, folder)`` applies the stages in turn to the folder's documents.  Each
 stage reads what the one before it kept, written as Parquet below the session's
-checkpoint folder.
+checkpoint folder.  Rows that share a doc_id, a null one too, are one document: they
+stay or go together.
 """
 
 from __future__ import annotations
@@ -31,13 +32,13 @@ def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near-duplicates: the one with the smallest doc_id."""
-    return _keep(docs, simhash.near_duplicates(docs, shingle=3, radius=2).where("doc_id = component_id"))
+    return _keep(docs, simhash.near_duplicates(docs, shingle=3, radius=2).where("doc_id <=> component_id"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Each document as often as the mix of sources takes it."""
     copies = mixing.mix(docs).where("copies > 0").groupBy(F.col("doc_id").alias("_mixed_doc_id")).agg(F.max("copies").cast("int").alias("_mixed_copies"))
-    taken = docs.join(copies, F.col("doc_id") == F.col("_mixed_doc_id"))
+    taken = docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_mixed_doc_id")))
     return taken.select(*docs.columns, F.explode(F.sequence(F.lit(1), "_mixed_copies")).alias("_mixed_copy")).drop("_mixed_copy")
 
 
@@ -48,7 +49,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def _keep(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose doc_id is in ``chosen``."""
-    return docs.join(chosen.select(F.col("doc_id").alias("_kept_doc_id")), F.col("doc_id") == F.col("_kept_doc_id"), "left_semi")
+    return docs.join(chosen.select(F.col("doc_id").alias("_kept_doc_id")), F.col("doc_id").eqNullSafe(F.col("_kept_doc_id")), "left_semi")
 
 
 STAGES = [
