@@ -3,12 +3,28 @@
 from __future__ import annotations
 
 import re
+import sys
 from collections.abc import Iterator
-from functools import cached_property
+from functools import cache, cached_property
 
 import ahocorasick
 
 
+#: Characters whose simple case folding Python gives neither as full folding nor as lower case.
+_OTHER_FOLDS = {"\u1fd3": "\u0390", "\u1fe3": "\u03b0", "\ufb05": "\ufb06"}
+
+
+@cache
+def simple_folds() -> dict[int, str]:
+    """For ``str.translate``: each character that Unicode simple case folding changes, with its one-character result."""
+    folds = {}
+    for c in map(chr, range(sys.maxunicode + 1)):
+        folded = next((f for f in (_OTHER_FOLDS.get(c, c.casefold()), c.lower()) if len(f) == 1), c)
+        if folded != c:
+            folds[ord(c)] = folded
+    return folds
+
+
 class WordList:
     """Words in masking order, each in force always or from one time until another.
 
@@ -62,3 +78,25 @@ class WordList:
     def find(self, text: str | None, at: int = 0) -> list[str]:
         """The words in force at ``at`` that occur in ``text``, in masking order."""
         return [] if text is None else [word for word in self._candidates(text, at) if word in text]
+
+    @cached_property
+    def _folded(self) -> ahocorasick.Automaton:
+        """An automaton from case-folded words to the words that fold so."""
+        owners: dict[str, list[str]] = {}
+        for word in self.words:
+            owners.setdefault(word.translate(simple_folds()), []).append(word)
+        automaton = ahocorasick.Automaton()
+        for folded, words in owners.items():
+            automaton.add_word(folded, tuple(words))
+        automaton.make_automaton()
+        return automaton
+
+    def case_variants(self, text: str | None) -> list[tuple[str, str]]:
+        """Distinct (word, form): stretches of ``text`` that differ from a word in letter case only."""
+        if text is None:
+            return []
+        found = set()
+        for end, words in self._folded.iter(text.translate(simple_folds())):
+            form = text[end + 1 - len(words[0]) : end + 1]
+            found.update((word, form) for word in words if word != form)
+        return sorted(found)

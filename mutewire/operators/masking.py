@@ -25,6 +25,9 @@ from mutewire.scratch import fresh_path
 MAX_DICTIONARY_WORDS = 250_000
 MAX_DICTIONARY_CHARS = 4 << 20
 
+# Words found in another letter case, with the form in the text.
+VARIANTS = "array<struct<word: string, form: string>>"
+
 
 def word_lists(rows: DataFrame, order: list[str], mask: str = MASK, reverse: bool = False) -> Iterator[Broadcast]:
     """Broadcast word lists of bounded size that together hold ``rows`` in order.
@@ -70,6 +73,16 @@ def finder(words: Broadcast) -> Callable[..., Column]:
     return found.asNondeterministic()
 
 
+def variant_finder(words: Broadcast) -> Callable[..., Column]:
+    """A function of (text) that lists the words in it that are written in another letter case."""
+
+    @F.pandas_udf(VARIANTS)
+    def found(text: pd.Series) -> pd.Series:
+        return pd.Series([[{"word": w, "form": f} for w, f in words.value.case_variants(t)] for t in text], dtype=object)
+
+    return found.asNondeterministic()
+
+
 def apply_lists(df: DataFrame, lists: Iterator[Broadcast], step: Callable[[DataFrame, Broadcast], DataFrame]) -> DataFrame:
     """``df`` after ``step`` with each word list in turn, stored between two of them.
 
@@ -124,6 +137,16 @@ def find_distinct_words(df: DataFrame, words: DataFrame, text: str, name: str =
     return _find(df, word_lists(dictionary_entries(words).select("word").distinct(), ["word"]), text, name)
 
 
+def find_case_variants(df: DataFrame, words: DataFrame, text: str = "message", name: str = "variants") -> DataFrame:
+    """Adds ``name``: distinct (word, form) of dictionary words that ``text`` holds in another letter case.
+
+    A form equals its word, character by character, under Unicode simple case folding.
+    """
+    lists = word_lists(dictionary_entries(words).select("word").distinct(), ["word"])
+    start = df.withColumn(name, F.array().cast(VARIANTS))
+    return apply_lists(start, lists, lambda d, part: d.withColumn(name, F.concat(name, variant_finder(part)(text))))
+
+
 def word_hits(texts: DataFrame, words: DataFrame, text: str = "message") -> DataFrame:
     """Per distinct dictionary word: messages containing it and total occurrences.
 

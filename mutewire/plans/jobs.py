@@ -16,7 +16,8 @@ from mutewire.operators.asof import with_block_state
 from mutewire.operators.blocking import drop_blocked, lookup_blocked
 from mutewire.plans import moderation, reports
 from mutewire.plans.inputs import Inputs
-from mutewire.plans.writers import write_compacted
+from mutewire.plans.writers import publish_and_moderate as publish_then_moderate
+from mutewire.plans.writers import read_moderated, write_compacted
 from mutewire.plans.writers import write_moderated as write_records_of
 from mutewire.scratch import fresh_path
 from mutewire.sources import publish
@@ -284,6 +285,18 @@ def rule_change_impact(spark: SparkSession, folder: str) -> DataFrame:
     return reports.rule_change_impact(both)
 
 
+def unmasked_case_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Banned words that delivered messages still hold in another letter case."""
+    inputs = Inputs(spark, folder)
+    return reports.unmasked_case_variants(moderation.moderate(inputs.messages(), inputs.blocks(), inputs.words()), inputs.words())
+
+
+def moderation_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly delay between a delivered message's timestamp and the micro-batch that wrote it."""
+    inputs = Inputs(spark, folder)
+    return reports.moderation_latency(drop_blocked(inputs.messages(), inputs.blocks()), inputs.table("batch_log"))
+
+
 # --- log reports --------------------------------------------------------------
 
 def quarantine_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -395,6 +408,14 @@ def publish_banned_words(spark: SparkSession, folder: str) -> DataFrame:
     return _published(spark, publish.banned_word_records(words), "deprecated-words")
 
 
+def publish_and_moderate(spark: SparkSession, folder: str) -> DataFrame:
+    """Everything queued for publishing, published to empty logs and moderated, read back."""
+    inputs = Inputs(spark, folder)
+    tables = (inputs.table(name) for name in ("outbox", "block_lists", "banned_words"))
+    written = publish_then_moderate(spark, *tables, fresh_path(spark, "published"))
+    return read_moderated(spark, written).select("key", "author", "message", "recipient")
+
+
 # --- SQL statements of the same results, for DuckDB over the input tables -------
 # Each names a query above; tables are views under their own names.
 

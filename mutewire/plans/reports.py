@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from mutewire.functions.text import split_block_list
 from mutewire.operators.changelog import daily_activity, log_history
-from mutewire.operators.masking import find_distinct_words, mask_words
+from mutewire.operators.masking import find_case_variants, find_distinct_words, mask_words
 from mutewire.operators.prefix import bucket_width, prefix_max
 from mutewire.operators.records import distinct_records
 from mutewire.operators.rules import block_pairs, dictionary_entries, expand_block_lists
+from mutewire.scratch import stored
 
 # --- messages ------------------------------------------------------------
 
@@ -316,3 +317,35 @@ def rule_history(log: DataFrame, key_name: str, live: DataFrame, distinct_values
 def daily_rule_activity(block_log: DataFrame, word_log: DataFrame) -> DataFrame:
     """Per log and UTC day: sets, deletes and distinct keys touched."""
     return daily_activity(block_log, "blocks").unionByName(daily_activity(word_log, "words"))
+
+
+# --- service -------------------------------------------------------------
+
+
+def unmasked_case_variants(delivered: DataFrame, words: DataFrame) -> DataFrame:
+    """Per banned word and form in another letter case: how many delivered texts hold that form.
+
+    Masking is case-sensitive, so these forms reach recipients; each is what to ban next.
+    """
+    found = find_case_variants(delivered.select("message"), words).select(F.explode("variants").alias("found"))
+    return found.groupBy("found.word", "found.form").agg(F.count("*").alias("messages"))
+
+
+def moderation_latency(kept: DataFrame, batches: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per UTC hour: written and pending messages, and the delay from timestamp to writing in seconds.
+
+    ``batches`` has one row for each micro-batch and partition: ``end_offset``, the
+    last offset it covers, and ``written_at``.  A message was written by the
+    earliest batch that reached its offset.  Offsets are followed downwards, so
+    that is a running minimum, cut into offset ranges of bounded size.
+    """
+    micros = lambda c: F.unix_micros(F.col(c).cast("timestamp"))
+    messages = kept.select("partition", (-F.col("offset")).alias("down"), F.lit(1).alias("message"), "timestamp", F.lit(None).cast("bigint").alias("early"))
+    reached = batches.select("partition", -F.col("end_offset"), F.lit(0), F.lit(None).cast("timestamp"), -micros("written_at"))
+    both = stored(messages.union(reached), "latency")
+    delay = (-F.col("early") - micros("timestamp")) / 1e6
+    timed = prefix_max(both, ["partition"], "down", F.col("early"), "first_written", tiebreak=["message"]).where("message = 1")
+    timed = timed.withColumn("early", F.col("first_written")).select(F.window("timestamp", "1 hour")["start"].alias("window_start"), delay.alias("delay"))
+    quantiles = F.percentile_approx("delay", [0.5, 0.99], accuracy)
+    hours = timed.groupBy("window_start").agg(F.count("delay").alias("written"), F.count_if(F.col("delay").isNull()).alias("pending"), quantiles.alias("q"), F.max("delay").alias("max_delay"))
+    return hours.select("window_start", "written", "pending", F.col("q")[0].alias("p50_delay"), F.col("q")[1].alias("p99_delay"), "max_delay")

@@ -16,6 +16,7 @@ from mutewire.operators.changelog import compact_log, latest_by_key, text_log
 from mutewire.operators.records import decode_messages, quarantine, valid_messages
 from mutewire.operators.rules import block_table, word_table
 from mutewire.plans.moderation import moderate, moderate_asof
+from mutewire.sources import publish
 from mutewire.sources.commits import mark_commit, newest_commit
 from mutewire.sources.records import Location, read_records, write_records
 
@@ -230,3 +231,28 @@ def run_batch_moderation(
     else:
         kept = moderate(valid, block_table(blocks), word_table(words))
     write_moderated(kept, output)
+
+
+def publish_and_moderate(spark: SparkSession, outbox: DataFrame, block_lists: DataFrame, banned_words: DataFrame, root: str) -> str:
+    """Publishes queued messages and rules to empty logs below ``root`` and moderates them by all those rules.
+
+    Logs are the folders ``messages``, ``blocked-users`` and ``deprecated-words``; what
+    cannot be published or decoded goes to ``rejected/<log>`` with its reason.
+    A user's list is the one requested last, of equally late ones the greatest in
+    byte order.  Returns the folder of the moderated records.
+    """
+    log = lambda name: f"{root}/{name}"
+    write_records(publish.message_records(outbox), Location.files(log("messages")))
+    write_records(publish.block_list_records(block_lists, "requested_at"), Location.files(log("blocked-users")))
+    write_records(publish.banned_word_records(banned_words), Location.files(log("deprecated-words")))
+    publish.block_list_rejections(block_lists).write.mode("overwrite").parquet(log("rejected/blocked-users"))
+
+    text = lambda c: F.col(c).cast("string")
+    latest = F.max(F.struct("requested_at", text("value").alias("blocked")))["blocked"]
+    blocks = spark.read.parquet(log("blocked-users")).groupBy(text("key").alias("recipient")).agg(latest.alias("blocked"))
+    words = spark.read.parquet(log("deprecated-words")).select(text("key").alias("entry"), text("value").alias("word")).distinct()
+    place = [F.lit(None).cast(kind).alias(name) for name, kind in (("partition", "int"), ("offset", "bigint"), ("timestamp", "timestamp"))]
+    decoded = decode_messages(spark.read.parquet(log("messages")).select("key", "value", *place), keep_value=True, dedupe=False)
+    decoded.filter(F.col("error").isNotNull()).select("error", "value").write.mode("overwrite").parquet(log("rejected/messages"))
+    write_moderated(moderate(valid_messages(decoded), blocks, words), Location.files(log(MODERATED_TOPIC)))
+    return log(MODERATED_TOPIC)

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -35,3 +35,10 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 def fresh_path(spark: SparkSession, prefix: str) -> str:
     """A new, unused path below the scratch root."""
     return scratch_path(spark, f"{prefix}-{uuid.uuid4().hex}")
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new folder below the scratch root and read again, so it is computed once."""
+    path = fresh_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

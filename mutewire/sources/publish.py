@@ -36,8 +36,11 @@ def block_list_rejections(block_lists: DataFrame) -> DataFrame:
     return block_lists.withColumn("reason", reason).filter(F.col("reason").isNotNull())
 
 
-def block_list_records(block_lists: DataFrame) -> DataFrame:
-    """One upsert per valid request: key = user, value = the list joined by ';' as given."""
+def block_list_records(block_lists: DataFrame, *keep: str) -> DataFrame:
+    """One upsert per valid request: key = user, value = the list joined by ';' as given.
+
+    ``keep`` names columns of the request to keep beside them.
+    """
     ok = (
         F.col("user").isNotNull()
         & F.col("blocked_users").isNotNull()
@@ -46,6 +49,7 @@ def block_list_records(block_lists: DataFrame) -> DataFrame:
     return block_lists.filter(ok).select(
         F.encode("user", "UTF-8").alias("key"),
         F.encode(F.array_join("blocked_users", LIST_SEPARATOR), "UTF-8").alias("value"),
+        *keep,
     )
 
 

@@ -42,13 +42,14 @@ def _start(writer, checkpoint: str, available_now: bool, processing_time: str, n
 class BatchModerator:
     """The per-batch step of :func:`moderate_stream`: moderate a batch against the stored rules."""
 
-    def __init__(self, blocks: RuleStore, words: RuleStore, sink: Location, rules_path: str, quarantine_path: str | None, on_error: str):
+    def __init__(self, blocks: RuleStore, words: RuleStore, sink: Location, rules_path: str, quarantine_path: str | None, on_error: str, progress_path: str | None = None):
         self.blocks = blocks
         self.words = words
         self.sink = sink
         self.rules_path = rules_path
         self.quarantine_path = quarantine_path.rstrip("/") if quarantine_path else None
         self.on_error = on_error
+        self.progress_path = progress_path.rstrip("/") if progress_path else None
 
     def _rules(self, spark: SparkSession, batch_id: int) -> tuple[DataFrame, DataFrame]:
         """The rule tables of the batch's first attempt, whose versions are stored before anything is written."""
@@ -67,6 +68,9 @@ class BatchModerator:
             write_moderated(moderate(valid_messages(decoded, self.on_error), *self._rules(spark, batch_id)), target)
             if self.quarantine_path:
                 quarantine(decoded).write.mode("overwrite").parquet(f"{self.quarantine_path}/batch={batch_id}")
+            if self.progress_path:
+                reached = decoded.groupBy(F.lit(batch_id).cast("bigint").alias("batch_id"), "partition").agg(F.max("offset").alias("end_offset"))
+                reached.withColumn("written_at", F.current_timestamp()).write.mode("overwrite").parquet(f"{self.progress_path}/batch={batch_id}")
         finally:
             decoded.unpersist()
 
@@ -83,16 +87,19 @@ def moderate_stream(
     available_now: bool = False,
     processing_time: str = "5 seconds",
     name: str | None = None,
+    progress_path: str | None = None,
 ) -> StreamingQuery:
     """Starts continuous moderation of the message log into ``sink``, a topic or a folder.
 
     ``on_error="fail"`` stops the query at the first invalid record;
-    ``"tag"`` writes invalid records to ``quarantine_path`` when given.
+    ``"tag"`` writes invalid records to ``quarantine_path`` when given.  Each
+    finished batch's last offsets and time are added below ``progress_path``
+    when given, as :func:`mutewire.plans.reports.moderation_latency` reads them.
     """
     stream = read_records(spark, messages, streaming=True)
     if not messages.is_kafka:
         stream = stream.dropDuplicates(RECORD_ID)
-    step = BatchModerator(blocks, words, sink, f"{checkpoint}/rules-used", quarantine_path, on_error)
+    step = BatchModerator(blocks, words, sink, f"{checkpoint}/rules-used", quarantine_path, on_error, progress_path)
     return _start(stream.writeStream.foreachBatch(step), checkpoint, available_now, processing_time, name)
 
 

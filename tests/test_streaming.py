@@ -60,6 +60,18 @@ def test_stream_moderation_restart_and_copies(spark, scratch):
     assert got == rows_of(spark.createDataFrame([(1, "a", "* day"), (3, "b", "ok"), (4, "c", "so *")], "offset long, author string, message string"))
 
 
+def test_finished_batches_are_logged(spark, scratch):
+    stores = block_store(os.path.join(scratch, "b")), word_store(os.path.join(scratch, "w"))
+    progress = os.path.join(scratch, "progress")
+    step = BatchModerator(*stores, Location.files(os.path.join(scratch, "sink")), os.path.join(scratch, "rules"), None, "tag", progress)
+    step(messages(spark, [("a", "hi", "r", 1, 1), ("b", "yo", "r", 4, 2)]), 0)
+    step(messages(spark, [("a", "hi", "r", 7, 1)]), 1)
+    step(messages(spark, [("a", "hi", "r", 7, 1)]), 1)
+    log = spark.read.parquet(progress)
+    assert sorted((r.batch_id, r.partition, r.end_offset) for r in log.collect()) == [(0, 0, 4), (1, 0, 7)]
+    assert log.where("written_at is null").count() == 0
+
+
 def test_retried_batch_leaves_sink_unchanged(spark, scratch):
     blocks = block_store(os.path.join(scratch, "b"))
     words = word_store(os.path.join(scratch, "w"))
