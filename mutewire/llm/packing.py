@@ -24,6 +24,8 @@ from mutewire.llm.words import parts, split_words
 
 #: A worker forgets its tokenised words beyond this number.
 REMEMBERED_WORDS = 500_000
+#: Words tokenised at once; the tokenizer's own results take far more memory than the ids.
+ENCODED_WORDS = 4_000
 
 
 class WordTokenizer:
@@ -47,10 +49,14 @@ class WordTokenizer:
         self.ids, self.begins = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
     def _learn(self, words: list[str]) -> None:
-        encoded = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
         self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(e.ids for e in encoded), np.uint32)])
-        self.begins = np.concatenate([self.begins, self.begins[-1] + np.cumsum(np.fromiter(map(len, encoded), np.int64, len(encoded)))])
+        ids, lengths = [self.ids], []
+        for i in range(0, len(words), ENCODED_WORDS):
+            encoded = self.tokenizer.encode_batch_fast(words[i : i + ENCODED_WORDS], add_special_tokens=False)
+            ids.append(np.fromiter(chain.from_iterable(e.ids for e in encoded), np.uint32))
+            lengths += map(len, encoded)
+        self.ids = np.concatenate(ids)
+        self.begins = np.concatenate([self.begins, self.begins[-1] + np.cumsum(np.array(lengths, np.int64))])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts one after another, and where each text begins (one more for the end)."""
