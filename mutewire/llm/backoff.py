@@ -22,30 +22,40 @@ from mutewire.llm.words import parts
 DISCOUNT = 0.4
 
 
-def token_pairs(docs: DataFrame, tokenizer_path: str, doc_id: str, text: str) -> tuple[DataFrame, int]:
-    """(doc_id, pair, uses) of each document's distinct pairs, and the base of the pair's code.
+def token_pairs(docs: DataFrame, tokenizer_path: str, doc_id: str, text: str) -> tuple[DataFrame, DataFrame, int]:
+    """(doc_id, pair, uses) of each document's distinct pairs, (pair, uses) to be summed, and the base of the pair's code.
 
     A pair's code is first token times base plus second token; base - 1 stands
-    before a document's first token.
+    before a document's first token.  The second table has each pair once for
+    some megabytes of text.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         definition = file.read()
     base = word_tokenizer(definition).tokenizer.get_vocab_size() + 1
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
-    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
         tokenizer = word_tokenizer(shared.value)
         for batch in parts(batches, 1):
             ids, begins = tokenizer.encode(batch.column(1))
             before = np.concatenate([[base - 1], ids[:-1]]).astype(np.int64)[: len(ids)]
             before[begins[:-1][np.diff(begins) > 0]] = base - 1
+            yield batch, before * base + ids, begins
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, codes, _ in encoded(batches):
+            pair, uses = np.unique(codes, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(uses.astype(np.int32))], ["pair", "uses"])
+
+    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, codes, begins in encoded(batches):
             owner = np.repeat(np.arange(len(batch)), np.diff(begins))
-            found, uses = np.unique(owner * base**2 + before * base + ids, return_counts=True)
+            found, uses = np.unique(owner * base**2 + codes, return_counts=True)
             owner, pair = np.divmod(found, base**2)
             yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(owner)), pa.array(pair), pa.array(uses.astype(np.int32))], ["doc_id", "pair", "uses"])
 
     rows = docs.select(F.col(doc_id).cast("long"), F.col(text).cast("string"))
-    return rows.mapInArrow(explode, "doc_id long, pair long, uses int"), base
+    return rows.mapInArrow(explode, "doc_id long, pair long, uses int"), rows.mapInArrow(count, "pair long, uses int"), base
 
 
 def score_documents(docs: DataFrame, tokenizer_path: str, discount: float = DISCOUNT, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -55,8 +65,8 @@ def score_documents(docs: DataFrame, tokenizer_path: str, discount: float = DISC
     is null or has no tokens gets 0 tokens, log_score 0 and no perplexity.  Rows that repeat a
     doc_id, a null one too, are scored as one document.
     """
-    pairs, base = token_pairs(docs, tokenizer_path, doc_id, text)
-    counts = store(pairs.groupBy("pair").agg(F.sum("uses").alias("count")), "pairs")
+    pairs, counted, base = token_pairs(docs, tokenizer_path, doc_id, text)
+    counts = store(counted.groupBy("pair").agg(F.sum("uses").alias("count")), "pairs")
     first, second = F.floor(F.col("pair") / base), F.col("pair") % base
     # One row for each token of the vocabulary at most.
     contexts = F.broadcast(counts.groupBy(first.alias("first")).agg(F.sum("count").alias("first_count")))
