@@ -20,6 +20,8 @@ from mutewire.llm.packing import word_tokenizer
 from mutewire.llm.words import parts
 
 DISCOUNT = 0.4
+#: Texts are exploded together up to about so many bytes; sorting their pairs takes many times that.
+PART_BYTES = 2 << 20
 
 
 def token_pairs(docs: DataFrame, tokenizer_path: str, doc_id: str, text: str) -> tuple[DataFrame, DataFrame, int]:
@@ -36,7 +38,7 @@ def token_pairs(docs: DataFrame, tokenizer_path: str, doc_id: str, text: str) ->
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
         tokenizer = word_tokenizer(shared.value)
-        for batch in parts(batches, 1):
+        for batch in parts(batches, 1, PART_BYTES):
             ids, begins = tokenizer.encode(batch.column(1))
             before = np.concatenate([[base - 1], ids[:-1]]).astype(np.int64)[: len(ids)]
             before[begins[:-1][np.diff(begins) > 0]] = base - 1

@@ -15,10 +15,10 @@ LONGEST_WORD = 24
 PART_BYTES = 6 << 20
 
 
-def parts(batches: Iterable[pa.RecordBatch], column: int) -> Iterator[pa.RecordBatch]:
-    """The batches, cut where the texts in ``column`` pass another ``PART_BYTES``."""
+def parts(batches: Iterable[pa.RecordBatch], column: int, size: int = PART_BYTES) -> Iterator[pa.RecordBatch]:
+    """The batches, cut where the texts in ``column`` pass another ``size`` bytes."""
     for batch in batches:
-        filled = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy().astype(np.int64)) // PART_BYTES
+        filled = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy().astype(np.int64)) // size
         cuts = [0, *(np.flatnonzero(np.diff(filled)) + 1).tolist(), len(batch)]
         for start, end in zip(cuts, cuts[1:]):
             yield batch.slice(start, end - start)
