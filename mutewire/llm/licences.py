@@ -2,12 +2,14 @@
 
 A text is brought to a canonical form that forgets case, punctuation, white
 space, copyright lines, list marks and equivalent spellings.  Its digest is then
-joined with the digests of known licences and notices.  The same is done for each
-line of a document, so a one-line notice is found in any text.
+joined with the digests of known licences and notices; titles above a licence
+don't count.  The same is done for each line of a document, so a one-line notice
+is found in any text.
 """
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
@@ -37,6 +39,37 @@ NOTICES = {
     "SPDX-License-Identifier: GPL-3.0-only": "GPL-3.0-only",
 }
 
+#: Lines that stand above a licence's text in some copies and not in others, also with "The" before them.
+TITLES = [
+    "License",
+    "MIT License",
+    "MIT License (MIT)",
+    "MIT License (Expat)",
+    "Expat License",
+    "ISC License",
+    "ISC License (ISC)",
+    "ISC License (ISCL)",
+    "BSD License",
+    "BSD 2-Clause License",
+    "BSD 2-Clause \"Simplified\" License",
+    "2-Clause BSD License",
+    "Simplified BSD License",
+    "FreeBSD License",
+    "BSD 3-Clause License",
+    "BSD 3-Clause \"New\" or \"Revised\" License",
+    "3-Clause BSD License",
+    "New BSD License",
+    "Revised BSD License",
+    "Modified BSD License",
+    "BSD Zero Clause License",
+    "BSD 0-Clause License",
+    "Zero-Clause BSD",
+    "Zero-Clause BSD License",
+    "Unlicense",
+    "zlib License",
+    "zlib/libpng License",
+]
+
 _COPYRIGHT_LINE = r"(?m)^[^\p{L}\p{N}\n]*(?:copyright\s*(?:\(c\)|©|[<\[(]?\s*(?:\d{4}|year|yyyy))|(?:\(c\)|©)\s*\d{4}|all rights reserved)[^\n]*"
 _LIST_MARK = r"(?m)^[ \t]*(?:\d{1,2}[.)]|\(?[a-z][.)]|[*-])[ \t]+"
 #: Letters that differ between spellings (licence, license; authorise, authorize; favour, favor).
@@ -45,6 +78,14 @@ _SPELLINGS = ("czu", "ss")
 _EQUAL_WORDS = {"&": " and ", "https": "http", "copyright owner": "copyright holder"}
 
 
+def _title_lines() -> str:
+    """A pattern for the titles at the start of a canonical text that goes on after them."""
+    old, new = _SPELLINGS
+    spelled = str.maketrans(old[: len(new)], new, old[len(new) :])
+    the, *titles = (re.sub(r"[\W_]+", "", title.lower()).translate(spelled) for title in ["The", *TITLES])
+    return rf"\A\n*(?:(?:{the})?(?:{'|'.join(titles)})\n+)+(?=[^\n])"
+
+
 def canonical(text: Column) -> Column:
     """Canonical form of a text, its line breaks kept."""
     form = F.regexp_replace(F.regexp_replace(F.lower(text), _COPYRIGHT_LINE, ""), _LIST_MARK, "")
@@ -54,8 +95,9 @@ def canonical(text: Column) -> Column:
 
 
 def _digests(form: Column) -> Column:
-    """Digests of a canonical text as a whole, first, and of each of its lines."""
-    return F.transform(F.concat(F.array(F.replace(form, F.lit("\n"), F.lit(""))), F.split(form, "\n")), lambda part: F.when(part != "", F.sha2(part, 256)))
+    """Digests of a canonical text as a whole without titles, first, and of each of its lines."""
+    whole = F.replace(F.regexp_replace(form, _title_lines(), ""), F.lit("\n"), F.lit(""))
+    return F.transform(F.concat(F.array(whole), F.split(form, "\n")), lambda part: F.when(part != "", F.sha2(part, 256)))
 
 
 def known_licences(spark: SparkSession) -> DataFrame:

@@ -16,6 +16,24 @@ def test_known_texts_in_other_spellings(spark, make_docs):
     assert {i: found[i].licence for i, *_ in rows} == {i: name for i, _, name, _ in rows}
 
 
+def test_usual_files_with_titles(spark, make_docs):
+    owner = "Copyright (c) 2020, Some Body"
+    titled = [
+        (f"MIT License\n\n{owner}\n\n", "MIT"),
+        (f"# The MIT License (MIT)\n\n{owner}\n\n", "MIT"),
+        (f"{owner}\n\nLicence\n=======\nThe MIT Licence\n---\n", "MIT"),
+        (f"ISC License\n\n{owner}\n\n", "ISC"),
+        (f"BSD 2-Clause License\n\n{owner}\nAll rights reserved.\n\n", "BSD-2-Clause"),
+        (f"BSD 3-Clause License\n\n{owner}\n\n", "BSD-3-Clause"),
+        (f"BSD Zero Clause License\n\n{owner}\n\n", "0BSD"),
+        (f"zlib License\n\n{owner}\n\n", "Zlib"),
+    ]
+    rows = [(i, head + (licences.TEXTS / f"{name}.txt").read_text(), name, None) for i, (head, name) in enumerate(titled)]
+    rows += [(50, "MIT License", None, None), (51, "MIT License for friends only\n" + (licences.TEXTS / "MIT.txt").read_text(), None, None)]
+    found = {r.doc_id: r.licence for r in licences.scan_licences(make_docs(rows), licences.known_licences(spark)).collect()}
+    assert found == {i: name for i, _, name, _ in rows}
+
+
 def test_notices_in_lines(make_docs, spark):
     rows = [(1, "some text\nRELEASED under the M.I.T. Licence\nmore\nLicensed under CC BY-NC 4.0.", None, None), (2, "Released under the MIT License.", None, None), (3, "It was released under the MIT License.", None, None)]
     found = {r.doc_id: (r.licence, r.notices) for r in licences.scan_licences(make_docs(rows), licences.known_licences(spark)).collect()}
