@@ -68,8 +68,40 @@ TITLES = [
     "Unlicense",
     "zlib License",
     "zlib/libpng License",
+    "Apache License",
+    "Apache License 2.0",
+    "Apache License, Version 2.0",
+    "Version 2.0, January 2004",
+    "http://www.apache.org/licenses/",
+    "GNU General Public License",
+    "GNU Library General Public License",
+    "GNU Lesser General Public License",
+    "GNU Free Documentation License",
+    "Version 1, February 1989",
+    "Version 2, June 1991",
+    "Version 2.1, February 1999",
+    "Version 3, 29 June 2007",
+    "Version 1.2, November 2002",
+    "Version 1.3, 3 November 2008",
+    "Mozilla Public License",
+    "Mozilla Public License 2.0",
+    "Mozilla Public License Version 1.1",
+    "Mozilla Public License Version 2.0",
+    "Version 1.1",
+    "Version 2.0",
+    "Creative Commons Legal Code",
+    "CC0 1.0 Universal",
+    "Artistic License",
 ]
 
+#: After this line some licences tell how to apply them, which many copies leave out.
+_LAST_TERM = "END OF TERMS AND CONDITIONS"
+#: The Free Software Foundation's address, and those in older copies of its licences.
+_ADDRESS = r"51 Franklin St(?:reet)?, Fifth Floor, Boston,? MA\s+02110-1301,?\s+USA"
+_OLD_ADDRESSES = ["59 Temple Place, Suite 330, Boston, MA 02111-1307 USA", "675 Mass Ave, Cambridge, MA 02139, USA"]
+#: Words of licences, and what other copies of the same licences have there.
+_OTHER_WORDS = {"Lesser": "Library", "licenses/why-not-lgpl": "philosophy/why-not-lgpl", "and/or distribute": "and distribute"}
+
 _COPYRIGHT_LINE = r"(?m)^[^\p{L}\p{N}\n]*(?:copyright\s*(?:\(c\)|©|[<\[(]?\s*(?:\d{4}|year|yyyy))|(?:\(c\)|©)\s*\d{4}|all rights reserved)[^\n]*"
 _LIST_MARK = r"(?m)^[ \t]*(?:\d{1,2}[.)]|\(?[a-z][.)]|[*-])[ \t]+"
 #: Letters that differ between spellings (licence, license; authorise, authorize; favour, favor).
@@ -100,9 +132,23 @@ def _digests(form: Column) -> Column:
     return F.transform(F.concat(F.array(whole), F.split(form, "\n")), lambda part: F.when(part != "", F.sha2(part, 256)))
 
 
+def usual_forms(text: str) -> list[str]:
+    """A licence's text as its copies have it: with any of the addresses and words, and with or without what follows the terms."""
+    forms = {text, *(re.sub(_ADDRESS, address, text) for address in _OLD_ADDRESSES)}
+    for word, other in _OTHER_WORDS.items():
+        forms |= {form.replace(word, other) for form in forms}
+    for form in list(forms):
+        terms, mark, _ = form.partition(_LAST_TERM)
+        forms |= {terms, terms + mark}
+    return sorted(forms)
+
+
 def known_licences(spark: SparkSession) -> DataFrame:
-    """(licence, text) of the licences and notices that come with the library."""
-    texts = [(path.stem, path.read_text(encoding="utf-8")) for path in sorted(TEXTS.glob("*.txt"))]
+    """(licence, text) of the licences and notices that come with the library, each text in its usual forms.
+
+    A licence's text doesn't say whether later versions may be chosen, so it counts as that version only.
+    """
+    texts = [(path.stem, form) for path in sorted(TEXTS.glob("*.txt")) for form in usual_forms(path.read_text(encoding="utf-8"))]
     return spark.createDataFrame(texts + [(licence, notice) for notice, licence in NOTICES.items()], "licence string, text string")
 
 

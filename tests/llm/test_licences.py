@@ -34,6 +34,21 @@ def test_usual_files_with_titles(spark, make_docs):
     assert found == {i: name for i, _, name, _ in rows}
 
 
+def test_long_licences(spark, make_docs):
+    names = ["Apache-2.0", "CC0-1.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "LGPL-3.0-only", "MPL-2.0"]
+    rows = [(i, (licences.TEXTS / f"{name}.txt").read_text(), name, None) for i, name in enumerate(names)]
+    apache, gpl = rows[0][1], rows[2][1]
+    rows += [
+        (20, apache.replace("[yyyy] [name of copyright owner]", "2020 Some Body"), "Apache-2.0", None),
+        (21, apache[: apache.index("   APPENDIX")], "Apache-2.0", None),
+        (22, gpl.replace("51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA", "59 Temple Place, Suite 330, Boston, MA  02111-1307  USA"), "GPL-2.0-only", None),
+        (23, apache[: len(apache) // 2], None, None),
+        (24, apache + gpl, None, None),
+    ]
+    found = {r.doc_id: r.licence for r in licences.scan_licences(make_docs(rows), licences.known_licences(spark)).collect()}
+    assert found == {i: name for i, _, name, _ in rows}
+
+
 def test_notices_in_lines(make_docs, spark):
     rows = [(1, "some text\nRELEASED under the M.I.T. Licence\nmore\nLicensed under CC BY-NC 4.0.", None, None), (2, "Released under the MIT License.", None, None), (3, "It was released under the MIT License.", None, None)]
     found = {r.doc_id: (r.licence, r.notices) for r in licences.scan_licences(make_docs(rows), licences.known_licences(spark)).collect()}
