@@ -2,13 +2,14 @@
 
 ``run(spark, folder)`` applies the stages in turn to the folder's documents.  Each
 stage reads what the one before it kept, written as Parquet below the session's
-checkpoint folder.  Rows that share a doc_id, a null one too, are one document: they
-stay or go together.
+checkpoint folder.  Every row is a document of its own, also if it shares its doc_id
+with others or has none: of rows that came twice, one stays.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from mutewire.llm import exact, language, mixing, packing, simhash
 from mutewire.llm.components import store
@@ -19,27 +20,31 @@ from mutewire.llm.sampling import learnable
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose text is in one of the labelled languages; those without any letter go."""
     model = language.fit_languages(docs.where(learnable()), tokenizer_file("piece_bpe_32k.model"))
-    known = language.identify(docs, model).where(F.col("lang_pred") != language.UNKNOWN)
-    return _keep(docs, known)
+    rows = _with_rows(docs)
+    known = language.identify(rows, model, doc_id="_row").where(F.col("lang_pred") != language.UNKNOWN)
+    return _keep(rows, known.select("doc_id"))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of equal texts: the one with the largest doc_id."""
     arrived = F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 1
-    classes = exact.add_batch(exact.build_snapshot(docs.where(~arrived)), docs.where(arrived))
-    return _keep(docs, classes.select(F.col("keep_id").alias("doc_id")))
+    rows = _with_rows(docs, null_first=True)
+    classes = exact.add_batch(exact.build_snapshot(rows.where(~arrived), doc_id="_row"), rows.where(arrived), doc_id="_row")
+    return _keep(rows, classes.select("keep_id"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near-duplicates: the one with the smallest doc_id."""
-    return _keep(docs, simhash.near_duplicates(docs, shingle=3, radius=2).where("doc_id <=> component_id"))
+    rows = _with_rows(docs)
+    return _keep(rows, simhash.near_duplicates(rows, shingle=3, radius=2, doc_id="_row").where("doc_id <=> component_id").select("doc_id"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Each document as often as the mix of sources takes it."""
-    copies = mixing.mix(docs).where("copies > 0").groupBy(F.col("doc_id").alias("_mixed_doc_id")).agg(F.max("copies").cast("int").alias("_mixed_copies"))
-    taken = docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_mixed_doc_id")))
-    return taken.select(*docs.columns, F.explode(F.sequence(F.lit(1), "_mixed_copies")).alias("_mixed_copy")).drop("_mixed_copy")
+    rows = _with_rows(docs)
+    copies = mixing.mix(rows, doc_id="_row").where("copies > 0").select(*_place("doc_id"), F.col("copies").cast("int").alias("_copies"))
+    taken = _at_place(rows, copies, "inner")
+    return taken.select(*docs.columns, F.explode(F.sequence(F.lit(1), "_copies")).alias("_copy")).drop("_copy")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -47,9 +52,32 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     return packing.pack(docs, tokenizer_file("word_bpe_49k.json"), end_id=2)
 
 
-def _keep(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose doc_id is in ``chosen``."""
-    return docs.join(chosen.select(F.col("doc_id").alias("_kept_doc_id")), F.col("doc_id").eqNullSafe(F.col("_kept_doc_id")), "left_semi")
+def _with_rows(docs: DataFrame, null_first: bool = False) -> DataFrame:
+    """``docs`` with ``_row``, which orders rows by doc_id and tells all of them apart by their places in the stored files.
+
+    ``docs`` is a Parquet table as it was read; anything that isn't read from files is stored first.
+    """
+    group = F.col("doc_id").isNotNull() if null_first else F.col("doc_id").isNull()
+    row = F.struct(group.alias("group"), F.col("doc_id").cast("long").alias("doc_id"), F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place"))
+    try:
+        return docs.withColumn("_row", row)
+    except AnalysisException:
+        return store(docs, "rows").withColumn("_row", row)
+
+
+def _place(row: str) -> list[Column]:
+    """Where a row lies in the stored files."""
+    return [F.col(f"{row}.file").alias("_file"), F.col(f"{row}.place").alias("_place")]
+
+
+def _at_place(rows: DataFrame, chosen: DataFrame, how: str) -> DataFrame:
+    """``rows`` joined with ``chosen`` (_file, _place, ...) by their places."""
+    return rows.join(chosen, (F.col("_row.file") == F.col("_file")) & (F.col("_row.place") == F.col("_place")), how)
+
+
+def _keep(rows: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The rows that the only column of ``chosen`` names."""
+    return _at_place(rows, chosen.select(*_place(chosen.columns[0])), "left_semi").drop("_row")
 
 
 STAGES = [

@@ -1,8 +1,9 @@
-"""Connected components of links held in Spark tables."""
+"""What several corpus operators share: stored tables, ids, and connected components of links."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql.types import StructType
 
 from mutewire.scratch import fresh_path
 
@@ -14,6 +15,12 @@ def store(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def identity(docs: DataFrame, doc_id: str) -> Column:
+    """The id of each row: a whole number, or a struct as it is, which can tell rows with one number apart."""
+    kind = docs.select(F.col(doc_id)).schema[0].dataType
+    return F.col(doc_id) if isinstance(kind, StructType) else F.col(doc_id).cast("long")
+
+
 def connected(links: DataFrame) -> DataFrame:
     """(node, root) of every node of ``links`` (a, b) that isn't its component's smallest.
 

@@ -14,7 +14,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 
-from mutewire.llm.components import store
+from mutewire.llm.components import identity, store
 from mutewire.llm.fuse import FuseFilter
 
 #: Distinct texts that share one filter.
@@ -32,7 +32,7 @@ class Snapshot:
 
 def _texts(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     """Rows with the SHA-256 digest and a second, independent hash of the text; null counts as empty."""
-    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
+    rows = docs.select(identity(docs, doc_id).alias("doc_id"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
     return rows.withColumns({"digest": F.sha2("text", 256), "mark": F.xxhash64("text")})
 
 

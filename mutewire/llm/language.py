@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 from sentencepiece import SentencePieceProcessor
 
+from mutewire.llm.components import identity
 from mutewire.llm.sampling import per_class
 from mutewire.llm.words import Words, letter_words, parts
 
@@ -184,5 +185,5 @@ def identify(docs: DataFrame, model: LanguageModel, doc_id: str = "doc_id", text
             languages, scores = shared.value.predict(batch.column(1))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(languages, pa.string()), pa.array(scores)], ["doc_id", "lang_pred", "score"])
 
-    rows = docs.select(F.col(doc_id).cast("long"), F.col(text).cast("string"))
-    return rows.mapInArrow(predict, "doc_id long, lang_pred string, score double")
+    rows = docs.select(identity(docs, doc_id), F.col(text).cast("string"))
+    return rows.mapInArrow(predict, f"doc_id {rows.schema[0].dataType.simpleString()}, lang_pred string, score double")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from mutewire.llm.components import store
+from mutewire.llm.components import identity, store
 
 #: A document may be taken so many times at most.
 MOST_COPIES = 3
@@ -44,7 +44,7 @@ def mix(docs: DataFrame, seed: int = 0, doc_id: str = "doc_id", text: str = "tex
     row; ``size * copies`` adds up to about the source's target.  The same rows
     and seed give the same copies.  A source without words keeps each row once.
     """
-    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.coalesce(F.regexp_count(F.col(text).cast("string"), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long").alias("size"), F.col(source).cast("string").alias("source"))
+    rows = docs.select(identity(docs, doc_id).alias("doc_id"), F.coalesce(F.regexp_count(F.col(text).cast("string"), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long").alias("size"), F.col(source).cast("string").alias("source"))
     order = ["source", "size", "doc_id"]
     placed = store(rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("at", F.monotonically_increasing_id()), "sizes")
     # One row for each source, and for each source and task that sorted some of it.

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 from xxhash import xxh64_intdigest
 
-from mutewire.llm.components import connected, store
+from mutewire.llm.components import connected, identity, store
 
 _SEED = 42
 #: Hashes whose bits are counted at once.
@@ -47,7 +47,8 @@ def fingerprints(docs: DataFrame, shingle: int, doc_id: str = "doc_id", text: st
             found = np.array([fingerprint(t, shingle) for t in batch.column(1).to_pylist()], np.uint64)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.view(np.int64))], ["doc_id", "fingerprint"])
 
-    return docs.select(F.col(doc_id).cast("long"), F.col(text).cast("string").cast("binary")).mapInArrow(prints, "doc_id long, fingerprint long")
+    rows = docs.select(identity(docs, doc_id), F.col(text).cast("string").cast("binary"))
+    return rows.mapInArrow(prints, f"doc_id {rows.schema[0].dataType.simpleString()}, fingerprint long")
 
 
 def _spanning(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
