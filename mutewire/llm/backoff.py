@@ -1,86 +1,106 @@
 """Language-model scores of documents by stupid backoff over the corpus's own n-grams.
 
-Counts of token pairs lie in a table partitioned by the pair's hash.  Every
-document is exploded into its distinct pairs, joined with that table and summed.
-A pair that other documents hold scores its share among all pairs with the same
-first token; another one backs off to the second token's share of all tokens,
-times a fixed discount.
+Counts of n-grams lie in one table for each length, partitioned by hash.  The
+table of the longest also gets what each one's endings score.  Every document is
+exploded into its distinct n-grams, joined with that table and summed.  An n-gram
+that other documents hold scores its share among all with the same tokens before
+the last; another one backs off to its ending without the first token, times a
+fixed discount, down to the last token's share of all tokens.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from mutewire.llm.components import store
 from mutewire.llm.packing import word_tokenizer
 from mutewire.llm.words import parts
 
 DISCOUNT = 0.4
-#: Texts are exploded together up to about so many bytes; sorting their pairs takes many times that.
+#: Texts are exploded together up to about so many bytes; sorting their n-grams takes many times that.
 PART_BYTES = 2 << 20
 
 
-def token_pairs(docs: DataFrame, tokenizer_path: str, doc_id: str, text: str) -> tuple[DataFrame, DataFrame, int]:
-    """(doc_id, pair, uses) of each document's distinct pairs, (pair, uses) to be summed, and the base of the pair's code.
+def token_grams(docs: DataFrame, tokenizer_path: str, order: int, doc_id: str, text: str) -> tuple[DataFrame, DataFrame, int]:
+    """(doc_id, gram, uses_2, ...) of each document's distinct n-grams, (gram, uses) to be summed, and the base of the code.
 
-    A pair's code is first token times base plus second token; base - 1 stands
-    before a document's first token.  The second table has each pair once for
-    some megabytes of text.
+    An n-gram of ``order`` tokens is a number whose digits to that base are the
+    tokens; base - 1 stands before a document's first token.  ``uses_k`` counts
+    the n-gram's last k tokens in the document.  The second table has each n-gram
+    once for some megabytes of text.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         definition = file.read()
     base = word_tokenizer(definition).tokenizer.get_vocab_size() + 1
+    if order < 2 or base**order >= 1 << 63:
+        raise ValueError(f"order must be from 2 to {int(63 / math.log2(base))} for this tokenizer")
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
         tokenizer = word_tokenizer(shared.value)
         for batch in parts(batches, 1, PART_BYTES):
             ids, begins = tokenizer.encode(batch.column(1))
-            before = np.concatenate([[base - 1], ids[:-1]]).astype(np.int64)[: len(ids)]
-            before[begins[:-1][np.diff(begins) > 0]] = base - 1
-            yield batch, before * base + ids, begins
+            place = np.arange(len(ids)) - np.repeat(begins[:-1], np.diff(begins))
+            codes = ids.astype(np.int64)
+            for back in range(1, order):
+                before = np.full(len(ids), base - 1, np.int64)
+                inside = np.flatnonzero(place >= back)
+                before[inside] = ids[inside - back]
+                codes += before * base**back
+            yield batch, codes, begins
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, codes, _ in encoded(batches):
-            pair, uses = np.unique(codes, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(uses.astype(np.int32))], ["pair", "uses"])
+            gram, uses = np.unique(codes, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(gram), pa.array(uses.astype(np.int32))], ["gram", "uses"])
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, codes, begins in encoded(batches):
+            grams, number = np.unique(codes, return_inverse=True)
             owner = np.repeat(np.arange(len(batch)), np.diff(begins))
-            found, uses = np.unique(owner * base**2 + codes, return_counts=True)
-            owner, pair = np.divmod(found, base**2)
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(owner)), pa.array(pair), pa.array(uses.astype(np.int32))], ["doc_id", "pair", "uses"])
-
+            found, uses = np.unique(owner * max(1, len(grams)) + number, return_counts=True)
+            owner, number = np.divmod(found, max(1, len(grams)))
+            own = [uses]
+            for size in range(order - 1, 1, -1):
+                endings, ending = np.unique(grams % base**size, return_inverse=True)
+                _, group = np.unique(owner * max(1, len(endings)) + ending[number], return_inverse=True)
+                own.insert(0, np.bincount(group, uses)[group])
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(owner)), pa.array(grams[number]), *(pa.array(u.astype(np.int32)) for u in own)], ["doc_id", "gram", *names])
+
+    names = [f"uses_{size}" for size in range(2, order + 1)]
     rows = docs.select(F.col(doc_id).cast("long"), F.col(text).cast("string"))
-    return rows.mapInArrow(explode, "doc_id long, pair long, uses int"), rows.mapInArrow(count, "pair long, uses int"), base
+    return rows.mapInArrow(explode, ", ".join(["doc_id long, gram long", *(f"{n} int" for n in names)])), rows.mapInArrow(count, "gram long, uses int"), base
 
 
-def score_documents(docs: DataFrame, tokenizer_path: str, discount: float = DISCOUNT, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def score_documents(docs: DataFrame, tokenizer_path: str, discount: float = DISCOUNT, doc_id: str = "doc_id", text: str = "text", order: int = 2) -> DataFrame:
     """(doc_id, tokens, log_score, perplexity) for every doc_id of ``docs``.
 
-    ``log_score`` sums the natural logarithm of each token's score.  A text that
-    is null or has no tokens gets 0 tokens, log_score 0 and no perplexity.  Rows that repeat a
-    doc_id, a null one too, are scored as one document.
+    ``order`` is the length of the longest n-grams.  ``log_score`` sums the natural
+    logarithm of each token's score.  A text that is null or has no tokens gets 0
+    tokens, log_score 0 and no perplexity.  Rows that repeat a doc_id, a null one
+    too, are scored as one document.
     """
-    pairs, counted, base = token_pairs(docs, tokenizer_path, doc_id, text)
-    counts = store(counted.groupBy("pair").agg(F.sum("uses").alias("count")), "pairs")
-    first, second = F.floor(F.col("pair") / base), F.col("pair") % base
-    # One row for each token of the vocabulary at most.
-    contexts = F.broadcast(counts.groupBy(first.alias("first")).agg(F.sum("count").alias("first_count")))
-    tokens = F.broadcast(counts.groupBy(second.alias("second")).agg(F.sum("count").alias("second_count")))
+    grams, counted, base = token_grams(docs, tokenizer_path, order, doc_id, text)
+    counts = store(counted.groupBy("gram").agg(F.sum("uses").alias("count")), "grams")
     total = counts.agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
-    table = (
-        counts.join(contexts, first == contexts["first"])
-        .join(tokens, second == tokens["second"])
-        .select("pair", "count", F.log(F.col("count") / F.col("first_count")).alias("seen"), F.log(F.lit(discount) * F.col("second_count") / F.lit(total)).alias("unseen"))
-    )
-    value = F.when(F.col("count") > F.col("uses"), F.col("seen")).otherwise(F.col("unseen"))
-    sums = pairs.join(table, "pair").groupBy("doc_id").agg(F.sum("uses").alias("tokens"), F.sum(value * F.col("uses")).alias("log_score"))
+    # One row for each token of the vocabulary at most.
+    table = F.broadcast(counts.groupBy((F.col("gram") % base).alias("ending")).agg(F.log(F.sum("count") / F.lit(total)).alias("share_1")))
+    value = F.col("share_1") + (order - 1) * math.log(discount)
+    for size in range(2, order + 1):
+        sized = counts if size == order else counts.groupBy((F.col("gram") % base**size).alias("gram")).agg(F.sum("count").alias("count"))
+        # As many rows at most as the vocabulary has tokens.
+        same_start = Window.partitionBy(F.expr(f"gram div {base}"))
+        sized = sized.select("gram", F.col("count").alias(f"count_{size}"), F.log(F.col("count") / F.sum("count").over(same_start)).alias(f"share_{size}"))
+        table = sized.join(table, F.col("gram") % base ** (size - 1) == F.col("ending")).drop("ending")
+        table = table if size == order else table.withColumnRenamed("gram", "ending")
+        value = F.when(F.col(f"count_{size}") > F.col(f"uses_{size}"), F.col(f"share_{size}") + (order - size) * math.log(discount)).otherwise(value)
+    uses = F.col(f"uses_{order}")
+    sums = grams.join(table, "gram").groupBy("doc_id").agg(F.sum(uses).alias("tokens"), F.sum(value * uses).alias("log_score"))
     every = docs.select(F.col(doc_id).cast("long").alias("doc_id")).distinct()
     return every.join(sums.withColumnRenamed("doc_id", "scored"), F.col("doc_id").eqNullSafe(F.col("scored")), "left").select(
         "doc_id", F.coalesce("tokens", F.lit(0)).alias("tokens"), F.coalesce("log_score", F.lit(0.0)).alias("log_score"), F.exp(-F.col("log_score") / F.col("tokens")).alias("perplexity")

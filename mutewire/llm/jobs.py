@@ -30,8 +30,8 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def backoff_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """How predictable each document is from the token pairs of all others."""
-    return backoff.score_documents(_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"))
+    """How predictable each document is from runs of up to three tokens in the corpus."""
+    return backoff.score_documents(_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"), order=3)
 
 
 def document_licences(spark: SparkSession, folder: str) -> DataFrame:

@@ -32,5 +32,26 @@ def test_scores_equal_brute_force(odd_docs, odd_rows):
         assert r.perplexity == (pytest.approx(math.exp(-total / own.total())) if own else None)
 
 
+@pytest.mark.parametrize("order", [3, 4])
+def test_longer_runs_back_off_step_by_step(make_docs, order):
+    texts = ["the cat sat on the mat", "the cat sat on a hat", "a dog sat on the mat the cat sat on", "on the mat on the mat on the mat", "mat the on sat cat the", ""]
+    tokenizer = Tokenizer.from_file(PATH)
+    runs = [[*[None] * (order - 1), *tokenizer.encode(t, add_special_tokens=False).ids] for t in texts]
+    own = [Counter(tuple(r[i - n + 1 : i + 1]) for i in range(order - 1, len(r)) for n in range(1, order + 1)) for r in runs]
+    every = sum(own, Counter())
+    tokens = sum(n for gram, n in every.items() if len(gram) == 1)
+
+    def score(gram, uses):
+        if len(gram) == 1:
+            return every[gram] / tokens
+        if every[gram] > uses[gram]:
+            return every[gram] / sum(n for g, n in every.items() if len(g) == len(gram) and g[:-1] == gram[:-1])
+        return 0.4 * score(gram[1:], uses)
+
+    wanted = {i: sum(n * math.log(score(g, uses)) for g, n in uses.items() if len(g) == order) for i, uses in enumerate(own)}
+    found = backoff.score_documents(make_docs([(i, t, None, None) for i, t in enumerate(texts)]), PATH, order=order).collect()
+    assert {r.doc_id: r.log_score for r in found} == pytest.approx(wanted)
+
+
 def test_no_documents(no_docs):
     assert backoff.score_documents(no_docs, PATH).count() == 0
