@@ -5,7 +5,8 @@ table of the longest also gets what each one's endings score.  Every document is
 exploded into its distinct n-grams, joined with that table and summed.  An n-gram
 that other documents hold scores its share among all with the same tokens before
 the last; another one backs off to its ending without the first token, times a
-fixed discount, down to the last token's share of all tokens.
+fixed discount, down to the last token's share of all tokens.  The document's
+own uses don't make an n-gram seen, but they count in every share.
 """
 
 from __future__ import annotations

@@ -30,7 +30,7 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def backoff_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """How predictable each document is from runs of up to three tokens in the corpus."""
+    """How predictable each document is from runs of up to three tokens in the corpus, itself included."""
     return backoff.score_documents(_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"), order=3)
 
 
