@@ -4,7 +4,8 @@ Vectors are projected to a few random directions and put in order along a Hilber
 curve, several times with other directions and another shift.  Each order is
 range-partitioned and packed into tiles of bounded size.  A query is compared
 with the tiles around its own in every order, by exact inner products; the best
-of all orders are merged.
+of all orders are merged.  One more coordinate gives all rows the same length, so
+that a larger inner product with a query always means a smaller distance.
 """
 
 from __future__ import annotations
@@ -54,6 +55,12 @@ def curve_keys(vectors: np.ndarray, order: int) -> np.ndarray:
     return hilbert_keys(np.clip((spread + shift + 5) / 10 * 2**BITS, 0, 2**BITS - 1).astype(np.int64), BITS)
 
 
+def even_lengths(vectors: np.ndarray, query: np.ndarray, longest: float) -> np.ndarray:
+    """The vectors with a coordinate that brings each row to the length ``longest``; it is 0 for queries."""
+    missing = np.sqrt(np.maximum(longest**2 - (vectors**2).sum(1), 0))
+    return np.column_stack([vectors, np.where(query, 0, missing)])
+
+
 def best_of(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, row_ids: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(query id, row id, score) of each query's ``count`` best other rows, ties to the smaller id."""
     rough = queries @ rows.T
@@ -83,10 +90,11 @@ def nearest(vectors: DataFrame, is_query: str, count: int, orders: int = 4, reac
     valid = vectors.select(F.col(vec_id).cast("long").alias("vec_id"), F.col(vector).cast("array<double>").alias("vector")).where(
         "vec_id is not null and exists(vector, x -> x <> 0) and forall(vector, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))"
     )
-    lengths = valid.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
+    norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
+    lengths = valid.groupBy(F.size("vector").alias("length")).agg(F.count("*").alias("count"), F.max(norm).alias("longest")).orderBy(F.desc("count"), "length").first()
     if lengths is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    width = lengths["length"]
+    width, longest = lengths["length"], lengths["longest"]
     valid = valid.where(F.size("vector") == width)
     # Of equal vectors only the smallest ids can be among the nearest.
     copies = Window.partitionBy("vector").orderBy("vec_id")
@@ -97,8 +105,9 @@ def nearest(vectors: DataFrame, is_query: str, count: int, orders: int = 4, reac
         for batch in batches:
             values = batch.column(1).flatten().to_numpy().reshape(-1, width)
             packed = pa.array([v.tobytes() for v in values], pa.binary())
+            even = even_lengths(values, batch.column(2).to_numpy(zero_copy_only=False), longest)
             for order in range(orders):
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(batch), order, np.int32)), pa.array(curve_keys(values, order)), batch.column(0), packed, batch.column(2)], ["curve", "key", "vec_id", "vector", "query"])
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(batch), order, np.int32)), pa.array(curve_keys(even, order)), batch.column(0), packed, batch.column(2)], ["curve", "key", "vec_id", "vector", "query"])
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["curve", "ids", "vectors", "query_ids", "query_vectors"]
