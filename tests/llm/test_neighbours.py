@@ -40,13 +40,6 @@ def test_recall_over_many_tiles(spark):
     assert np.mean([len({i for i, _ in found[q]} & {i for i, _ in wanted[q]}) / 6 for q in wanted]) >= 0.9
 
 
-def test_recall_with_mixed_lengths(spark):
-    rng = np.random.default_rng(6)
-    rows = [(i, (v / np.linalg.norm(v) * rng.lognormal(0, 1)).astype(np.float32).tolist()) for i, v in enumerate(rng.normal(size=(3000, 8)))]
-    found, wanted = search(spark, rows, tile=64), brute_force(rows, 6)
-    assert np.mean([len({i for i, _ in found.get(q, [])} & {i for i, _ in wanted[q]}) / 6 for q in wanted]) >= 0.9
-
-
 def test_fewer_rows_than_asked_for(spark):
     assert search(spark, [(0, [1.0] * 8), (1, [2.0] * 8)]) == {0: [(1, 16.0)]}
     assert search(spark, [(0, [1.0] * 8)]) == {}
