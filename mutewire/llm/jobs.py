@@ -1,6 +1,6 @@
 """Corpus jobs over a folder of tables: each takes (spark, folder) and returns a DataFrame.
 
-``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, toxic) and
+``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, toxic, quality) and
 ``embeddings`` (vec_id, embedding) are Parquet tables in the folder.  Tokenizer
 files come from the folder that the environment variable TOKENIZER_DIR names.
 """
@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from mutewire.llm import backoff, exact, language, licences, mixing, neighbours, packing, sharding, simhash, toxicity
+from mutewire.llm import backoff, exact, language, licences, mixing, neighbours, packing, quality, sharding, simhash, toxicity
 from mutewire.llm.sampling import learnable
 
 
@@ -89,3 +89,11 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     placed = sharding.shard(_table(spark, folder, "documents"), 24)
     crc = F.crc32(F.coalesce("text", F.lit("")).cast("binary"))
     return placed.select("doc_id", "size", crc.alias("text_crc32"), F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability of being of good quality, learned from three quarters of the labelled ones."""
+    docs = _table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = quality.fit_quality(docs, _table(spark, folder, "labels").where(~held_out))
+    return quality.rate_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
