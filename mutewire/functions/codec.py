@@ -34,8 +34,11 @@ JSON_OPTIONS = {
 # booleans, nulls and nested values apart.
 _VALUE_SCHEMA = ", ".join(f"{f} VARIANT" for f in MESSAGE_FIELDS) + f", {_CORRUPT} STRING"
 
-# The same fields as plain text, which also takes nested objects with repeated names.
-_TEXT_SCHEMA = ", ".join(f"{f} STRING" for f in (*MESSAGE_FIELDS, _CORRUPT))
+# VARIANT rejects a whole record if a nested object repeats a name, which is valid JSON.  Such
+# records are read as text, with a mark before every string and name to tell strings from other values.
+_MARK = "~"
+_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+_TEXT_SCHEMA = ", ".join([*(f"`{_MARK}{f}` STRING" for f in MESSAGE_FIELDS), f"{_CORRUPT} STRING"])
 
 _JSON_NULL = r"^[ \t\r\n]*null[ \t\r\n]*$"
 
@@ -81,6 +84,17 @@ def parse_message_value(text: Column) -> Column:
     return F.from_json(_quote_numbers(text), _VALUE_SCHEMA, JSON_OPTIONS)
 
 
+def read_as_text(text: Column, parsed: Column) -> Column:
+    """The fields of a record that :func:`parse_message_value` rejects, strings marked; null for any other record."""
+    marked = F.regexp_replace(_quote_numbers(text), F.lit(_STRING), F.lit(f'"{_MARK}$1"'))
+    return F.when(parsed.isNull() | parsed[_CORRUPT].isNotNull(), F.from_json(marked, _TEXT_SCHEMA, JSON_OPTIONS))
+
+
+def field_text(parsed: Column, reread: Column, name: str) -> Column:
+    """A scalar field of a message as text, from either way it was read."""
+    return F.coalesce(variant_text(parsed[name]), F.regexp_replace(reread[f"{_MARK}{name}"], f"^{_MARK}", ""))
+
+
 def variant_text(v: Column) -> Column:
     """A scalar JSON value as text: strings as they are, numbers and booleans as JSON text."""
     return F.try_variant_get(v, "$", "string")
@@ -88,33 +102,30 @@ def variant_text(v: Column) -> Column:
 
 def _is_nested(v: Column) -> Column:
     kind = F.schema_of_variant(v)
-    return kind.startswith("OBJECT") | kind.startswith("ARRAY")
+    return F.coalesce(kind.startswith("OBJECT") | kind.startswith("ARRAY"), F.lit(False))
 
 
 def message_error(
-    value: Column, key: Column, text: Column, parsed: Column, keys: Column
+    value: Column, key: Column, text: Column, parsed: Column, reread: Column, keys: Column
 ) -> Column:
     """Why a raw message record cannot be decoded, or null when it is valid.
 
     ``text`` is the value as UTF-8 text, ``parsed`` its parse by
-    :func:`parse_message_value` and ``keys`` its top-level field names.  The
-    first applicable code wins: null_record, malformed, unknown_field,
-    nested_value, null_field, bad_key.
+    :func:`parse_message_value`, ``reread`` that by :func:`read_as_text` and
+    ``keys`` its top-level field names.  The first applicable code wins:
+    null_record, malformed, unknown_field, nested_value, null_field, bad_key.
     """
-    fields = [parsed[f] for f in MESSAGE_FIELDS]
-    # VARIANT rejects a nested object that repeats a name, which is valid JSON all the same.
-    unread = parsed.isNull() | parsed[_CORRUPT].isNotNull()
-    invalid = unread & F.from_json(text, _TEXT_SCHEMA, JSON_OPTIONS)[_CORRUPT].isNotNull()
+    nested = [_is_nested(parsed[f]) | F.coalesce(reread[f"{_MARK}{f}"].rlike(r"^[\[{]"), F.lit(False)) for f in MESSAGE_FIELDS]
     allowed = F.array(*[F.lit(f) for f in MESSAGE_FIELDS])
     return (
         F.when(value.isNull() | text.rlike(_JSON_NULL), F.lit("null_record"))
         .when(
-            text.isNull() | keys.isNull() | invalid,
+            text.isNull() | keys.isNull() | (parsed.isNull() & reread.isNull()) | reread[_CORRUPT].isNotNull(),
             F.lit("malformed"),
         )
         .when(F.exists(keys, lambda k: ~F.array_contains(allowed, k)), F.lit("unknown_field"))
-        .when(unread | F.greatest(*[_is_nested(v) for v in fields]), F.lit("nested_value"))
-        .when(F.greatest(*[variant_text(v).isNull() for v in fields]), F.lit("null_field"))
+        .when(F.greatest(*nested), F.lit("nested_value"))
+        .when(F.greatest(*[field_text(parsed, reread, f).isNull() for f in MESSAGE_FIELDS]), F.lit("null_field"))
         .when(key.isNotNull() & (F.octet_length(key) != 4), F.lit("bad_key"))
     )
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import sys
+import unicodedata
 from collections.abc import Iterator
 from functools import cache, cached_property
 
@@ -32,10 +33,16 @@ class WordList:
     A match that an earlier mask completes still shows the word's other
     characters as they stood in the text, so every word is looked up by its
     longest run of characters that aren't part of the mask.
+
+    ``keys`` name the entry of each word, in ascending order.  A list that is one
+    part of several holds the keys from ``bounds[0]`` on and below ``bounds[1]``.
     """
 
-    def __init__(self, words: list[str], spans: list[tuple[int, int | None]] | None = None, mask: str = "*"):
-        self.words, self.spans, self.mask = words, spans, mask
+    def __init__(
+        self, words: list[str], spans: list[tuple[int, int | None]] | None = None, mask: str = "*",
+        keys: list[str] | None = None, bounds: tuple[str | None, str | None] = (None, None),
+    ):
+        self.words, self.spans, self.mask, self.keys, self.bounds = words, spans, mask, keys, bounds
 
     def _run(self, word: str) -> str:
         return max(re.split(f"[{re.escape(self.mask)}]+", word), key=len) if self.mask else ""
@@ -55,7 +62,7 @@ class WordList:
         automaton.make_automaton()
         return automaton, always
 
-    def _candidates(self, text: str, at: int) -> Iterator[str]:
+    def _places(self, text: str, at: int) -> Iterator[int]:
         automaton, always = self._index
         found = set(always)
         if automaton is not None:
@@ -66,18 +73,46 @@ class WordList:
                 start, end = self.spans[place]
                 if at < start or (end is not None and at >= end):
                     continue
-            yield self.words[place]
+            yield place
 
     def mask_text(self, text: str | None, at: int = 0) -> str | None:
         """``text`` with every word in force at ``at`` replaced by the mask, one word after another."""
         if text is not None:
-            for word in self._candidates(text, at):
-                text = text.replace(word, self.mask)
+            for place in self._places(text, at):
+                text = text.replace(self.words[place], self.mask)
         return text
 
     def find(self, text: str | None, at: int = 0) -> list[str]:
         """The words in force at ``at`` that occur in ``text``, in masking order."""
-        return [] if text is None else [word for word in self._candidates(text, at) if word in text]
+        return [] if text is None else [self.words[p] for p in self._places(text, at) if self.words[p] in text]
+
+    def trace(self, text: str | None, at: int = 0) -> tuple[str | None, list[str]]:
+        """The masked text, and the keys of the words that changed it when their turn came."""
+        changed = []
+        if text is not None:
+            for place in self._places(text, at):
+                after = text.replace(self.words[place], self.mask)
+                if after != text:
+                    changed.append(self.keys[place])
+                text = after
+        return text, changed
+
+    def reachable(self, text: str | None) -> list[str]:
+        """The keys of all words that can change ``text`` before or after other words have masked it."""
+        return [] if text is None else sorted({self.keys[p] for p in self._places(text, 0)})
+
+    def mask_with(self, text: str | None, added: str) -> str | None:
+        """``text`` masked as if the entry ``added`` held that same word, in place of what it may hold now."""
+        if text is None:
+            return None
+        first, end = self.bounds
+        due = (first is None or added >= first) and (end is None or added < end)
+        for place in self._places(text, 0):
+            if due and self.keys[place] >= added:
+                text, due = text.replace(added, self.mask), False
+            if self.keys[place] != added:
+                text = text.replace(self.words[place], self.mask)
+        return text.replace(added, self.mask) if due else text
 
     @cached_property
     def _folded(self) -> ahocorasick.Automaton:
@@ -100,3 +135,18 @@ class WordList:
             form = text[end + 1 - len(words[0]) : end + 1]
             found.update((word, form) for word in words if word != form)
         return sorted(found)
+
+
+def _in_word(character: str) -> bool:
+    return unicodedata.category(character)[0] in "LN"
+
+
+def cuts_word(text: str, word: str) -> bool:
+    """Whether ``word`` occurs in ``text`` with letters or digits on both sides of its start or of its end."""
+    at = text.find(word)
+    while at >= 0:
+        for edge in (at, at + len(word)):
+            if 0 < edge < len(text) and _in_word(text[edge - 1]) and _in_word(text[edge]):
+                return True
+        at = text.find(word, at + 1)
+    return False

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mutewire.functions.text import MASK, count_occurrences
-from mutewire.functions.wordlist import WordList
+from mutewire.functions.wordlist import WordList, cuts_word
 from mutewire.operators.rules import dictionary, dictionary_entries
 from mutewire.scratch import fresh_path
 
@@ -29,27 +29,32 @@ MAX_DICTIONARY_CHARS = 4 << 20
 VARIANTS = "array<struct<word: string, form: string>>"
 
 
-def word_lists(rows: DataFrame, order: list[str], mask: str = MASK, reverse: bool = False) -> Iterator[Broadcast]:
+def word_lists(rows: DataFrame, order: list[str], mask: str = MASK, reverse: bool = False, key: str | None = None) -> Iterator[Broadcast]:
     """Broadcast word lists of bounded size that together hold ``rows`` in order.
 
     ``rows`` has a column ``word`` and, where words apply for a time only,
-    ``from_us`` and ``to_us``.
+    ``from_us`` and ``to_us``.  With ``key``, the first column to order by, the
+    lists know the keys of their words.
     """
     timed = "from_us" in rows.columns
     context = rows.sparkSession.sparkContext
-    words: list[str] = []
-    spans: list[tuple[int, int | None]] = []
-    size = 0
+    part: list = []
+    size, first = 0, None
+
+    def sent(end: str | None) -> Broadcast:
+        spans = [(row["from_us"], row["to_us"]) for row in part] if timed else None
+        keys = [row[key] for row in part] if key else None
+        return context.broadcast(WordList([row["word"] for row in part], spans, mask, keys, (first, end)))
+
     for row in rows.orderBy(*order, ascending=not reverse).toLocalIterator():
-        if words and (len(words) >= MAX_DICTIONARY_WORDS or size + len(row["word"]) > MAX_DICTIONARY_CHARS):
-            yield context.broadcast(WordList(words, spans if timed else None, mask))
-            words, spans, size = [], [], 0
-        words.append(row["word"])
+        full = len(part) >= MAX_DICTIONARY_WORDS or size + len(row["word"]) > MAX_DICTIONARY_CHARS
+        if part and full and not (key and row[key] == part[-1][key]):
+            yield sent(row[key] if key else None)
+            part, size, first = [], 0, row[key] if key else None
+        part.append(row)
         size += len(row["word"])
-        if timed:
-            spans.append((row["from_us"], row["to_us"]))
-    if words:
-        yield context.broadcast(WordList(words, spans if timed else None, mask))
+    if part:
+        yield sent(None)
 
 
 def masker(words: Broadcast) -> Callable[..., Column]:
@@ -83,6 +88,46 @@ def variant_finder(words: Broadcast) -> Callable[..., Column]:
     return found.asNondeterministic()
 
 
+def tracer(words: Broadcast) -> Callable[..., Column]:
+    """A function of (text, time in microseconds) that masks a text and lists the keys of the words that changed it."""
+
+    @F.pandas_udf("text string, changed array<string>")
+    def traced(text: pd.Series, at: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(list(map(words.value.trace, text, at)), columns=["text", "changed"])
+
+    return traced.asNondeterministic()
+
+
+def reach_finder(words: Broadcast) -> Callable[..., Column]:
+    """A function of (text) that lists the keys of all words that can change it."""
+
+    @F.pandas_udf("array<string>")
+    def reached(text: pd.Series) -> pd.Series:
+        return pd.Series(map(words.value.reachable, text), dtype=object)
+
+    return reached.asNondeterministic()
+
+
+def adding_masker(words: Broadcast) -> Callable[..., Column]:
+    """A function of (text, word) that masks a text as if the word were in the list as well."""
+
+    @F.pandas_udf("string")
+    def masked(text: pd.Series, added: pd.Series) -> pd.Series:
+        return pd.Series(map(words.value.mask_with, text, added), dtype=object)
+
+    return masked.asNondeterministic()
+
+
+def _cuts(text: str, word: str) -> Column:
+    """Whether the word in one column cuts a longer word of the text in the other."""
+
+    @F.pandas_udf("boolean")
+    def cuts(text: pd.Series, word: pd.Series) -> pd.Series:
+        return pd.Series(map(cuts_word, text, word), dtype=bool)
+
+    return cuts(text, word)
+
+
 def apply_lists(df: DataFrame, lists: Iterator[Broadcast], step: Callable[[DataFrame, Broadcast], DataFrame]) -> DataFrame:
     """``df`` after ``step`` with each word list in turn, stored between two of them.
 
@@ -165,3 +210,24 @@ def word_hits(texts: DataFrame, words: DataFrame, text: str = "message") -> Data
         F.coalesce("messages", F.lit(0)).cast("bigint").alias("messages"),
         F.coalesce("occurrences", F.lit(0)).cast("bigint").alias("occurrences"),
     )
+
+
+def candidate_impact(texts: DataFrame, words: DataFrame, candidates: DataFrame, text: str = "message") -> DataFrame:
+    """Adds ``candidate`` and ``cuts`` to the rows of ``texts`` that a candidate word would change, once for each such word.
+
+    A candidate is banned alone, as an entry named like the word, so it acts at its
+    place in masking order and takes the place of a word that this entry holds now.
+    ``cuts`` tells whether the original text holds it next to or inside a longer word.
+    Only texts that can change are masked again.
+    """
+    entries = dictionary_entries(words)
+    proposed = candidates.select("word").where("word <> ''").distinct()
+    replaced = entries.join(proposed.select(F.col("word").alias("entry")), "entry", "left_semi")
+    probes = proposed.select(F.col("word").alias("entry"), "word").unionByName(replaced)
+    start = texts.withColumn("_reached", F.array().cast("array<string>"))
+    reached = apply_lists(start, word_lists(probes, ["entry", "word"], key="entry"), lambda d, part: d.withColumn("_reached", F.array_union("_reached", reach_finder(part)(text))))
+    now = mask_words(reached.where(F.size("_reached") > 0), words, text, out="_now")
+    each = now.select(*texts.columns, "_now", F.explode("_reached").alias("candidate")).withColumn("_then", F.col(text))
+    lists = list(word_lists(entries, ["entry"], key="entry")) or [texts.sparkSession.sparkContext.broadcast(WordList([], keys=[]))]
+    then = apply_lists(each, iter(lists), lambda d, part: d.withColumn("_then", adding_masker(part)("_then", "candidate")))
+    return then.where("_now <> _then").withColumn("cuts", _cuts(text, "candidate")).drop("_now", "_then")

@@ -17,10 +17,11 @@ from mutewire.functions.codec import (
     decode_key,
     encode_key,
     encode_message_value,
+    field_text,
     message_error,
     parse_message_value,
+    read_as_text,
     utf8_text,
-    variant_text,
 )
 
 RECORD_ID = ["partition", "offset"]
@@ -66,17 +67,16 @@ def decode_messages(records: DataFrame, keep_value: bool = False, dedupe: bool =
         parse_message_value(F.col("_text")).alias("_parsed"),
         F.json_object_keys("_text").alias("_keys"),
     )
-    staged = _computed_once(
-        staged,
-        message_error(F.col("_value"), F.col("_key"), F.col("_text"), F.col("_parsed"), F.col("_keys")).alias("error"),
-    )
+    staged = _computed_once(staged, read_as_text(F.col("_text"), F.col("_parsed")).alias("_reread"))
+    parts = (F.col(c) for c in ("_value", "_key", "_text", "_parsed", "_reread", "_keys"))
+    staged = _computed_once(staged, message_error(*parts).alias("error"))
     ok = F.col("error").isNull()
     cols = [
         "partition",
         "offset",
         "timestamp",
         F.when(ok, decode_key("_key")).alias("key"),
-        *[F.when(ok, variant_text(F.col("_parsed")[f])).alias(f) for f in MESSAGE_FIELDS],
+        *[F.when(ok, field_text(F.col("_parsed"), F.col("_reread"), f)).alias(f) for f in MESSAGE_FIELDS],
         "error",
     ]
     if keep_value:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from mutewire.operators import changelog as cl
 from mutewire.operators import masking, records, rules
-from mutewire.operators.asof import with_block_state
+from mutewire.operators.asof import rule_effects, with_block_state
 from mutewire.operators.blocking import drop_blocked, lookup_blocked
 from mutewire.plans import moderation, reports
 from mutewire.plans.inputs import Inputs
@@ -285,6 +285,18 @@ def rule_change_impact(spark: SparkSession, folder: str) -> DataFrame:
     return reports.rule_change_impact(both)
 
 
+def rule_replay_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Per rule key, the first message it changed and the time since the rule record behind that."""
+    inputs = Inputs(spark, folder)
+    return rule_effects(inputs.messages(), inputs.block_log(), inputs.word_log())
+
+
+def candidate_word_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Per word proposed for banning: the delivered messages it would change and how often it cuts longer words."""
+    inputs = Inputs(spark, folder)
+    return reports.candidate_word_impact(drop_blocked(inputs.messages(), inputs.blocks()), inputs.words(), inputs.table("banned_words"))
+
+
 def unmasked_case_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Banned words that delivered messages still hold in another letter case."""
     inputs = Inputs(spark, folder)

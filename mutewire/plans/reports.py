@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from mutewire.functions.text import split_block_list
 from mutewire.operators.changelog import daily_activity, log_history
-from mutewire.operators.masking import find_case_variants, find_distinct_words, mask_words
+from mutewire.operators.masking import candidate_impact, find_case_variants, find_distinct_words, mask_words
 from mutewire.operators.prefix import bucket_width, prefix_max
 from mutewire.operators.records import distinct_records
 from mutewire.operators.rules import block_pairs, dictionary_entries, expand_block_lists
@@ -113,7 +113,7 @@ def latest_per_recipient(kept: DataFrame, k: int = 20, bucket_us: int = 60_000_0
     ranks only its last minutes in one task.
     """
     minute = F.floor(F.unix_micros("timestamp") / F.lit(bucket_us)).cast("bigint")
-    msgs = kept.withColumn("_m", minute)
+    msgs = stored(kept.withColumn("_m", minute), "inbox")
     per_minute = msgs.groupBy("recipient", "_m").agg(F.count("*").alias("_n"))
     newer = Window.partitionBy("recipient").orderBy(F.desc("_m")).rowsBetween(Window.unboundedPreceding, 0)
     cutoff = (
@@ -139,7 +139,7 @@ def pair_sessions(kept: DataFrame, gap_us: int = 30 * 60 * 1_000_000, bucket_us:
     before a message names its session.
     """
     keys = ["author", "recipient"]
-    msgs = kept.select(*keys, "timestamp", "partition", "offset").withColumn("_t", F.unix_micros("timestamp"))
+    msgs = stored(kept.select(*keys, "timestamp", "partition", "offset"), "sessions").withColumn("_t", F.unix_micros("timestamp"))
     tie = ["partition", "offset"]
     with_prev = prefix_max(msgs, keys, "_t", F.col("_t"), "_prev_t", tiebreak=tie, width=bucket_us)
     starts = with_prev.withColumn(
@@ -189,6 +189,20 @@ def document_word_hits(docs: DataFrame, words: DataFrame, text: str = "text", ke
     return found.select(key, "words", F.size("words").cast("int").alias("n_words"))
 
 
+def candidate_word_impact(kept: DataFrame, words: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Per candidate word not banned yet: delivered messages it would change, their authors, and how many hold it inside a longer word.
+
+    ``kept`` are the delivered messages with their original texts.
+    """
+    proposed = candidates.select("word").where("word <> ''").distinct().join(words, "word", "left_anti")
+    changed = candidate_impact(kept.select("author", "message"), words, proposed)
+    # Authors are counted after grouping by them, so a common word is spread over all tasks.
+    by_author = changed.groupBy(F.col("candidate").alias("word"), "author").agg(F.count("*").alias("changed"), F.count_if("cuts").alias("cuts"))
+    counts = by_author.groupBy("word").agg(F.sum("changed").alias("changed"), F.count("*").alias("authors"), F.sum("cuts").alias("cuts"))
+    filled = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("changed", "authors", "cuts")]
+    return proposed.join(counts, "word", "left").select("word", *filled)
+
+
 # --- block lists ---------------------------------------------------------
 
 

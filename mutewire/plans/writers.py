@@ -7,7 +7,10 @@ written per batch into a folder named after the batch, replaced on retry.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
@@ -127,12 +130,32 @@ class VersionedTable:
         return version
 
 
+class RuleTable(VersionedTable):
+    """A stored rule table that batches of log records are merged into.
+
+    Deleted keys stay in the stored versions, with a null value, and are hidden when
+    the table is read.  So a record older than a delete, merged late or again, revives nothing.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: str, value: str):
+        super().__init__(spark, path, rule_table_schema(key, value))
+        self.key, self.value = key, value
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The live rows of ``version`` (default: the greatest)."""
+        return super().read(version).filter(F.col(self.value).isNotNull())
+
+    def merge(self, batch_records: DataFrame) -> int:
+        """Merges a batch of raw log records and commits a new version."""
+        return self.commit(merge_changes(super().read(), text_log(batch_records, dedupe=False), self.key, self.value))
+
+
 def merge_changes(stored: DataFrame, log: DataFrame, key: str, value: str) -> DataFrame:
     """Merges changelog records into a stored table: insert, replace, delete.
 
     A key's latest record in ``log`` applies only when it is newer (greater
     offset) than the stored row, so merging the same records again changes
-    nothing.  Tombstones remove the key.
+    nothing.  A deleted key keeps its row, with a null value.
     """
     latest = latest_by_key(log.filter(F.col("key").isNotNull())).select(
         F.col("key").alias(key),
@@ -142,37 +165,40 @@ def merge_changes(stored: DataFrame, log: DataFrame, key: str, value: str) -> Da
     )
     joined = stored.join(latest, key, "full")
     newer = F.col("_no").isNotNull() & (F.col("offset").isNull() | (F.col("_no") > F.col("offset")))
-    merged = joined.select(
+    return joined.select(
         key,
         F.when(newer, F.col("_nv")).otherwise(F.col(value)).alias(value),
         F.when(newer, F.col("_no")).otherwise(F.col("offset")).alias("offset"),
         F.when(newer, F.col("_nt")).otherwise(F.col("timestamp")).alias("timestamp"),
     )
-    return merged.filter(F.col(value).isNotNull())
 
 
-def upsert_table(table: VersionedTable, key: str, value: str, batch_records: DataFrame) -> int:
-    """Merges a batch of raw log records into a stored rule table and commits a new version."""
-    merged = merge_changes(table.read(), text_log(batch_records, dedupe=False), key, value)
-    return table.commit(merged)
+OFFSETS_SCHEMA = StructType([StructField("partition", IntegerType()), StructField("offset", LongType())])
+
 
+def stored_offsets(offsets: DataFrame) -> dict[int, int]:
+    """The greatest offset of each topic partition; topics have a fixed, small number of partitions."""
+    return dict(offsets.groupBy("partition").agg(F.max("offset")).collect())
 
-OFFSETS_SCHEMA = StructType([StructField("partition", IntegerType()), StructField("offset", LongType())])
+
+def _reached(offsets: dict[int, int]) -> Column:
+    """True for records at or before their partition's offset."""
+    each = [(F.col("partition") == p) & (F.col("offset") <= o) for p, o in sorted(offsets.items())]
+    return reduce(or_, each, F.lit(False))
 
 
-def beyond_offsets(records: DataFrame, offsets: DataFrame) -> DataFrame:
-    """Records past their partition's stored offset; all records of a partition without one.
+def beyond_offsets(records: DataFrame, offsets: dict[int, int]) -> DataFrame:
+    """Records past their partition's offset; all records of a partition without one.
 
-    ``offsets`` has one row per topic partition, a count fixed by the topic's
-    configuration, so it is broadcast.
+    The offsets are literals, so files of earlier records are skipped by their statistics.
     """
-    done = offsets.groupBy("partition").agg(F.max("offset").alias("_done"))
-    joined = records.join(F.broadcast(done), "partition", "left")
-    return joined.filter(F.col("_done").isNull() | (F.col("offset") > F.col("_done"))).drop("_done")
+    each = [(F.col("partition") == p) & (F.col("offset") > o) for p, o in sorted(offsets.items())]
+    new = ~F.col("partition").isin(*offsets) if offsets else F.lit(True)
+    return records.filter(reduce(or_, each, new))
 
 
 def resume_moderation(
-    message_records: DataFrame,
+    message_records: DataFrame | Location,
     blocks: DataFrame,
     words: DataFrame,
     offsets: VersionedTable,
@@ -181,22 +207,24 @@ def resume_moderation(
 ) -> int:
     """Moderates the message records past the stored offsets and then stores new offsets.
 
-    The output of a run goes to ``sink/run=<v>``, named after the offsets
+    The records are a DataFrame or the place of a log; of a topic, only offsets that
+    were not processed are fetched.  The output of a run goes to ``sink/run=<v>``, named after the offsets
     version it started from and replaced if that run is repeated, so a run
     retried from the same offsets writes nothing twice.  New offsets (the
     greatest offset seen per partition, invalid records included) are
+    found first, bound what the run reads, and are
     committed only after the output is written.  Returns the offsets version
     the run started from.
     """
     start = offsets.current_version() or 0
-    stored = offsets.read()
-    todo = beyond_offsets(message_records, stored).persist()
-    kept = moderate(valid_messages(decode_messages(todo), on_error), blocks, words)
+    done = stored_offsets(offsets.read())
+    if isinstance(message_records, Location):
+        message_records = read_records(offsets.spark, message_records.after(done))
+    todo = beyond_offsets(message_records, done)
+    reached = stored_offsets(todo.select("partition", "offset"))
+    kept = moderate(valid_messages(decode_messages(todo.filter(_reached(reached))), on_error), blocks, words)
     moderated_records(kept).write.mode("overwrite").parquet(f"{sink.rstrip('/')}/run={start}")
-    reached = todo.groupBy("partition").agg(F.max("offset").alias("offset"))
-    new = stored.unionByName(reached).groupBy("partition").agg(F.max("offset").alias("offset"))
-    offsets.commit(new, start + 1)
-    todo.unpersist()
+    offsets.commit(offsets.spark.createDataFrame(sorted((done | reached).items()), OFFSETS_SCHEMA), start + 1)
     return start
 
 

@@ -8,7 +8,8 @@ folder of dumps and a live topic feed the same operators.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+import json
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,6 +68,16 @@ class Location:
         opts = {"kafka.bootstrap.servers": bootstrap_servers, **options}
         return cls(format="kafka", topic=topic, options=opts)
 
+    def after(self, offsets: dict[int, int]) -> "Location":
+        """The same log without what lies up to these offsets of a topic; a folder stays whole.
+
+        ``offsets`` have to name every partition of the topic, or none.
+        """
+        if not self.is_kafka or not offsets:
+            return self
+        starts = json.dumps({self.topic: {str(p): o + 1 for p, o in sorted(offsets.items())}})
+        return replace(self, options={**self.options, "startingOffsets": starts})
+
     @property
     def is_kafka(self) -> bool:
         return self.format == "kafka"

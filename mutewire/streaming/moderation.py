@@ -96,22 +96,18 @@ def moderate_stream(
     finished batch's last offsets and time are added below ``progress_path``
     when given, as :func:`mutewire.plans.reports.moderation_latency` reads them.
     """
-    stream = read_records(spark, messages, streaming=True)
-    if not messages.is_kafka:
-        stream = stream.dropDuplicates(RECORD_ID)
+    stream = distinct_stream(read_records(spark, messages, streaming=True), messages)
     step = BatchModerator(blocks, words, sink, f"{checkpoint}/rules-used", quarantine_path, on_error, progress_path)
     return _start(stream.writeStream.foreachBatch(step), checkpoint, available_now, processing_time, name)
 
 
-def hourly_outcome_counts(labelled: DataFrame, watermark: str | None = None) -> DataFrame:
+def hourly_outcome_counts(labelled: DataFrame) -> DataFrame:
     """Per UTC hour of the record timestamp: valid, invalid, dropped, masked, unchanged counts.
 
     ``labelled`` holds every record with an ``outcome`` (invalid ones too).
-    With a ``watermark`` delay, an hour closes once the watermark passes its
-    end and records arriving later than the delay are dropped.
+    If the stream has a watermark, an hour closes once the watermark passes its
+    end and records arriving later than its delay are dropped.
     """
-    if watermark:
-        labelled = labelled.withWatermark("timestamp", watermark)
     counts = labelled.groupBy(F.window("timestamp", "1 hour").alias("w")).agg(
         F.count_if(F.col("outcome") != "invalid").alias("valid"),
         F.count_if(F.col("outcome") == "invalid").alias("invalid"),
@@ -126,12 +122,24 @@ def hourly_outcome_counts(labelled: DataFrame, watermark: str | None = None) ->
 
 
 def classify_stream(stream: DataFrame, blocks: DataFrame, words: DataFrame) -> DataFrame:
-    """Every distinct record of a message stream with timestamp and outcome, against fixed rules."""
-    decoded = decode_messages(stream.dropDuplicates(RECORD_ID), dedupe=False)
-    labelled = classify(decoded.select("*"), blocks, words)
+    """Every record of a message stream with timestamp and outcome, against fixed rules."""
+    labelled = classify(decode_messages(stream, dedupe=False), blocks, words)
     return labelled.select("partition", "offset", "timestamp", "outcome")
 
 
+def distinct_stream(stream: DataFrame, messages: Location, watermark: str | None = None) -> DataFrame:
+    """A message stream with each record once.
+
+    Files can hold a record twice.  Its id is remembered for as long as the
+    ``watermark`` delay, without one forever.  A topic delivers each offset once and needs no such state.
+    """
+    if watermark:
+        stream = stream.withWatermark("timestamp", watermark)
+    if messages.is_kafka:
+        return stream
+    return stream.dropDuplicatesWithinWatermark(RECORD_ID) if watermark else stream.dropDuplicates(RECORD_ID)
+
+
 class UpdatedRows:
     """foreachBatch step that stores each batch's updated rows under ``path/batch=<id>``."""
 
@@ -161,8 +169,8 @@ def hourly_counts_stream(
     their own hour however late they come.  With a watermark it runs in
     append mode and stores each hour once, when it closes.
     """
-    stream = read_records(spark, messages, streaming=True)
-    counts = hourly_outcome_counts(classify_stream(stream, blocks, words), watermark)
+    stream = distinct_stream(read_records(spark, messages, streaming=True), messages, watermark)
+    counts = hourly_outcome_counts(classify_stream(stream, blocks, words))
     mode = "append" if watermark else "update"
     writer = counts.writeStream.outputMode(mode).foreachBatch(UpdatedRows(sink))
     return _start(writer, checkpoint, available_now, processing_time, name)

@@ -4,7 +4,8 @@ The stream reduces the log to the latest record per key with a stateful
 aggregation in update mode: each micro-batch emits only the keys it changed,
 with their new latest record (a null value is a delete).  The state lives in
 the query's checkpoint, so a restart continues from it instead of rereading
-the log.
+the log.  It also knows in which batch each key's latest record arrived, so keys
+that only got copies or older records are left out without a look at the table.
 
 Each batch's changes are written to ``path/changes/batch=<id>``; a retried
 batch replaces its own folder.  Because every change row carries its key's
@@ -114,16 +115,10 @@ class RuleStore:
     def store_batch(self, changes: DataFrame, batch_id: int) -> None:
         """Writes the keys one micro-batch changed; a retry of the batch replaces it.
 
-        The aggregation reports every key the batch touched; a key whose
-        latest record is already stored (a copy or an older record arrived) is
-        not a change and is left out.  Every ``compact_every`` batches a
-        snapshot is written.
+        Every ``compact_every`` batches a snapshot is written.
         """
         spark = changes.sparkSession
-        out = changes.select("key", "_r.partition", "_r.offset", "_r.value", "_r.timestamp")
-        known = self.latest(spark, before=batch_id).select("key", "partition", "offset")
-        fresh = out.join(known, ["key", "partition", "offset"], "left_anti")
-        fresh.write.mode("overwrite").parquet(f"{self.changes_path}/batch={batch_id}")
+        changes.write.mode("overwrite").parquet(f"{self.changes_path}/batch={batch_id}")
         mark_commit(spark, self.changes_path, batch_id)
         if batch_id > 0 and batch_id % self.compact_every == 0:
             self.compact(spark, batch_id)
@@ -140,10 +135,16 @@ def word_store(path: str, compact_every: int = 50) -> RuleStore:
 
 
 def latest_changes(log_stream: DataFrame) -> DataFrame:
-    """The streaming reduction: per non-null key, the record with the greatest offset."""
-    log = text_log(log_stream, dedupe=False).filter(F.col("key").isNotNull())
-    latest = F.max(F.struct("offset", "partition", "value", "timestamp"))
-    return log.groupBy("key").agg(latest.alias("_r"))
+    """The streaming reduction: keys whose record with the greatest offset is new in this batch, with that record.
+
+    All records of a batch share one time, the batch's own, which a retry keeps.  Of
+    equal records the one that came first counts, so a copy doesn't renew a key.
+    """
+    now = F.unix_micros(F.current_timestamp())
+    log = text_log(log_stream, dedupe=False).filter(F.col("key").isNotNull()).withColumn("arrived", -now)
+    latest = F.max(F.struct("offset", "partition", "value", "timestamp", "arrived"))
+    changed = log.groupBy("key").agg(latest.alias("_r")).filter(-F.col("_r.arrived") == now)
+    return changed.select("key", "_r.partition", "_r.offset", "_r.value", "_r.timestamp")
 
 
 def maintain_table(

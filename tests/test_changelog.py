@@ -104,6 +104,6 @@ def test_merge_is_idempotent(spark):
     batch = cl.text_log(rule_log(spark, [("a", None, 5, 0), ("c", "z", 6, 0), ("b", "old", 1, 0)]), dedupe=False)
     once = merge_changes(stored, batch, "recipient", "blocked")
     twice = merge_changes(once, batch, "recipient", "blocked")
-    expected = {("b", "y"), ("c", "z")}
+    expected = {("a", None), ("b", "y"), ("c", "z")}
     assert {(r["recipient"], r["blocked"]) for r in once.collect()} == expected
     assert {(r["recipient"], r["blocked"]) for r in twice.collect()} == expected

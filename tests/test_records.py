@@ -31,6 +31,10 @@ CASES = [
     ('{"author":{"x":1,"x":2},"message":"m","recipient":"r"}', key4(1), "nested_value", None),
     ('{"author":{"x":1,"x":2},"message":"m","recipient":"r","lang":"en"}', key4(1), "unknown_field", None),
     ('{"author":{"x":1,"x":2,"message":"m","recipient":"r"', key4(1), "malformed", None),
+    ('{"author":{"x":1,"x":2},"author":"ok","message":"m","recipient":"r"}', key4(1), None, ("ok", "m", "r")),
+    ('{"author":[{"x":1,"x":2}],"author":"~{\\"1","message":1.50,"recipient":true} "', key4(1), None, ('~{"1', "1.50", "true")),
+    ('{"author":"ok","author":{"x":1,"x":2},"message":"m","recipient":"r"}', key4(1), "nested_value", None),
+    ('{"author":{"x":1,"x":2},"author":null,"message":"m","recipient":"r"}', key4(1), "null_field", None),
     (VALID + " junk", key4(1), None, ("a", "m", "r")),
     ('{"author":"x","author":"a","message":"m","recipient":"r"}', key4(1), None, ("a", "m", "r")),
     ('{ "recipient" : "r",\n  "author" : "a", "message" : "m\\u0434" }', key4(1), None, ("a", "mд", "r")),

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from mutewire.operators import changelog as cl
 from mutewire.operators import records as R
 from mutewire.operators import rules
-from mutewire.plans import moderation, reports
+from mutewire.plans import jobs, moderation, reports
 from mutewire.plans.inputs import Inputs
 from mutewire.plans.writers import read_moderated
-from mutewire.sources.records import Location
+from mutewire.sources.records import Location, log_location
+from mutewire.streaming.app import ModerationApp
 from mutewire.streaming.moderation import BatchModerator, hourly_counts_stream, moderate_stream, read_latest_counts
 from mutewire.streaming.rule_tables import block_store, maintain_table, word_store
 from tests.helpers import at, key4, messages, records, rows_of, rule_log
@@ -236,3 +237,11 @@ def test_app_stops_everything_when_a_job_fails_later(spark, scratch):
     finally:
         for query in queries:
             query.stop()
+
+
+def test_output_topic_holds_each_message_once_after_a_restart(spark, small_dir, scratch):
+    logs = [log_location(small_dir, name) for name in ("message_records", "block_records", "word_records")]
+    for _ in range(2):
+        app = ModerationApp(spark, *logs, scratch)
+        app.start(continuous=False)
+        assert rows_of(spark.read.parquet(app.sink.path), ["key", "value", "topic"]) == rows_of(jobs.write_moderated(spark, small_dir))

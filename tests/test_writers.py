@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from mutewire.operators import rules
 from mutewire.plans.writers import (
     OFFSETS_SCHEMA,
+    RuleTable,
     VersionedTable,
+    beyond_offsets,
     read_moderated,
     resume_moderation,
     rule_table_schema,
     run_batch_moderation,
-    upsert_table,
 )
 from mutewire.sources.records import Location
 from tests.helpers import at, key4, messages, records, rule_log
@@ -74,25 +75,40 @@ def test_resume_from_offsets(spark, scratch):
     assert sorted(r["offset"] for r in read_moderated(spark, f"{sink}/run={later}").collect()) == [4]
 
 
-def test_versioned_upsert_is_idempotent(spark, scratch):
-    table = VersionedTable(spark, os.path.join(scratch, "t"), rule_table_schema("recipient", "blocked"))
+def test_merging_again_changes_nothing(spark, scratch):
+    table = RuleTable(spark, os.path.join(scratch, "t"), "recipient", "blocked")
     assert table.read().count() == 0 and table.current_version() is None
-    first = rule_log(spark, [("a", "x", 1, 0), ("b", "y", 2, 0)])
-    table.commit(rules.block_table(first))
+    table.merge(rule_log(spark, [("a", "x", 1, 0), ("b", "y", 2, 0)]))
     batch = rule_log(spark, [("a", None, 3, 0), ("c", "z", 4, 0)])
-    upsert_table(table, "recipient", "blocked", batch)
+    table.merge(batch)
     once = sorted((r["recipient"], r["blocked"]) for r in table.read().collect())
-    upsert_table(table, "recipient", "blocked", batch)
+    table.merge(batch)
     assert sorted((r["recipient"], r["blocked"]) for r in table.read().collect()) == once == [("b", "y"), ("c", "z")]
     assert table.current_version() == 3
 
 
-def test_empty_version_is_still_the_newest(spark, scratch):
-    table = VersionedTable(spark, os.path.join(scratch, "t"), rule_table_schema("recipient", "blocked"))
-    table.commit(rules.block_table(rule_log(spark, [("a", "x", 1, 0)])))
-    upsert_table(table, "recipient", "blocked", rule_log(spark, [("a", None, 2, 0)]))
-    assert table.current_version() == 2
+def test_an_old_batch_revives_no_deleted_key(spark, scratch):
+    table = RuleTable(spark, os.path.join(scratch, "t"), "recipient", "blocked")
+    first = rule_log(spark, [("a", "x", 1, 0)])
+    table.merge(first)
+    table.merge(rule_log(spark, [("a", None, 2, 0)]))
+    assert table.current_version() == 2 and table.read().count() == 0  # an empty version is still the newest
+    table.merge(first)
     assert table.read().count() == 0
+    table.merge(rule_log(spark, [("a", "again", 3, 0)]))
+    assert [r["blocked"] for r in table.read().collect()] == ["again"]
+
+
+def test_stored_offsets_reach_the_scan(spark, scratch):
+    log = write(messages(spark, [("a", "x", "r", i, i) for i in range(5)]), os.path.join(scratch, "m"))
+    rest = beyond_offsets(spark.read.parquet(log.path), {0: 2, 1: 7})
+    assert sorted(r["offset"] for r in rest.collect()) == [3, 4]
+    pushed = next(line for line in rest._jdf.queryExecution().executedPlan().toString().splitlines() if "PushedFilters" in line)
+    assert "GreaterThan(offset,2)" in pushed.replace(" ", "") and "Join" not in pushed
+    assert beyond_offsets(spark.read.parquet(log.path), {}).count() == 5
+    topic = Location.kafka("broker:9092", "messages").after({0: 2, 1: 7})
+    assert topic.options["startingOffsets"] == '{"messages": {"0": 3, "1": 8}}'
+    assert log.after({0: 2}) == log
 
 
 def test_unfinished_version_is_ignored(spark, scratch):
