@@ -32,12 +32,30 @@ def test_one_tile_is_exact_with_odd_rows(spark):
     assert search(spark, rows) == brute_force(rows, 6)
 
 
+def unit(v):
+    return v / np.linalg.norm(v, axis=1, keepdims=True)
+
+
 def test_recall_over_many_tiles(spark):
     rng = np.random.default_rng(4)
-    rows = [(i, (v / np.linalg.norm(v)).astype(np.float32).tolist()) for i, v in enumerate(rng.normal(size=(3000, 8)))]
-    found, wanted = search(spark, rows, tile=64), brute_force(rows, 6)
-    assert found.keys() == wanted.keys() and all(len(v) == 6 for v in found.values())
-    assert np.mean([len({i for i, _ in found[q]} & {i for i, _ in wanted[q]}) / 6 for q in wanted]) >= 0.9
+    spread = unit(rng.normal(size=(3000, 8)))
+    clustered = unit(unit(rng.normal(size=(60, 8)))[rng.integers(0, 60, 3000)] + 0.05 * rng.normal(size=(3000, 8)))
+    for vectors in (spread, clustered):
+        rows = list(enumerate(vectors.astype(np.float32).tolist()))
+        found, wanted = search(spark, rows, tile=64), brute_force(rows, 6)
+        assert found.keys() == wanted.keys() and all(len(v) == 6 for v in found.values())
+        assert np.mean([len({i for i, _ in found[q]} & {i for i, _ in wanted[q]}) / 6 for q in wanted]) >= 0.9
+
+
+def test_windows_follow_the_clusters():
+    rng = np.random.default_rng(5)
+    query, anywhere = rng.uniform(size=(2, 3000, 8))
+    orders, reach = neighbours.cheapest_windows(query, anywhere, 0.94)
+    assert orders == 1 and orders * reach * (2 - reach) <= 1  # never more than an exact search
+    near = np.where(rng.uniform(size=query.shape) < 0.6, query + 0.01 * rng.normal(size=query.shape), anywhere)
+    orders, reach = neighbours.cheapest_windows(query, near, 0.94)
+    assert orders > 1 and orders * reach * (2 - reach) < 0.3
+    assert (np.abs(query - near)[:, :orders].min(1) <= reach).mean() >= 0.94
 
 
 def test_fewer_rows_than_asked_for(spark):
