@@ -5,6 +5,9 @@ The probability of a word is the sum, over all ways to cut it into pieces, of
 the product of its pieces' probabilities; a forward pass over the word's letters
 gives that sum.  Piece probabilities are fitted by expectation maximisation on a
 bounded sample of texts with a known language.
+
+A text also fits its likeliest language more or less well, which tells texts in
+none of the known languages.
 """
 
 from __future__ import annotations
@@ -13,6 +16,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 from sentencepiece import SentencePieceProcessor
 
@@ -25,6 +29,10 @@ UNKNOWN = "und"
 WORD_START = "▁"
 #: Distinct words handled at once, which bounds a task's memory.
 CHUNK = 20_000
+#: Longer runs of letters, as in scripts without spaces, are summed a letter at a time, so many of them at once.
+LONG, LETTERS = 40, 1 << 16
+#: A text fits no language if its letters are so many times as surprising as those of the usual known text.
+SURPRISE = 2.5
 _STEP, _SPREAD = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 _TABLE_BITS = 22
 
@@ -103,6 +111,17 @@ class Vocabulary:
     def _slot(hashes: np.ndarray) -> np.ndarray:
         return (hashes * _SPREAD) >> np.uint64(64 - _TABLE_BITS)
 
+    def endings(self, letters: np.ndarray, start: int) -> np.ndarray:
+        """(letter, length): the piece that ends at each letter from ``start`` on, by its length less one; -1 for none."""
+        found = np.full((len(letters), self.longest), -1)
+        found[:, 0] = self.unknown
+        hashes = np.zeros(len(letters), np.uint64)
+        for length in range(1, min(self.longest, len(letters)) + 1):
+            hashes = hashes[: len(letters) - length + 1] * _STEP + letters[length - 1 :]
+            at, piece = self.find(hashes, np.ones(len(hashes), bool))
+            found[at + length - 1, length - 1] = piece
+        return found[start:]
+
     def find(self, hashes: np.ndarray, allowed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Places whose hash is a piece's, and the piece."""
         at = np.flatnonzero(self.seen[self._slot(hashes)] & allowed)
@@ -114,12 +133,15 @@ class Vocabulary:
 class LanguageModel:
     """Piece probabilities of each language."""
 
-    def __init__(self, vocabulary: Vocabulary, languages: list[str], chances: np.ndarray):
-        self.vocabulary, self.languages, self.chances = vocabulary, languages, chances
+    def __init__(self, vocabulary: Vocabulary, languages: list[str], chances: np.ndarray, least_fit: float = -np.inf):
+        self.vocabulary, self.languages, self.chances, self.least_fit = vocabulary, languages, chances, least_fit
 
     @classmethod
     def fit(cls, vocabulary: Vocabulary, texts: list[str], labels: list[str], passes: int = 4, prior: float = 0.1) -> LanguageModel:
-        """Expectation maximisation from equal chances; ``prior`` is added to each piece's count."""
+        """Expectation maximisation from equal chances; ``prior`` is added to each piece's count.
+
+        Runs of over ``LONG`` letters teach nothing.
+        """
         languages = sorted(set(labels))
         pieces = vocabulary.unknown + 1
         chances = np.full((pieces, len(languages)), 1 / pieces)
@@ -128,6 +150,8 @@ class LanguageModel:
         words = letter_words(pa.array(texts, pa.string()))
         owner = np.repeat(np.searchsorted(languages, labels), np.diff(words.offsets))
         uses = np.stack([np.bincount(words.codes[owner == k], minlength=len(words.distinct)) for k in range(len(languages))], 1)
+        short = np.flatnonzero(pc.utf8_length(words.distinct).to_numpy() <= LONG)
+        words, uses = words._replace(distinct=words.distinct.take(pa.array(short))), uses[short]
         parts = [(Lattice(vocabulary, words.distinct[i : i + CHUNK].to_pylist()), uses[i : i + CHUNK]) for i in range(0, len(words.distinct), CHUNK)]
         for _ in range(passes):
             counts = np.full(chances.shape, prior)
@@ -142,48 +166,81 @@ class LanguageModel:
 
     def word_scores(self, distinct: pa.Array) -> np.ndarray:
         """Log probability of each word in each language."""
-        scores = [np.zeros((0, len(self.languages)))]
-        for i in range(0, len(distinct), CHUNK):
-            lattice = Lattice(self.vocabulary, distinct[i : i + CHUNK].to_pylist())
-            scores.append(np.log(np.maximum(lattice.forward(self.chances)[lattice.ends], 1e-300)))
-        return np.concatenate(scores)
-
-    def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
-        """The likeliest language of each text and its probability among the known ones."""
+        scores = np.zeros((len(distinct), len(self.languages)))
+        long = pc.utf8_length(distinct).to_numpy() > LONG
+        short = np.flatnonzero(~long)
+        for i in range(0, len(short), CHUNK):
+            some = short[i : i + CHUNK]
+            lattice = Lattice(self.vocabulary, distinct.take(pa.array(some)).to_pylist())
+            scores[some] = np.log(np.maximum(lattice.forward(self.chances)[lattice.ends], 1e-300))
+        for i in np.flatnonzero(long):
+            scores[i] = self._long_score(distinct[int(i)].as_py())
+        return scores
+
+    def _long_score(self, word: str) -> np.ndarray:
+        """Log probability of a word of any length: only the sums for its last few letters are kept, scaled to stay in range."""
+        letters = np.frombuffer(f"{WORD_START}{word}".encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
+        chances = np.vstack([self.chances, np.zeros(len(self.languages))])  # the last row is that of no piece
+        longest = self.vocabulary.longest
+        sums = np.zeros((longest, len(self.languages)))  # for all ways to the letter before, the one before that, and so on
+        sums[0] = 1
+        scale = np.zeros(len(self.languages))
+        for start in range(0, len(letters), LETTERS):
+            before = min(start, longest - 1)
+            for pieces in self.vocabulary.endings(letters[start - before : start + LETTERS], before):
+                total = (sums * chances[pieces]).sum(0)
+                sums = np.vstack([total, sums[:-1]])
+                if total.min() < 1e-100:
+                    most = np.maximum(sums.max(0), 1e-300)
+                    sums, scale = sums / most, scale + np.log(most)
+        return np.log(np.maximum(sums[0], 1e-300)) + scale
+
+    def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """The likeliest language of each text, its probability among the known ones, and the mean log probability of a letter in it."""
         words: Words = letter_words(texts)
         if not self.languages:
-            return [UNKNOWN] * len(texts), np.zeros(len(texts))
+            return [UNKNOWN] * len(texts), np.zeros(len(texts)), np.full(len(texts), -np.inf)
         scores = self.word_scores(words.distinct)
         sums = np.stack([words.sums(scores[:, k]) for k in range(len(self.languages))], 1)
+        letters = words.sums(pc.utf8_length(words.distinct).to_numpy() + 1.0)
         best = sums.argmax(1)
         certain = 1 / np.exp(sums - sums.max(1, keepdims=True)).sum(1)
-        none = np.diff(words.offsets) == 0
-        return [UNKNOWN if n else self.languages[k] for k, n in zip(best, none)], np.where(none, 0.0, certain)
+        none = letters == 0
+        fit = np.where(none, -np.inf, sums.max(1) / np.maximum(letters, 1))
+        return [UNKNOWN if n else self.languages[k] for k, n in zip(best, none)], np.where(none, 0.0, certain), fit
 
 
-def fit_languages(labelled: DataFrame, vocabulary_path: str, sample: int = 200, doc_id: str = "doc_id", text: str = "text", lang: str = "lang") -> LanguageModel:
+def fit_languages(labelled: DataFrame, vocabulary_path: str, sample: int = 250, doc_id: str = "doc_id", text: str = "text", lang: str = "lang") -> LanguageModel:
     """A model from about ``sample`` whole texts of each language in ``labelled``.
 
     Only the sampled texts reach the driver.  Rows without a language or text
-    teach nothing.
+    teach nothing.  Every fifth text is held out, to tell how well known texts fit.
     """
     rows = labelled.select(F.col(doc_id).alias("id"), F.col(text).alias("text"), F.col(lang).alias("lang")).where("text is not null")
     chosen = per_class(rows, "lang", "id", sample).select("id", "text", "lang").toPandas().sort_values(["id", "text"])
-    return LanguageModel.fit(Vocabulary.load(vocabulary_path), chosen.text.tolist(), chosen.lang.tolist())
+    apart = np.arange(len(chosen)) % 5 == 4
+    model = LanguageModel.fit(Vocabulary.load(vocabulary_path), chosen.text[~apart].tolist(), chosen.lang[~apart].tolist())
+    fit = model.predict(pa.array(chosen.text[apart], pa.string()))[2]
+    if np.isfinite(fit).any():
+        model.least_fit = SURPRISE * float(np.median(fit[np.isfinite(fit)]))
+    return model
 
 
 def identify(docs: DataFrame, model: LanguageModel, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """(doc_id, lang_pred, score) for every row of ``docs``, from the whole text.
+    """(doc_id, lang_pred, score, known) for every row of ``docs``, from the whole text.
 
-    A text that is null or has no letter gets the language ``und`` with score 0.
+    ``known`` is false for texts that fit none of the model's languages; ``lang_pred``
+    is the likeliest one all the same.  A text that is null or has no letter gets the
+    language ``und`` with score 0 and isn't known.
     Equal texts get equal results; other columns are neither read nor returned.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in parts(batches, 1):
-            languages, scores = shared.value.predict(batch.column(1))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(languages, pa.string()), pa.array(scores)], ["doc_id", "lang_pred", "score"])
+            languages, scores, fit = shared.value.predict(batch.column(1))
+            known = pa.array(np.isfinite(fit) & (fit >= shared.value.least_fit))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(languages, pa.string()), pa.array(scores), known], ["doc_id", "lang_pred", "score", "known"])
 
     rows = docs.select(identity(docs, doc_id), F.col(text).cast("string"))
-    return rows.mapInArrow(predict, f"doc_id {rows.schema[0].dataType.simpleString()}, lang_pred string, score double")
+    return rows.mapInArrow(predict, f"doc_id {rows.schema[0].dataType.simpleString()}, lang_pred string, score double, known boolean")

@@ -32,13 +32,14 @@ class WordTokenizer:
     """Token ids of texts, for a tokenizer whose tokens never span white space.
 
     It must also ignore case and start a new token at a stop or comma after a
-    letter, so that ``Word,`` and ``word`` count as one word to remember.
+    letter, so that ``Word,`` and ``word`` count as one word to remember.  Special
+    strings in a text, such as an end mark, get their special ids.
     """
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.special = [token.content.lower() for token in self.tokenizer.get_added_tokens_decoder().values()]
         if self.tokenizer.encode("Word, WORD.").ids != self.tokenizer.encode("word , word .").ids:
             raise ValueError("the tokenizer must ignore case and split words from punctuation")
         self._forget()
@@ -60,7 +61,10 @@ class WordTokenizer:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts one after another, and where each text begins (one more for the end)."""
-        lower = pc.ascii_lower(pc.fill_null(texts, ""))
+        texts = pc.fill_null(texts, "")
+        lower = pc.ascii_lower(texts)
+        for special in self.special:  # these alone depend on letter case
+            lower = pc.if_else(pc.match_substring(lower, special), texts, lower)
         # Not after İ: its lower case ends in a combining mark, which stays with the stop.
         words = split_words(pc.replace_substring_regex(lower, r"([^\PLİ])([.,;:!?])", r"\1 \2"))
         distinct = words.distinct.to_pylist()

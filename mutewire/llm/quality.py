@@ -147,7 +147,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = 2000, vocabula
     rows.unpersist()
     if not learned:
         return QualityModel(prior=prior)
-    matrix = np.frombuffer(b"".join(learned["counts"].to_pylist()), np.float32).reshape(len(learned), -1)
+    matrix = np.stack([np.frombuffer(row.as_buffer(), np.float32) for row in learned["counts"]])
     marks = learned["quality"].to_numpy().astype(int)
     directions = leading_directions(matrix, rank)
     shares = np.array([totals.get(k, 0) / max(1, (marks == k).sum()) for k in (0, 1)])[marks]

@@ -9,8 +9,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Longer runs of letters are read as several words of this length.
-LONGEST_WORD = 24
 #: Texts are handled together up to about so many bytes.
 PART_BYTES = 6 << 20
 
@@ -51,6 +49,5 @@ def split_words(texts: pa.Array) -> Words:
 
 
 def letter_words(texts: pa.Array) -> Words:
-    """Lower-cased runs of letters of each text."""
-    letters = pc.replace_substring_regex(pc.utf8_lower(pc.fill_null(texts, "")), r"[^\p{L}]+", " ")
-    return split_words(pc.replace_substring_regex(letters, rf"(\p{{L}}{{{LONGEST_WORD}}})", r"\1 "))
+    """Lower-cased runs of letters and their marks, such as vowel signs, of each text, however long."""
+    return split_words(pc.replace_substring_regex(pc.utf8_lower(pc.fill_null(texts, "")), r"[^\p{L}\p{M}]+", " "))

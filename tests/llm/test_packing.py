@@ -10,7 +10,6 @@ PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 def test_pieces_give_back_every_token(odd_docs, odd_rows):
     tokenizer = Tokenizer.from_file(PATH)
-    tokenizer.encode_special_tokens = True
     wanted = sorted([doc or 0, *tokenizer.encode(text or "", add_special_tokens=False).ids, 2] for doc, text, *_ in odd_rows)
     rows = packing.pack(odd_docs, PATH, end_id=2, longest=256).collect()
     assert all(r.offset == 0 and r.length <= 256 and r.length & (r.length - 1) == 0 and len(r.tokens) == 4 * r.length for r in rows)
@@ -26,10 +25,9 @@ def test_pieces_give_back_every_token(odd_docs, odd_rows):
     assert sorted(found) == wanted
 
 
-def test_special_strings_and_white_space_are_ordinary_text(make_docs):
-    texts = ["<|endoftext|> a", "a b c\x1cd\x85e​f", "ΑΣ σΣ ς", "é ́x İ", "don't\tDON'T\x0b's", "12345 ½ ² …!!!", "İ. İİ, iİ!",  "Ab.C,,d;'s. e.\u0301 i\u0307:!?x É.É"]
+def test_ids_are_those_of_the_whole_text(make_docs):
+    texts = ["<|endoftext|> A", "A<|endoftext|>B c.<|ENDOFTEXT|> <|startoftext|>, d", "a b c\x1cd\x85e​f", "ΑΣ σΣ ς", "é ́x İ", "don't\tDON'T\x0b's", "12345 ½ ² …!!!", "İ. İİ, iİ!",  "Ab.C,,d;'s. e.\u0301 i\u0307:!?x É.É"]
     tokenizer = Tokenizer.from_file(PATH)
-    tokenizer.encode_special_tokens = True
     rows = packing.pack(make_docs([(i, t, None, None) for i, t in enumerate(texts)]), PATH, end_id=2).orderBy("doc_id", "start").collect()
     for i, text in enumerate(texts):
         ids = np.frombuffer(b"".join(r.tokens for r in rows if r.doc_id == i), "<u4").tolist()
