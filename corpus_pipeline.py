@@ -15,13 +15,14 @@ from mutewire.llm import exact, language, mixing, packing, simhash
 from mutewire.llm.components import store
 from mutewire.llm.jobs import tokenizer_file
 from mutewire.llm.sampling import learnable
+from mutewire.scratch import fresh_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents whose text is in one of the labelled languages; those without any letter go."""
+    """Documents whose text fits one of the labelled languages; those in others and those without any letter go."""
     model = language.fit_languages(docs.where(learnable()), tokenizer_file("piece_bpe_32k.model"))
     rows = _with_rows(docs)
-    known = language.identify(rows, model, doc_id="_row").where(F.col("lang_pred") != language.UNKNOWN)
+    known = language.identify(rows, model, doc_id="_row").where("known")
     return _keep(rows, known.select("doc_id"))
 
 
@@ -90,8 +91,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """The packed sequences of the folder's documents after all stages."""
+    """The packed sequences of the folder's documents after all stages, stored as one folder for each length."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    for name, stage in STAGES:
+    for name, stage in STAGES[:-1]:
         docs = store(stage(spark, docs, folder), name.replace(" ", "-"))
-    return docs
+    packed, path = STAGES[-1][1](spark, docs, folder), fresh_path(spark, "packing")
+    packing.write_buckets(packed, path)
+    return spark.read.schema(packed.schema).parquet(path).select(packed.columns)
