@@ -160,7 +160,7 @@ def nearest(vectors: DataFrame, is_query: str, count: int, recall: float = 0.94,
     valid = valid.where(F.size("vector") == width)
     # Of equal vectors only the smallest ids can be among the nearest.
     copies = Window.partitionBy("vector").orderBy("vec_id")
-    rows = valid.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= count + 1).select("vec_id", "vector", F.lit(False).alias("query"))
+    rows = store(valid.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= count + 1).select("vec_id", "vector", F.lit(False).alias("query")), "vectors")
     if windows is None:
         windows = _fit_windows(rows.select("vec_id", "vector"), valid.where(F.expr(is_query)), width, count, orders, recall)
     orders, reach = windows

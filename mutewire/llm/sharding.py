@@ -4,7 +4,8 @@ Rows are ordered by a hash of their text, then one of their id.  The keys that
 part the shards are found by counting: each round sums the exact bytes below some
 probes between a boundary's known limits, until every boundary is close enough
 to its share of all bytes.  Only then are whole rows exchanged, once.  Equal texts
-are neighbours and share a shard unless their group is too large for that.
+share a shard unless their group is too large for that.  The rows of a large shard
+are dealt to several tasks by a hash, so only the shards' own boundaries are searched.
 """
 
 from __future__ import annotations
@@ -83,7 +84,7 @@ def find_splitters(keys: DataFrame, column: str, targets: list[float], near: flo
 
 
 def shard(docs: DataFrame, shards: int, tolerance: float = 0.01, task_bytes: int = 1 << 30, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """(doc_id, text, size, shard, slot) for every row of ``docs``, exchanged and in order.
+    """(doc_id, text, size, shard, slot) for every row of ``docs``, exchanged once.
 
     ``size`` is the text's UTF-8 bytes (none for null) plus 8 for the id.  A
     boundary between shards is at most ``tolerance`` of a shard's share of all
@@ -97,7 +98,7 @@ def shard(docs: DataFrame, shards: int, tolerance: float = 0.01, task_bytes: int
     total, count = keys.agg(F.coalesce(F.sum("size"), F.lit(0)), F.count("*")).first()
     share = total / shards
     tasks = max(1, math.ceil(share / task_bytes))
-    targets = [share / tasks * i for i in range(1, shards * tasks)]
+    targets = [share * i for i in range(1, shards)]
     splitters: list[tuple[int, int]] = []
     for (split, settled), target in zip(find_splitters(keys, "first", targets, share * tolerance, Below(_HIGH, total, count)), targets):
         second = _LOW
@@ -111,7 +112,7 @@ def shard(docs: DataFrame, shards: int, tolerance: float = 0.01, task_bytes: int
     second = np.array([min(k, _HIGH - 1) for _, k in splitters], np.int64)
 
     @F.pandas_udf("int")
-    def part(a: pd.Series, b: pd.Series) -> pd.Series:
+    def shard_of(a: pd.Series, b: pd.Series) -> pd.Series:
         a, b = a.to_numpy(), b.to_numpy()
         place, after = np.searchsorted(first, a, side="left"), np.searchsorted(first, a, side="right")
         tied = np.flatnonzero(place != after)  # of equal first keys, the second decides
@@ -121,10 +122,11 @@ def shard(docs: DataFrame, shards: int, tolerance: float = 0.01, task_bytes: int
         return pd.Series(place.astype(np.int32))
 
     parts = shards * tasks
-    counts = dict(keys.select(part("first", "second").alias("part")).groupBy("part").count().collect())
+    part = shard_of("first", "second") * tasks + F.pmod("second", F.lit(tasks)).cast("int")
+    counts = dict(keys.select(part.alias("part")).groupBy("part").count().collect())
     held = np.array([counts.get(i, 0) for i in range(parts)]).reshape(shards, tasks)
     starts = (np.cumsum(held, 1) - held).ravel().tolist()
-    sent = rows.withColumn("part", part("first", "second")).repartitionById(parts, F.col("part")).sortWithinPartitions("first", "second", "doc_id")
+    sent = rows.withColumn("part", part).repartitionById(parts, F.col("part")).sortWithinPartitions("first", "second", "doc_id")
     begun = F.broadcast(docs.sparkSession.createDataFrame(list(enumerate(starts)), "part int, start long"))  # one row for each task
     numbered = sent.withColumn("at", F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1))
     return numbered.join(begun, "part").select("doc_id", "text", "size", (F.col("part") / tasks).cast("int").alias("shard"), (F.col("start") + F.col("at")).alias("slot"))
