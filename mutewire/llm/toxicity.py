@@ -1,11 +1,11 @@
 """Toxic passages by maximum-scoring segments, and a calibrated score for each document.
 
-Words carry log-odds of toxic against clean documents, with a Dirichlet prior and
-lowered by their uncertainty; a word without evidence lowers a passage a little.
-A linear-time scan finds every maximal segment of positive sum.  In clean text,
-the best segment of m words reaches a score s with probability
-1 - exp(-k m exp(-l (s - t))), t being the least evidence; k and l are fitted on clean documents kept out of the word
-counts, and that probability turns into the document's score.
+Every word carries its log-odds of toxic against clean documents.  A Dirichlet prior
+with the word's share of all documents draws them towards nothing, and so does their
+standard error.  A linear-time scan finds every maximal segment of positive sum.  In
+clean text, the best segment of m words reaches a score s above some t with probability
+1 - exp(-k m exp(t - s)), as sums of log-odds do.  t and k are fitted on clean documents
+kept out of the word counts, and the probability turns into the document's score.
 """
 
 from __future__ import annotations
@@ -21,31 +21,30 @@ from pyspark.sql import DataFrame, functions as F
 from mutewire.llm.sampling import per_class
 from mutewire.llm.words import letter_words, parts
 
-#: A word's evidence is that of the word or of a beginning of this many letters.
-BEGINNINGS = range(3, 8)
-#: What a word without evidence takes from a passage.
+#: A word without evidence of its own has that of its longest beginning with some, of this many letters.
+BEGINNINGS = range(7, 2, -1)
+#: What every word takes from a passage beside its log-odds, so that passages in clean text end.
 DRIFT = 0.05
 #: Passages expected less often than this in clean text of the same length are reported.
 SIGNIFICANT = 0.05
+#: Only scores above those of this share of clean documents speak for a toxic text; a few may be marked wrongly.
+CALM = 0.98
+#: No lower score does: such a passage is not even e times as likely in toxic text.
+LEAST = 1.0
 
 
 def features(word: str) -> list[str]:
-    """The word, marked as whole, and its beginnings."""
+    """The word, marked as whole, and its beginnings, longest first."""
     return [f"{word}$", *(word[:n] for n in BEGINNINGS if n <= len(word))]
 
 
-def segments(places: list[int], scores: list[float], drift: float = DRIFT) -> list[tuple[int, int, float]]:
-    """All maximal segments (first place, last place, score).
-
-    ``places`` are the ascending positions of positive ``scores``; every place
-    between them takes ``drift`` away.
-    """
+def segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
+    """All maximal segments (first place, last place, sum) of ``scores``."""
     found: list[list] = []  # sum before, sum after, first, last, last earlier segment that starts lower
-    total, last = 0.0, -1
-    for place, score in zip(places, scores):
-        total -= drift * (place - last - 1)
-        before, first, last = total, place, place
-        total += score
+    sums = np.concatenate([[0.0], np.cumsum(scores)])
+    rising = np.flatnonzero(scores > 0)
+    for place, before, total in zip(rising.tolist(), sums[rising].tolist(), sums[rising + 1].tolist()):
+        first = last = place
         at = len(found) - 1
         while True:
             while at >= 0 and found[at][0] >= before:
@@ -61,27 +60,23 @@ def segments(places: list[int], scores: list[float], drift: float = DRIFT) -> li
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Evidence of words and beginnings, the rate (for each word) and decay of chance segments in clean text, and the share of toxic documents."""
+    """Log-odds of words and beginnings, how often (for each word) clean text has segments above ``high``, and the share of toxic documents."""
 
     evidence: dict[str, float] = field(default_factory=dict)
     rate: float = 1e-4
-    decay: float = 1.0
-    least: float = 1.0
+    high: float = LEAST
     prior: float = 0.1
 
     def passages(self, texts: pa.Array) -> tuple[list[int], list[list[tuple[int, int, float]]]]:
         """Per text its number of words and its segments."""
         words = letter_words(texts)
-        known = np.array([max((self.evidence[f] for f in features(w) if f in self.evidence), default=0.0) for w in words.distinct.to_pylist()] or [0.0])
-        scores = known[words.codes] if len(words.codes) else np.zeros(0)
-        hits = np.flatnonzero(scores)
-        bounds = np.searchsorted(hits, words.offsets)
-        found = [segments((hits[a:b] - start).tolist(), scores[hits[a:b]].tolist()) if b > a else [] for a, b, start in zip(bounds[:-1], bounds[1:], words.offsets)]
-        return np.diff(words.offsets).tolist(), found
+        odds = np.array([next((self.evidence[f] for f in features(w) if f in self.evidence), 0.0) for w in words.distinct.to_pylist()], float)
+        scores = (odds - DRIFT)[words.codes]
+        return np.diff(words.offsets).tolist(), [segments(scores[a:b]) for a, b in zip(words.offsets[:-1], words.offsets[1:])]
 
     def expected(self, words: int, score: float) -> float:
-        """How many segments of this score or more clean text of so many words has by chance."""
-        return self.rate * words * math.exp(-self.decay * (score - self.least))
+        """How many segments of this score or more clean text of so many words has by chance; known above ``high`` only."""
+        return self.rate * words * math.exp(self.high - score) if score > self.high else math.inf
 
     def score(self, words: int, found: list[tuple[int, int, float]]) -> float:
         """The probability of a toxic document, from the chance p of its best segment in clean text.
@@ -115,12 +110,12 @@ def _feature_counts(rows: DataFrame) -> DataFrame:
     return rows.select("text", "toxic").mapInArrow(count, "feature string, toxic long, clean long").groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 5000, certainty: float = 2.0, least: float = 1.0, prior_count: float = 0.5, doc_id: str = "doc_id", text: str = "text", toxic: str = "toxic") -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 5000, strength: float = 0.3, certainty: float = 1.3, doc_id: str = "doc_id", text: str = "text", toxic: str = "toxic") -> ToxicityModel:
     """A model from about ``sample`` whole documents of each label, equal texts once.
 
     ``labels`` marks documents as toxic (1) or clean (0); others teach nothing.
-    A word's log-odds count with ``prior_count`` documents of either label added,
-    less ``certainty`` standard errors, and only where that is at least ``least``.
+    The prior adds ``strength`` times as many documents as there are to either
+    label.  Log-odds move ``certainty`` standard errors towards 0, at most to it.
     """
     marked = labels.select(F.col(doc_id).cast("long").alias("id"), F.col(toxic).cast("int").alias("toxic")).where("toxic in (0, 1)")
     totals = dict(marked.groupBy("toxic").count().collect())
@@ -132,21 +127,26 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 5000, certain
     apart = F.pmod(F.xxhash64("text"), F.lit(4)) == 0
     rows = rows.withColumn("apart", apart).persist()
     sizes = dict(rows.where("not apart").groupBy("toxic").count().collect())
-    share = lambda column, label: (F.col(column) + prior_count) / (sizes.get(label, 0) + 2 * prior_count)
-    error = F.sqrt(1 / (F.col("toxic") + prior_count) + 1 / (F.col("clean") + prior_count))
-    odds = F.log(share("toxic", 1) / share("clean", 0)) - certainty * error
-    evidence = dict(_feature_counts(rows.where("not apart")).select("feature", odds.alias("odds")).where(F.col("odds") >= least).collect())
-    model = ToxicityModel(evidence, least=least)
-
-    def chance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    every = sum(sizes.values())
+    prior = strength * (F.col("toxic") + F.col("clean"))
+    share = lambda column, label: (F.col(column) + prior) / (sizes.get(label, 0) + strength * every)
+    error = F.sqrt(1 / (F.col("toxic") + prior) + 1 / (F.col("clean") + prior))
+    odds = F.log(share("toxic", 1) / share("clean", 0))
+    sure = F.signum(odds) * F.greatest(F.abs(odds) - certainty * error, F.lit(0.0))
+    evidence = dict(_feature_counts(rows.where("not apart")).select("feature", sure.alias("odds")).where("odds <> 0").collect())
+    model = ToxicityModel(evidence)
+
+    def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in parts(batches, 0):
             words, found = model.passages(batch.column(0))
-            yield pa.RecordBatch.from_arrays([pa.array([sum(words)]), pa.array([sum(map(len, found))]), pa.array([math.fsum(s for f in found for *_, s in f)])], ["words", "found", "score"])
+            yield pa.RecordBatch.from_arrays([pa.array(words, pa.int64()), pa.array([max((s for *_, s in f), default=0.0) for f in found], pa.float64())], ["words", "score"])
 
-    clean = rows.where("apart and toxic = 0").select("text").mapInArrow(chance, "words long, found long, score double")
-    words, found, total = clean.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in clean.columns)).first()
+    # Two numbers for each document of the sample.
+    clean = rows.where("apart and toxic = 0").select("text").mapInArrow(best, "words long, score double").toPandas()
     rows.unpersist()
-    return ToxicityModel(evidence, (found + 1) / (words + 1), (found + 1) / (total - least * found + 1), least, min(0.4, totals[1] / (totals[0] + totals[1])))
+    high = max(LEAST, float(clean.score.quantile(CALM)) if len(clean) else LEAST)
+    rate = ((clean.score > high).sum() + 1) / (clean.words.sum() + 1)
+    return ToxicityModel(evidence, float(rate), high, min(0.4, totals[1] / (totals[0] + totals[1])))
 
 
 def find_toxic(docs: DataFrame, model: ToxicityModel, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
