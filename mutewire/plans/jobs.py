@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from mutewire.operators import changelog as cl
 from mutewire.operators import masking, records, rules
+from mutewire.operators import asof
 from mutewire.operators.asof import rule_effects, with_block_state
 from mutewire.operators.blocking import drop_blocked, lookup_blocked
 from mutewire.plans import moderation, reports
@@ -277,6 +278,12 @@ def blocked_after_block(spark: SparkSession, folder: str) -> DataFrame:
     return reports.blocked_after_block(with_block_state(inputs.messages(), inputs.block_log()))
 
 
+def block_triggers(spark: SparkSession, folder: str) -> DataFrame:
+    """Per block: how long it held, and the last message its author got through before it."""
+    inputs = Inputs(spark, folder)
+    return asof.block_triggers(inputs.messages(), inputs.block_log(), inputs.word_log())
+
+
 def rule_change_impact(spark: SparkSession, folder: str) -> DataFrame:
     """Messages treated differently by the final rules and by the rules at their time."""
     inputs = Inputs(spark, folder)
