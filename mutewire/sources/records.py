@@ -137,9 +137,10 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def log_location(folder: str, name: str) -> Location:
-    """The envelope Parquet dump file ``name``.parquet in ``folder`` as a location.
+    """The envelope Parquet dump ``name``.parquet in ``folder``, one file or a folder of files, as a location.
 
-    The folder is the path and the file name a filter, because a file
-    stream source watches a folder; batch reads accept the same form.
+    The braces make the path a pattern that only this name matches.  A file
+    stream source takes a single file only by a pattern; batch reads accept the
+    same form.
     """
-    return Location.files(folder.rstrip("/"), pathGlobFilter=f"{name}.parquet")
+    return Location.files(f"{folder.rstrip('/')}/{{{name}.parquet}}")

@@ -13,7 +13,8 @@ from mutewire.operators import rules
 from mutewire.plans import jobs, moderation, reports
 from mutewire.plans.inputs import Inputs
 from mutewire.plans.writers import read_moderated
-from mutewire.sources.records import Location, log_location
+from mutewire.sources.records import Location, log_location, read_records
+from mutewire.streaming import jobs as streams
 from mutewire.streaming.app import ModerationApp
 from mutewire.streaming.moderation import BatchModerator, hourly_counts_stream, moderate_stream, read_latest_counts
 from mutewire.streaming.rule_tables import block_store, maintain_table, word_store
@@ -245,3 +246,25 @@ def test_output_topic_holds_each_message_once_after_a_restart(spark, small_dir,
         app = ModerationApp(spark, *logs, scratch)
         app.start(continuous=False)
         assert rows_of(spark.read.parquet(app.sink.path), ["key", "value", "topic"]) == rows_of(jobs.write_moderated(spark, small_dir))
+
+
+@pytest.fixture()
+def several_files(spark, scratch) -> str:
+    """A folder of logs that are folders of two files each; the messages are made up for the test."""
+    chat = messages(spark, [("a", "bad day", "r", 1, 10), ("spam", "buy", "r", 2, 70), ("b", "ok", "s", 3, 310)])
+    blocks = rule_log(spark, [("r", "x", 1, 0), ("r", "spam", 2, 1)])
+    words = rule_log(spark, [("w1", "bad", 1, 0), ("w2", "ugly", 2, 1)])
+    for name, log in (("message_records", chat), ("block_records", blocks), ("word_records", words)):
+        append(log.filter("offset < 2"), f"{scratch}/{name}.parquet")
+        append(log.filter("offset >= 2"), f"{scratch}/{name}.parquet")
+    return scratch
+
+
+@pytest.mark.parametrize("name, rows", [("message_records", 3), ("block_records", 2), ("word_records", 2)])
+def test_log_in_several_files_is_read_whole(spark, several_files, name, rows):
+    assert read_records(spark, log_location(several_files, name)).count() == rows
+
+
+def test_watermarked_counts_of_logs_in_several_files(spark, several_files):
+    got = rows_of(streams.hourly_counts_watermarked(spark, several_files).selectExpr("hour(window_start)", "valid", "dropped", "masked"))
+    assert got == {(0, 1, 0, 1): 1, (1, 1, 1, 0): 1}  # the last hour is still open
