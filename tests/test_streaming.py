@@ -268,3 +268,9 @@ def test_log_in_several_files_is_read_whole(spark, several_files, name, rows):
 def test_watermarked_counts_of_logs_in_several_files(spark, several_files):
     got = rows_of(streams.hourly_counts_watermarked(spark, several_files).selectExpr("hour(window_start)", "valid", "dropped", "masked"))
     assert got == {(0, 1, 0, 1): 1, (1, 1, 1, 0): 1}  # the last hour is still open
+
+
+
+def test_hourly_counts_of_logs_in_several_files(spark, several_files):
+    got = rows_of(streams.hourly_moderation_counts(spark, several_files).selectExpr("hour(window_start)", "valid", "dropped", "masked"))
+    assert got == {(0, 1, 0, 1): 1, (1, 1, 1, 0): 1, (5, 1, 0, 0): 1}
