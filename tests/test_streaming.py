@@ -274,3 +274,9 @@ def test_watermarked_counts_of_logs_in_several_files(spark, several_files):
 def test_hourly_counts_of_logs_in_several_files(spark, several_files):
     got = rows_of(streams.hourly_moderation_counts(spark, several_files).selectExpr("hour(window_start)", "valid", "dropped", "masked"))
     assert got == {(0, 1, 0, 1): 1, (1, 1, 1, 0): 1, (5, 1, 0, 0): 1}
+
+
+
+def test_stream_moderates_logs_in_several_files(spark, several_files):
+    got = rows_of(streams.moderate_stream(spark, several_files), ["offset", "author", "message"])
+    assert got == {(1, "a", "* day"): 1, (3, "b", "ok"): 1}
