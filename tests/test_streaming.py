@@ -280,3 +280,10 @@ def test_hourly_counts_of_logs_in_several_files(spark, several_files):
 def test_stream_moderates_logs_in_several_files(spark, several_files):
     got = rows_of(streams.moderate_stream(spark, several_files), ["offset", "author", "message"])
     assert got == {(1, "a", "* day"): 1, (3, "b", "ok"): 1}
+
+
+
+def test_live_stream_moderates_logs_in_several_files(spark, several_files):
+    got = rows_of(streams.moderate_stream_live(spark, several_files), ["offset", "author"])
+    got.pop((2, "spam"), None)  # delivered if its batch came before the block
+    assert got == {(1, "a"): 1, (3, "b"): 1}
