@@ -287,3 +287,10 @@ def test_live_stream_moderates_logs_in_several_files(spark, several_files):
     got = rows_of(streams.moderate_stream_live(spark, several_files), ["offset", "author"])
     got.pop((2, "spam"), None)  # delivered if its batch came before the block
     assert got == {(1, "a"): 1, (3, "b"): 1}
+
+
+
+def test_output_topic_of_logs_in_several_files(spark, several_files):
+    got = rows_of(streams.moderate_stream_to_topic(spark, several_files))
+    assert got == rows_of(jobs.write_moderated(spark, several_files).select("key", "value", "topic"))
+    assert sum(got.values()) == 2
