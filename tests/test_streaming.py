@@ -294,3 +294,9 @@ def test_output_topic_of_logs_in_several_files(spark, several_files):
     got = rows_of(streams.moderate_stream_to_topic(spark, several_files))
     assert got == rows_of(jobs.write_moderated(spark, several_files).select("key", "value", "topic"))
     assert sum(got.values()) == 2
+
+
+
+def test_app_moderates_logs_in_several_files(spark, several_files):
+    got = rows_of(streams.moderation_app(spark, several_files), ["offset", "author", "message"])
+    assert got == {(1, "a", "* day"): 1, (3, "b", "ok"): 1}
