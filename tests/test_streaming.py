@@ -270,33 +270,28 @@ def test_watermarked_counts_of_logs_in_several_files(spark, several_files):
     assert got == {(0, 1, 0, 1): 1, (1, 1, 1, 0): 1}  # the last hour is still open
 
 
-
 def test_hourly_counts_of_logs_in_several_files(spark, several_files):
     got = rows_of(streams.hourly_moderation_counts(spark, several_files).selectExpr("hour(window_start)", "valid", "dropped", "masked"))
     assert got == {(0, 1, 0, 1): 1, (1, 1, 1, 0): 1, (5, 1, 0, 0): 1}
 
 
-
 def test_stream_moderates_logs_in_several_files(spark, several_files):
     got = rows_of(streams.moderate_stream(spark, several_files), ["offset", "author", "message"])
     assert got == {(1, "a", "* day"): 1, (3, "b", "ok"): 1}
 
 
-
 def test_live_stream_moderates_logs_in_several_files(spark, several_files):
     got = rows_of(streams.moderate_stream_live(spark, several_files), ["offset", "author"])
     got.pop((2, "spam"), None)  # delivered if its batch came before the block
     assert got == {(1, "a"): 1, (3, "b"): 1}
 
 
-
 def test_output_topic_of_logs_in_several_files(spark, several_files):
     got = rows_of(streams.moderate_stream_to_topic(spark, several_files))
     assert got == rows_of(jobs.write_moderated(spark, several_files).select("key", "value", "topic"))
     assert sum(got.values()) == 2
 
 
-
 def test_app_moderates_logs_in_several_files(spark, several_files):
     got = rows_of(streams.moderation_app(spark, several_files), ["offset", "author", "message"])
     assert got == {(1, "a", "* day"): 1, (3, "b", "ok"): 1}
