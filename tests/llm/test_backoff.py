@@ -1,11 +1,14 @@
 import math
 import os
+import random
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from tokenizers import Tokenizer
 
 from mutewire.llm import backoff
+from tests.llm.conftest import sentence
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
@@ -55,3 +58,23 @@ def test_longer_runs_back_off_step_by_step(make_docs, order):
 
 def test_no_documents(no_docs):
     assert backoff.score_documents(no_docs, PATH).count() == 0
+
+
+def test_ngrams_that_documents_share_take_little_disk(spark):
+    """Shuffled are the distinct n-grams of the corpus's parts, not those of every document."""
+    rng = random.Random(7)
+    sentences = [sentence(rng, "en", 12) for _ in range(300)]  # made up for the test
+    texts = [". ".join(rng.sample(sentences, 60)) for _ in range(600)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(2)
+    folders = list(spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString())
+
+    def shuffled() -> dict[Path, int]:
+        return {file: file.stat().st_size for folder in folders for file in Path(folder).rglob("shuffle_*.data")}
+
+    before, limit = shuffled(), spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as where the counts are too large to broadcast
+    try:
+        assert len(backoff.score_documents(docs, PATH, order=3).collect()) == len(texts)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert sum(size for file, size in shuffled().items() if file not in before) < sum(map(len, texts))
