@@ -7,6 +7,9 @@ Python worker.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -40,6 +43,11 @@ _MARK = "~"
 _STRING = r'"((?:[^"\\]++|\\.)*+)"'
 _TEXT_SCHEMA = ", ".join([*(f"`{_MARK}{f}` STRING" for f in MESSAGE_FIELDS), f"{_CORRUPT} STRING"])
 
+# A value as publishers write it, cut at its quotes: the three strings in order, without spaces or
+# escapes.  Control characters are escaped in JSON; naming each one is faster to match than a range.
+_PLAIN_PARTS = ["{", *[x for f in MESSAGE_FIELDS for x in (f, ":", None, ",")][:-1], "}"]
+_ESCAPED = r"[\\" + "".join(rf"\x{c:02x}" for c in range(32)) + "]"
+
 _JSON_NULL = r"^[ \t\r\n]*null[ \t\r\n]*$"
 
 # A number that is the whole value of a field, after everything up to its colon.  Strings are
@@ -79,6 +87,21 @@ def _quote_numbers(text: Column) -> Column:
     return F.when(text.rlike(r":[ \t\r\n]*-?[0-9]"), quoted).otherwise(text)
 
 
+def cut_at_quotes(text: Column) -> Column:
+    """JSON text without escapes as the parts between its quotes; null for other text."""
+    return F.when(~text.rlike(_ESCAPED), F.split(text, '"'))
+
+
+def plain_fields(parts: Column) -> Column:
+    """The fields of a value that needs no JSON parser, from its parts by :func:`cut_at_quotes`; null for any other.
+
+    Nearly every value is written like this, and parsing JSON takes most of the time of decoding.
+    """
+    same = [parts[i] == part for i, part in enumerate(_PLAIN_PARTS) if part]
+    fields = [parts[_PLAIN_PARTS.index(f) + 2].alias(f) for f in MESSAGE_FIELDS]
+    return F.when(reduce(and_, same, F.size(parts) == len(_PLAIN_PARTS)), F.struct(*fields))
+
+
 def parse_message_value(text: Column) -> Column:
     """Parses the JSON text of a message value into a struct of VARIANT fields."""
     return F.from_json(_quote_numbers(text), _VALUE_SCHEMA, JSON_OPTIONS)
@@ -105,6 +128,11 @@ def _is_nested(v: Column) -> Column:
     return F.coalesce(kind.startswith("OBJECT") | kind.startswith("ARRAY"), F.lit(False))
 
 
+def key_error(key: Column) -> Column:
+    """``bad_key`` for a key that is neither null nor 4 bytes long, else null."""
+    return F.when(key.isNotNull() & (F.octet_length(key) != 4), F.lit("bad_key"))
+
+
 def message_error(
     value: Column, key: Column, text: Column, parsed: Column, reread: Column, keys: Column
 ) -> Column:
@@ -126,7 +154,7 @@ def message_error(
         .when(F.exists(keys, lambda k: ~F.array_contains(allowed, k)), F.lit("unknown_field"))
         .when(F.greatest(*nested), F.lit("nested_value"))
         .when(F.greatest(*[field_text(parsed, reread, f).isNull() for f in MESSAGE_FIELDS]), F.lit("null_field"))
-        .when(key.isNotNull() & (F.octet_length(key) != 4), F.lit("bad_key"))
+        .otherwise(key_error(key))
     )
 
 

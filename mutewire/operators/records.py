@@ -14,12 +14,15 @@ from pyspark.sql import functions as F
 
 from mutewire.functions.codec import (
     MESSAGE_FIELDS,
+    cut_at_quotes,
     decode_key,
     encode_key,
     encode_message_value,
     field_text,
+    key_error,
     message_error,
     parse_message_value,
+    plain_fields,
     read_as_text,
     utf8_text,
 )
@@ -62,6 +65,11 @@ def decode_messages(records: DataFrame, keep_value: bool = False, dedupe: bool =
         "partition", "offset", "timestamp", F.col("key").alias("_key"), F.col("value").alias("_value"),
         utf8_text("value").alias("_text"),
     )
+    # Only values in another form go through the JSON parser, as the text is null for the rest.
+    staged = _computed_once(staged, cut_at_quotes(F.col("_text")).alias("_cut"))
+    staged = staged.withColumn("_plain", plain_fields(F.col("_cut"))).drop("_cut")
+    plain = F.col("_plain")
+    staged = staged.withColumn("_text", F.when(plain.isNull(), F.col("_text")))
     staged = _computed_once(
         staged,
         parse_message_value(F.col("_text")).alias("_parsed"),
@@ -69,14 +77,15 @@ def decode_messages(records: DataFrame, keep_value: bool = False, dedupe: bool =
     )
     staged = _computed_once(staged, read_as_text(F.col("_text"), F.col("_parsed")).alias("_reread"))
     parts = (F.col(c) for c in ("_value", "_key", "_text", "_parsed", "_reread", "_keys"))
-    staged = _computed_once(staged, message_error(*parts).alias("error"))
+    error = F.when(plain.isNotNull(), key_error(F.col("_key"))).otherwise(message_error(*parts))
+    staged = _computed_once(staged, error.alias("error"))
     ok = F.col("error").isNull()
     cols = [
         "partition",
         "offset",
         "timestamp",
         F.when(ok, decode_key("_key")).alias("key"),
-        *[F.when(ok, field_text(F.col("_parsed"), F.col("_reread"), f)).alias(f) for f in MESSAGE_FIELDS],
+        *[F.when(ok, F.coalesce(plain[f], field_text(F.col("_parsed"), F.col("_reread"), f))).alias(f) for f in MESSAGE_FIELDS],
         "error",
     ]
     if keep_value:

@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from mutewire.functions.codec import cut_at_quotes, plain_fields
 from mutewire.operators import records as R
 from mutewire.sources import publish
 from tests.helpers import at, key4, records
@@ -82,6 +83,26 @@ def test_keys_round_trip(spark, raw, value):
     assert bytes(encoded["key"]).hex().upper() == raw
 
 
+def test_values_without_escapes_need_no_parser(spark):
+    """Plain values are read without the JSON parser, all others are left to it."""
+    long = "слово " * 5000
+    cases = {
+        VALID: ("a", "m", "r"),
+        '{"author":"","message":":1,{}","recipient":"r"}': ("", ":1,{}", "r"),
+        f'{{"author":"a","message":"{long}","recipient":"r"}}': ("a", long, "r"),
+        VALID + "\n": None,
+        '{"author":"a","message":"\\n","recipient":"r"}': None,
+        '{"author":"a","message":"\t","recipient":"r"}': None,
+        '{"author":"a","message":"m","recipient":"r","lang":"en"}': None,
+        '{"author":"a","recipient":"r","message":"m"}': None,
+        '{"author":"a","message":1,"recipient":"r"}': None,
+        "": None,
+    }
+    rows = spark.createDataFrame([(text,) for text in [*cases, None]], "text string")
+    found = rows.select("text", plain_fields(cut_at_quotes(F.col("text"))).alias("fields")).collect()
+    assert {r["text"]: r["fields"] and tuple(r["fields"]) for r in found} == {**cases, None: None}
+
+
 def test_copies_count_once_and_retries_stay(spark):
     rows = [(key4(0), VALID, 0, 5, at(0))] * 3 + [(key4(0), VALID, 0, 9, at(0))]
     decoded = R.decode_messages(records(spark, rows)).collect()
